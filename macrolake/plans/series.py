@@ -121,35 +121,47 @@ def missing_required_series(spark: SparkSession, root: str,
 
 def identity_by_date(rows: DataFrame, identity: dict[str, int] | None = None,
                      lhs: str = "pib") -> DataFrame:
-    """Wide per-date values of the identity's series plus the residual and a presence mask."""
+    """Per (entity, snapshot, date): the identity's series side by side and the residual.
+
+    One conditional aggregation reads every series of the identity in a single
+    pass; the residual exists only on dates where all of them have a value.
+    """
     identity = identity or GDP_IDENTITY
     names = [lhs, *identity]
     wide = (rows.where(F.col("series").isin(names))
             .groupBy("entity", "snapshot", "date")
-            .agg(*[F.max(F.when(F.col("series") == n, F.col("value"))).alias(n) for n in names],
-                 F.bit_or(F.shiftleft(F.lit(1), F.array_position(F.array(*[F.lit(n) for n in names]),
-                                                                  F.col("series")).cast("int") - 1))
-                 .alias("mask")))
+            .agg(*[F.max(F.when(F.col("series") == n, F.col("value"))).alias(n) for n in names]))
     return identity_residuals(wide, lhs, identity)
 
 
-def gdp_identity_check(spark: SparkSession, root: str) -> DataFrame:
-    """Largest absolute and relative residual of output minus its expenditure parts."""
-    by_date = identity_by_date(series_rows(spark, root))
-    full_mask = (1 << (1 + len(GDP_IDENTITY))) - 1
+def identity_check(by_date: DataFrame, names: list[str], lhs: str = "pib") -> DataFrame:
+    """Largest absolute and relative residual per (entity, snapshot) having every series.
+
+    ``date_of_max`` is the earliest date reaching the largest absolute residual
+    (a max over ``(|r|, -date)`` so ties go to the earlier date).
+    """
     abs_res = F.abs(F.col("residual"))
     out = by_date.groupBy("entity", "snapshot").agg(
-        F.bit_or("mask").alias("mask"),
+        *[F.count(n).alias(f"_n_{n}") for n in names],
         F.count("residual").alias("n_dates"),
         F.max(abs_res).alias("max_abs_residual"),
-        F.max(F.when(abs_res.isNotNull(), F.struct(abs_res.alias("a"), (-F.unix_date("date")).alias("d"))))
-        .alias("best"),
-        F.max(F.try_divide(abs_res, F.abs(F.col("pib")))).alias("max_rel_residual"))
-    return out.where(F.col("mask") == full_mask).select(
+        F.max(F.when(abs_res.isNotNull(),
+                     F.struct(abs_res.alias("a"), (-F.unix_date("date")).alias("d")))).alias("best"),
+        F.max(F.try_divide(abs_res, F.abs(F.col(lhs)))).alias("max_rel_residual"))
+    has_all = F.lit(True)
+    for n in names:
+        has_all = has_all & (F.col(f"_n_{n}") > 0)
+    return out.where(has_all).select(
         "entity", "snapshot", "n_dates", "max_abs_residual",
         F.date_from_unix_date(-F.col("best.d")).alias("date_of_max"), "max_rel_residual")
 
 
+def gdp_identity_check(spark: SparkSession, root: str) -> DataFrame:
+    """Largest absolute and relative residual of output minus its expenditure parts."""
+    by_date = identity_by_date(series_rows(spark, root))
+    return identity_check(by_date, ["pib", *GDP_IDENTITY])
+
+
 def duplicate_series_keys(spark: SparkSession, root: str) -> DataFrame:
     """Series dates listed more than once in one entity snapshot (any payload, any position)."""
     usable = (load_payloads(spark, root)
@@ -160,7 +172,7 @@ def duplicate_series_keys(spark: SparkSession, root: str) -> DataFrame:
     elems = usable.select("entity", "snapshot", "series", "payload_id",
                           F.inline("kept"))
     out = elems.groupBy("entity", "snapshot", "series", "date").agg(
-        F.count_distinct("payload_id", "pos").alias("n_rows"),
+        F.count_distinct("payload_id", "neg_pos").alias("n_rows"),
         F.count_distinct("payload_id").alias("n_payloads"),
         F.count_distinct("value").alias("n_values"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))

@@ -51,50 +51,53 @@ def obs_array(body: Column) -> Column:
 
 
 def kept_elements(obs: Column) -> Column:
-    """Obs elements that pass the element rules, as ``struct(pos, date, value)``.
+    """Obs elements that pass the element rules, as ``struct(date, neg_pos, value)``.
 
-    ``pos`` is the 0-based position in the response, so "listed last" stays decidable.
+    ``neg_pos`` is minus the 0-based position in the response, so the natural
+    struct order (date, then neg_pos) puts the element listed last first within a
+    date.  The lambdas reference only their own element, never the whole array,
+    so every element costs O(1).
     """
     typed = F.transform(obs, lambda e, i: F.struct(
-        i.alias("pos"),
         parse_day_first(e.getField("indexDateString")).alias("date"),
+        (-i).alias("neg_pos"),
         lenient_number(e.getField("value")).alias("value"),
         e.getField("statusCode").alias("status")))
     return F.transform(
         F.filter(typed, lambda e: (e.getField("status") == F.lit("OK"))
                  & e.getField("date").isNotNull() & e.getField("value").isNotNull()),
-        lambda e: F.struct(e.getField("pos").alias("pos"), e.getField("date").alias("date"),
+        lambda e: F.struct(e.getField("date").alias("date"),
+                           e.getField("neg_pos").alias("neg_pos"),
                            e.getField("value").alias("value")))
 
 
-def last_per_date(kept: Column) -> Column:
-    """Keep, per date, the element listed last; O(n log n) per response.
+def last_per_date(sorted_col: str) -> Column:
+    """Keep, per date, the element listed last.
 
-    Sorting by (date, pos) puts the last listing of each date right before the
-    next date, so an element survives when its successor has another date.
+    ``sorted_col`` names a column already sorted by (date, neg_pos), so the last
+    listing of a date is the first element of its run; an element survives when
+    its predecessor has another date.  The column must be an attribute of the
+    input (not an expression) because the lambda looks up the previous element.
     """
-    ordered = F.array_sort(kept, lambda a, b: F.when(
-        a.getField("date") < b.getField("date"), -1).when(
-        a.getField("date") > b.getField("date"), 1).otherwise(
-        a.getField("pos") - b.getField("pos")))
-    n = F.size(ordered)
-    return F.filter(ordered, lambda e, i: (i == n - 1) | (
-        F.element_at(ordered, i + 2).getField("date") != e.getField("date")))
+    arr = F.col(sorted_col)
+    return F.filter(arr, lambda e, i: (i == 0) | (
+        F.element_at(arr, i).getField("date") != e.getField("date")))
 
 
 def usable_payloads(payloads: DataFrame) -> DataFrame:
     """HTTP-200 payloads whose body holds ``Series.Obs`` as an array, with cleaned obs.
 
     Output: ``entity, snapshot, series, series_id, landed_at, payload_id, obs`` where
-    ``obs`` is ``array<struct<pos, date, value>>`` after both element rules.
+    ``obs`` is ``array<struct<date, neg_pos, value>>`` after both element rules,
+    sorted by date.  Parsing and cleaning are row-local: no shuffle.
     """
+    cols = [*SERIES_KEYS, "series_id", "landed_at", "payload_id"]
     parsed = (payloads
               .where(F.col("http_status") == 200)
-              .select(*SERIES_KEYS, "series_id", "landed_at", "payload_id",
-                      obs_array(F.col("body")).alias("raw_obs"))
-              .where(F.col("raw_obs").isNotNull()))
-    return parsed.select(*SERIES_KEYS, "series_id", "landed_at", "payload_id",
-                         last_per_date(kept_elements(F.col("raw_obs"))).alias("obs"))
+              .select(*cols, obs_array(F.col("body")).alias("raw_obs"))
+              .where(F.col("raw_obs").isNotNull())
+              .select(*cols, F.array_sort(kept_elements(F.col("raw_obs"))).alias("sorted_obs")))
+    return parsed.select(*cols, last_per_date("sorted_obs").alias("obs"))
 
 
 def choose_payload(usable: DataFrame) -> DataFrame:
