@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -33,17 +34,21 @@ def build_session(app_name: str = "macrolake", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+    """Shared folder for checkpoints, stream progress and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    The cluster must name it: executors on other machines read what is written
-    there, so a machine-local fallback would be wrong.
+    On a cluster the setting must name a shared folder: executors on other
+    machines read what is written there, so a machine-local fallback would be
+    wrong and an unset setting is an error.  Only a local-mode session, whose
+    driver and executors share one machine, falls back to a fresh folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="macrolake-ckpt-"))
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/")
@@ -56,6 +61,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         os.makedirs(fallback, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
-    elif not spark.sparkContext.getCheckpointDir():
+        return fallback
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return checkpoint_root(spark)
+    return root
