@@ -97,80 +97,72 @@ def monotone_quarterly(knots: DataFrame, keys: list[str], year_col: str = "year"
     constant.  Output: ``keys..., quarter, value, is_knot`` from Q1 of the first
     knot year to Q4 of the last.
 
-    The knots of one entity (one per year) are gathered into an array; the sweep
-    is sequential, so it runs as an array fold on that short array.
+    Plan: the knots of one key (one per year, so bounded by the calendar) are
+    gathered into an array once; the sequential sweep is a single O(n) array
+    fold that carries the next slope; the result is exploded back to knot rows,
+    and each knot row generates the quarters up to the next knot and evaluates
+    the Hermite polynomial row by row.
     """
-    per_key = (knots.where(F.col(value_col).isNotNull())
+    per_key = (knots.where(F.col(value_col).isNotNull() & F.col(year_col).isNotNull())
                .groupBy(*keys)
                .agg(F.array_sort(F.collect_list(F.struct(
                    F.col(year_col).cast("double").alias("x"),
                    F.col(value_col).cast("double").alias("y")))).alias("k")))
     xs = F.transform("k", lambda e: e.getField("x"))
     ys = F.transform("k", lambda e: e.getField("y"))
-    staged = per_key.select(*keys, xs.alias("xs"), ys.alias("ys"), F.size("k").alias("n"))
-
-    # secants s_k, k = 0..n-2
-    secants = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.col("n") - 2, F.lit(-1))),
-        lambda i: (F.element_at("ys", i + 2) - F.element_at("ys", i + 1))
-        / (F.element_at("xs", i + 2) - F.element_at("xs", i + 1)))
-    staged = staged.withColumn("s", F.when(F.col("n") >= 2, F.slice(secants, 1, F.col("n") - 1))
-                               .otherwise(F.array().cast("array<double>")))
-
-    def s_at(i: Column) -> Column:
-        return F.element_at(F.col("s"), i + 1)
-
-    initial = F.transform(
-        F.sequence(F.lit(0), F.col("n") - 1),
-        lambda i: F.when(F.col("n") < 2, F.lit(0.0))
-        .when(i == 0, s_at(F.lit(0)))
-        .when(i == F.col("n") - 1, s_at(F.col("n") - 2))
-        .otherwise((s_at(i - 1) + s_at(i)) / 2))
-    staged = staged.withColumn("m0", initial)
-
-    def sweep(m: Column, k: Column) -> Column:
-        sk = s_at(k)
-        mk = F.element_at(m, k + 1)
-        mk1 = F.element_at(m, k + 2)
-        alpha = mk / sk
-        beta = mk1 / sk
+    n = F.size("k")
+
+    # Secants s_k (k = 0..n-2) and starting slopes m0_k (k = 0..n-1).
+    secants = F.transform(F.slice(F.col("k"), 1, F.greatest(n - 1, F.lit(0))),
+                          lambda e, i: (F.element_at("k", i + 2).getField("y") - e.getField("y"))
+                          / (F.element_at("k", i + 2).getField("x") - e.getField("x")))
+    staged = per_key.select(*keys, xs.alias("xs"), ys.alias("ys"), secants.alias("s"))
+    start = F.transform("xs", lambda _, i: F.when(F.size("s") == 0, F.lit(0.0))
+                        .when(i == 0, F.element_at("s", 1))
+                        .when(i == F.size("s"), F.element_at("s", -1))
+                        .otherwise((F.element_at("s", i) + F.element_at("s", i + 1)) / 2))
+    staged = staged.select(*keys, "xs", "ys", "s", start.alias("m0"))
+
+    def sweep(acc: Column, k: Column) -> Column:
+        sk = F.element_at("s", k + 1)
+        mk = acc.getField("carry")
+        mk1 = F.element_at("m0", k + 2)
+        alpha, beta = mk / sk, mk1 / sk
         a = 2 * alpha + beta - 3
         b = alpha + 2 * beta - 3
-        limit = (sk != 0) & (a > 0) & (b > 0) & (alpha * (a + b) < a * a)
+        limit = (a > 0) & (b > 0) & (alpha * (a + b) < a * a)
         tau = F.lit(3.0) / F.sqrt(alpha * alpha + beta * beta)
         new_k = F.when(sk == 0, F.lit(0.0)).when(limit, tau * alpha * sk).otherwise(mk)
         new_k1 = F.when(sk == 0, F.lit(0.0)).when(limit, tau * beta * sk).otherwise(mk1)
-        return F.transform(m, lambda v, i: F.when(i == k, new_k).when(i == k + 1, new_k1)
-                           .otherwise(v))
-
-    staged = staged.withColumn(
-        "m", F.when(F.col("n") >= 2, F.aggregate(
-            F.sequence(F.lit(0), F.col("n") - 2), F.col("m0"), sweep)).otherwise(F.col("m0")))
-
-    first_year = F.element_at("xs", 1)
-    last_year = F.element_at("xs", -1)
-    n_quarters = ((last_year - first_year) * 4 + 4).cast("int")
-
-    def evaluate(i: Column) -> Column:
-        x = first_year + i / 4.0
-        # interval index (0-based): last knot with x_k <= x, capped at n-2
-        k = F.least(F.size(F.filter("xs", lambda v: v <= x)) - 1, F.col("n") - 2)
-        xk, xk1 = F.element_at("xs", k + 1), F.element_at("xs", k + 2)
-        yk, yk1 = F.element_at("ys", k + 1), F.element_at("ys", k + 2)
-        mk, mk1 = F.element_at("m", k + 1), F.element_at("m", k + 2)
-        h = xk1 - xk
-        t = (x - xk) / h
-        t2, t3 = t * t, t * t * t
-        hermite = ((2 * t3 - 3 * t2 + 1) * yk + (t3 - 2 * t2 + t) * h * mk
-                   + (-2 * t3 + 3 * t2) * yk1 + (t3 - t2) * h * mk1)
-        beyond = F.element_at("ys", -1) + F.element_at("m", -1) * (x - last_year)
-        value = (F.when(F.col("n") == 1, F.element_at("ys", 1))
-                 .when(x > last_year, beyond).otherwise(hermite))
-        is_knot = F.exists("xs", lambda v: v == x)
-        year = F.floor(x).cast("int")
-        quarter = (F.round((x - F.floor(x)) * 4).cast("int") + 1)
-        return F.struct(F.make_date(year, (quarter - 1) * 3 + 1, F.lit(1)).alias("quarter"),
-                        value.alias("value"), is_knot.alias("is_knot"))
-
-    return (staged.where(F.col("n") >= 1)
-            .select(*keys, F.inline(F.transform(F.sequence(F.lit(0), n_quarters - 1), evaluate))))
+        return F.struct(new_k1.alias("carry"),
+                        F.array_append(acc.getField("out"), new_k).alias("out"))
+
+    init = F.struct(F.element_at("m0", 1).alias("carry"),
+                    F.array().cast("array<double>").alias("out"))
+    swept = F.aggregate(F.sequence(F.lit(0), F.size("s") - 1), init, sweep,
+                        lambda acc: F.array_append(acc.getField("out"), acc.getField("carry")))
+    slopes = F.when(F.size("s") == 0, F.col("m0")).otherwise(swept)
+    knot_rows = staged.select(*keys, F.posexplode(F.arrays_zip(
+        F.col("xs").alias("x"), F.col("ys").alias("y"), slopes.alias("m"))).alias("i", "kn"))
+    knot_rows = knot_rows.select(*keys, "i", "kn.x", "kn.y", "kn.m")
+
+    nxt = Window.partitionBy(*keys).orderBy("i")
+    spans = knot_rows.select(*keys, "x", "y", "m",
+                             F.lead("x").over(nxt).alias("x1"), F.lead("y").over(nxt).alias("y1"),
+                             F.lead("m").over(nxt).alias("m1"))
+    n_quarters = F.when(F.col("x1").isNull(), F.lit(4)).otherwise(
+        F.round((F.col("x1") - F.col("x")) * 4).cast("int"))
+    quarters = spans.select("*", F.explode(F.sequence(F.lit(0), n_quarters - 1)).alias("j"))
+
+    x = F.col("x") + F.col("j") / 4.0
+    h = F.col("x1") - F.col("x")
+    t = (x - F.col("x")) / h
+    t2, t3 = t * t, t * t * t
+    hermite = ((2 * t3 - 3 * t2 + 1) * F.col("y") + (t3 - 2 * t2 + t) * h * F.col("m")
+               + (-2 * t3 + 3 * t2) * F.col("y1") + (t3 - t2) * h * F.col("m1"))
+    linear = F.col("y") + F.col("m") * (x - F.col("x"))
+    value = F.when(F.col("j") == 0, F.col("y")).when(F.col("x1").isNull(), linear).otherwise(hermite)
+    year = (F.col("x") + F.floor(F.col("j") / 4)).cast("int")
+    month = (F.col("j") % 4) * 3 + 1
+    return quarters.select(*keys, F.make_date(year, month, F.lit(1)).alias("quarter"),
+                           value.alias("value"), (F.col("j") == 0).alias("is_knot"))

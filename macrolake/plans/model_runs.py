@@ -106,25 +106,26 @@ def contributions(resp: DataFrame, shocks: DataFrame) -> DataFrame:
     """Contribution of each shock to each variable at each shock period t.
 
     contribution(t) = sum over horizons h <= t - 1 of response(h) * innovation(t - h),
-    with absent innovations taken as 0.  Each (run, shock) series and each
-    response path is gathered into one array (bounded by the model's periods and
-    horizons); the convolution then runs as array functions, row-locally.
+    with absent innovations taken as 0.  Each (run, shock) series becomes one
+    dense array indexed by period and each response path one array (both
+    bounded by the model's periods and horizons); the convolution then runs as
+    array functions, row-locally, without materialising period-horizon pairs.
     """
-    series = shocks.groupBy("run", "shock").agg(
+    series = shocks.where(F.col("t") >= 1).groupBy("run", "shock").agg(
         F.map_from_entries(F.collect_list(F.struct("t", "innovation"))).alias("innov"),
         F.array_sort(F.collect_list("t")).alias("ts"))
+    dense = series.select("run", "shock", "ts", F.transform(
+        F.sequence(F.lit(1), F.array_max("ts")),
+        lambda t: F.coalesce(F.try_element_at(F.col("innov"), t), F.lit(0.0))).alias("e"))
     paths = resp.groupBy("run", "shock", "variable").agg(
-        F.collect_list(F.struct("horizon", "response")).alias("path"))
-    joined = paths.join(series, ["run", "shock"], "inner")
+        F.array_sort(F.collect_list(F.struct("horizon", "response"))).alias("path"))
+    joined = paths.join(dense, ["run", "shock"], "inner")
 
     def at(t):
-        return F.aggregate(
-            "path", F.lit(0.0),
-            lambda acc, e: acc + F.when(
-                e.getField("horizon") <= t - 1,
-                e.getField("response") * F.coalesce(
-                    F.try_element_at(F.col("innov"), t - e.getField("horizon")), F.lit(0.0)))
-            .otherwise(F.lit(0.0)))
+        usable = F.filter("path", lambda p: (p.getField("horizon") <= t - 1)
+                          & (p.getField("horizon") >= 0))
+        return F.aggregate(usable, F.lit(0.0), lambda acc, p: acc + p.getField("response")
+                           * F.element_at(F.col("e"), t - p.getField("horizon")))
 
     return joined.select("run", "shock", "variable", F.inline(F.transform(
         "ts", lambda t: F.struct(t.alias("t"), at(t).alias("contribution")))))

@@ -14,7 +14,7 @@ from macrolake.operators.common import latest_per_key, only_latest, sorted_join
 from macrolake.operators.quality import coverage, identity_residuals
 from macrolake.operators.timeseries import monotone_quarterly, resample_mean
 from macrolake.sources import payloads as P
-from macrolake.sources.tables import read_table
+from macrolake.sources.tables import read_table, spread_small_scan
 
 # Series the observables and calibration jobs cannot do without.
 REQUIRED_SERIES = ["pib", "cpr", "cog", "fbkf", "vax", "xbs", "ibs", "deflator",
@@ -30,8 +30,10 @@ _PAYLOAD_COLS = ["payload_id", "entity", "snapshot", "series", "series_id",
 
 
 def load_payloads(spark: SparkSession, root: str, with_body: bool = True) -> DataFrame:
-    cols = _PAYLOAD_COLS if with_body else [c for c in _PAYLOAD_COLS if c != "body"] + ["requested_at"]
-    return read_table(spark, root, "payloads", cols)
+    if not with_body:
+        cols = [c for c in _PAYLOAD_COLS if c != "body"] + ["requested_at"]
+        return read_table(spark, root, "payloads", cols)
+    return spread_small_scan(read_table(spark, root, "payloads", _PAYLOAD_COLS))
 
 
 def series_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +61,9 @@ def parse_series_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_status(spark: SparkSession, root: str) -> DataFrame:
     """Every payload with the reason it yields observations or not."""
-    return P.payload_status(load_payloads(spark, root))
+    return P.payload_status(spread_small_scan(read_table(
+        spark, root, "payloads",
+        ["payload_id", "entity", "snapshot", "series", "http_status", "body"])))
 
 
 def latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -163,18 +167,25 @@ def gdp_identity_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_series_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Series dates listed more than once in one entity snapshot (any payload, any position)."""
+    """Series dates listed more than once in one entity snapshot (any payload, any position).
+
+    One aggregation on the series-date key; the distinct counts are small
+    per-key sets (a date occurs in few payloads), so they are collected as sets
+    instead of planned as separate distinct aggregates, which would replicate
+    every element row once per counted column.
+    """
     usable = (load_payloads(spark, root)
               .where(F.col("http_status") == 200)
               .select("entity", "snapshot", "series", "payload_id",
-                      P.kept_elements(P.obs_array(F.col("body"))).alias("kept"))
-              .where(F.col("kept").isNotNull()))
-    elems = usable.select("entity", "snapshot", "series", "payload_id",
-                          F.inline("kept"))
+                      P.obs_array(F.col("body")).alias("raw"))
+              .where(F.col("raw").isNotNull())
+              .select("entity", "snapshot", "series", "payload_id",
+                      P.kept_elements(F.col("raw")).alias("kept")))
+    elems = usable.select("entity", "snapshot", "series", "payload_id", F.inline("kept"))
     out = elems.groupBy("entity", "snapshot", "series", "date").agg(
-        F.count_distinct("payload_id", "neg_pos").alias("n_rows"),
-        F.count_distinct("payload_id").alias("n_payloads"),
-        F.count_distinct("value").alias("n_values"),
+        F.size(F.collect_set(F.struct("payload_id", "neg_pos"))).cast("bigint").alias("n_rows"),
+        F.size(F.collect_set("payload_id")).cast("bigint").alias("n_payloads"),
+        F.size(F.collect_set("value")).cast("bigint").alias("n_values"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
     return out.where(F.col("n_rows") > 1)
 

@@ -85,30 +85,35 @@ def last_per_date(sorted_col: str) -> Column:
 
 
 def usable_payloads(payloads: DataFrame) -> DataFrame:
-    """HTTP-200 payloads whose body holds ``Series.Obs`` as an array, with cleaned obs.
+    """HTTP-200 payloads with their cleaned observations.
 
     Output: ``entity, snapshot, series, series_id, landed_at, payload_id, obs`` where
     ``obs`` is ``array<struct<date, neg_pos, value>>`` after both element rules,
-    sorted by date.  Parsing and cleaning are row-local: no shuffle.
+    sorted by date, and NULL when the body holds no ``Series.Obs`` array (such a
+    payload is not usable).  Parsing and cleaning are row-local: no shuffle.
+    Unusable rows are kept rather than filtered here, because a filter on the
+    parsed array would be pushed below any repartitioning of the input and
+    parse every body a second time.
     """
     cols = [*SERIES_KEYS, "series_id", "landed_at", "payload_id"]
     parsed = (payloads
               .where(F.col("http_status") == 200)
-              .select(*cols, obs_array(F.col("body")).alias("raw_obs"))
-              .where(F.col("raw_obs").isNotNull())
-              .select(*cols, F.array_sort(kept_elements(F.col("raw_obs"))).alias("sorted_obs")))
+              .select(*cols, F.array_sort(kept_elements(obs_array(F.col("body")))).alias("sorted_obs")))
     return parsed.select(*cols, last_per_date("sorted_obs").alias("obs"))
 
 
 def choose_payload(usable: DataFrame) -> DataFrame:
-    """One payload per (entity, snapshot, series): latest ``landed_at``, then highest id.
+    """One usable payload per (entity, snapshot, series): latest ``landed_at``, then highest id.
 
-    A single aggregation on the series key; re-delivered copies of one payload are
-    identical, so they need no separate de-duplication pass.
+    A single aggregation on the series key; payloads without an observation
+    array get a NULL ordering value, which ``max_by`` skips, so they never win.
+    Re-delivered copies of one payload are identical, so they need no separate
+    de-duplication pass.
     """
-    order = F.struct("landed_at", "payload_id")
+    order = F.when(F.col("obs").isNotNull(), F.struct("landed_at", "payload_id"))
     return (usable.groupBy(*SERIES_KEYS)
             .agg(F.max_by(F.struct("series_id", "landed_at", "payload_id", "obs"), order).alias("w"))
+            .where(F.col("w").isNotNull())
             .select(*SERIES_KEYS, "w.series_id", "w.landed_at", "w.payload_id", "w.obs"))
 
 
@@ -132,27 +137,38 @@ def parse_series_payloads(payloads: DataFrame) -> DataFrame:
 def payload_status(payloads: DataFrame) -> DataFrame:
     """Why each payload yields observations or not, with the count and range of kept ones.
 
-    Rows are classified where they lie and only the compact result is grouped by
-    ``payload_id`` (re-delivered copies are identical, so any copy speaks for all).
+    The body is parsed once with the typed schema; only a body whose typed
+    parse fails is parsed again loosely, to tell text that is not JSON at all
+    (``malformed``) from JSON without an observation array.  Rows are
+    classified where they lie and only the compact result is grouped by
+    ``payload_id`` (re-delivered copies are identical, so any copy speaks for
+    all).
     """
     body = F.col("body")
+    typed = payloads.select(
+        "payload_id", "entity", "snapshot", "series", "http_status", "body",
+        F.when(F.col("http_status") == 200, F.from_json(body, SERIES_BODY, _JSON_OPTS)).alias("p"))
+    staged = typed.select(
+        "payload_id", "entity", "snapshot", "series", "http_status", "body",
+        F.col("p._corrupt").isNotNull().alias("typed_failed"),
+        F.col("p.Series.Obs").alias("obs"))
+    kept = staged.select("*", kept_elements(F.col("obs")).alias("kept"))
     loose = F.from_json(body, _LOOSE_BODY, _JSON_OPTS)
-    obs = obs_array(body)
-    kept = kept_elements(obs)
+    not_json = F.col("typed_failed") & (loose.isNull() | loose.getField("_corrupt").isNotNull())
+    obs = F.col("obs")
+    n_kept = F.coalesce(F.size("kept"), F.lit(0))
     reason = (F.when(F.col("http_status") != 200, "http_error")
               .when(body.isNull() | (F.trim(body) == ""), "no_body")
-              .when(loose.isNull() | loose.getField("_corrupt").isNotNull(), "malformed")
+              .when(not_json, "malformed")
               .when(obs.isNull() | (F.size(obs) == 0), "no_observations")
-              .when(F.size(kept) == 0, "no_valid_observations")
+              .when(n_kept == 0, "no_valid_observations")
               .otherwise("ok"))
-    dates = F.transform(kept, lambda e: e.getField("date"))
-    has_obs = F.col("http_status") == 200
-    per_row = payloads.select(
+    per_row = kept.select(
         "payload_id", "entity", "snapshot", "series", "http_status",
         reason.alias("reason"),
-        F.when(has_obs, F.coalesce(F.size(kept), F.lit(0))).otherwise(0).cast("bigint").alias("n_obs"),
-        F.when(has_obs, F.array_min(dates)).alias("first_date"),
-        F.when(has_obs, F.array_max(dates)).alias("last_date"))
+        F.when(F.col("http_status") == 200, n_kept).otherwise(0).cast("bigint").alias("n_obs"),
+        F.array_min(F.transform("kept", lambda e: e.getField("date"))).alias("first_date"),
+        F.array_max(F.transform("kept", lambda e: e.getField("date"))).alias("last_date"))
     return (per_row.groupBy("payload_id")
             .agg(*[F.any_value(c).alias(c) for c in
                    ["entity", "snapshot", "series", "http_status", "reason", "n_obs",

@@ -43,11 +43,7 @@ def payload_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.pa
 
 def latest_payloads(stream: DataFrame) -> DataFrame:
     """Stateful: the winning payload of each (entity, snapshot, series) seen so far."""
-    usable = P.usable_payloads(stream)
-    order = F.struct("landed_at", "payload_id")
-    return (usable.groupBy(*KEYS)
-            .agg(F.max_by(F.struct("series_id", "landed_at", "payload_id", "obs"), order).alias("w"))
-            .select(*KEYS, "w.series_id", "w.landed_at", "w.payload_id", "w.obs"))
+    return P.choose_payload(P.usable_payloads(stream))
 
 
 def _write_batch(out_dir: str):
