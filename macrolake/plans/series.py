@@ -47,8 +47,16 @@ def latest_entity_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_series_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Clean observations of each entity's newest pull only."""
-    return only_latest(series_rows(spark, root), latest_entity_snapshot(spark, root), ["entity"])
+    """Clean observations of each entity's newest pull only.
+
+    The raw payloads are cut to the newest pull before any body is parsed: the
+    semi-join key (entity, snapshot) is part of the payload-choice key, so the
+    result equals filtering afterwards, but older pulls, which grow with every
+    refresh, are never parsed.  The newest-pull table holds one row per entity,
+    so adaptive execution broadcasts it from its measured size.
+    """
+    latest = latest_entity_snapshot(spark, root)
+    return P.parse_series_payloads(only_latest(load_payloads(spark, root), latest, ["entity"]))
 
 
 # ----------------------------------------------------------------------------- jobs
