@@ -86,3 +86,12 @@ def share_coverage(shares: DataFrame) -> DataFrame:
     return (shares.groupBy("entity", "variable", "percentile")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.min("year").alias("first_year"),
                  F.max("year").alias("last_year")))
+
+
+def tidy_share_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity's newest export: rows and first and last year of each variable and percentile.
+
+    The report printed after cleaning an export, to spot a band or a variable
+    that stops early before it reaches the observables matrix.
+    """
+    return share_coverage(tidy_shares(spark, root))

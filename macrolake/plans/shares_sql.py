@@ -38,3 +38,10 @@ SELECT entity, make_date(year, 10, 1) AS quarter,
   max(CASE WHEN variable = 'sptinc' THEN share END) AS I90share
 FROM shares WHERE percentile = 'p90p100' GROUP BY entity, year
 """
+
+TIDY_SHARE_COVERAGE_SQL = f"""
+WITH {TIDY_SHARES_CTE}
+SELECT entity, variable, percentile, count(*) AS n_rows, min(year) AS first_year,
+  max(year) AS last_year
+FROM shares GROUP BY entity, variable, percentile
+"""

@@ -32,7 +32,11 @@ def clean_survey(spark: SparkSession, root: str) -> DataFrame:
 
 
 def survey_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct households and imputations per entity and wave of the cleaned table."""
+    """Distinct households and imputations per entity and wave of the cleaned table.
+
+    The sample size behind every pooled estimate of a wave; exact distinct
+    counts, grouped by the (small) set of entity waves.
+    """
     return households(spark, root).groupBy(*GROUP).agg(
         F.count_distinct("id").alias("n_households"), F.count_distinct("imp").alias("n_imputations"))
 

@@ -23,6 +23,10 @@ SELECT id, imp, wave, entity, factor, ylabh, ypenh, ytoth, ytotef, act_vp, act_o
   act_ahcta, act_fin, act_toth, d_toth, d_vp, d_nhip, net_illiquid_assets, net_liquid_assets,
   net_total_assets, portfolio_liquidity, borrower, net_wealth FROM clean"""
 
+SURVEY_COUNTS_SQL = f"""WITH {CLEAN_CTE}
+SELECT entity, wave, count(DISTINCT id) AS n_households, count(DISTINCT imp) AS n_imputations
+FROM clean GROUP BY entity, wave"""
+
 SURVEY_IMPUTATION_CHECK_SQL = """
 WITH raw AS (SELECT DISTINCT * FROM survey_raw),
 per_imp AS (

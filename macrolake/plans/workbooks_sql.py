@@ -19,6 +19,14 @@ kept_cols AS (
 
 WORKBOOK_HEADER_CLASSES_SQL = f"WITH {HEADER_CTE} SELECT * FROM kept_cols"
 
+WORKBOOK_HEADER_COUNTS_SQL = f"""WITH {HEADER_CTE}
+SELECT path, count(*) FILTER (WHERE is_blank) AS n_blank,
+  count(*) FILTER (WHERE is_artifact) AS n_artifact,
+  count(*) FILTER (WHERE is_excluded) AS n_excluded,
+  count(*) FILTER (WHERE is_duplicate) AS n_duplicate,
+  count(*) FILTER (WHERE kept) AS n_kept
+FROM kept_cols GROUP BY path"""
+
 WORKBOOK_METADATA_SQL = f"""WITH {HEADER_CTE}
 SELECT c.file_path AS path, c.col_num AS col, k.code,
   (['.DESC', '.T1', '.TN', '.LSOURCE', '.AGG', '.DTLM', '.FRQ', '.DATA_TYPE', '.MAG', '.GRP',

@@ -10,8 +10,9 @@ from tests.oracle import assert_matches_sql
 
 
 @pytest.mark.parametrize("job,sql", [(S.tidy_shares, Q.TIDY_SHARES_SQL),
-                                     (S.shares_q4_panel, Q.SHARES_Q4_PANEL_SQL)],
-                         ids=["tidy_shares", "shares_q4_panel"])
+                                     (S.shares_q4_panel, Q.SHARES_Q4_PANEL_SQL),
+                                     (S.tidy_share_coverage, Q.TIDY_SHARE_COVERAGE_SQL)],
+                         ids=["tidy_shares", "shares_q4_panel", "tidy_share_coverage"])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_share_job_matches_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)

@@ -12,6 +12,7 @@ from tests.oracle import assert_matches_sql
 
 CASES = [
     (S.clean_survey, Q.CLEAN_SURVEY_SQL),
+    (S.survey_counts, Q.SURVEY_COUNTS_SQL),
     (S.survey_imputation_check, Q.SURVEY_IMPUTATION_CHECK_SQL),
     (S.survey_targets, Q.SURVEY_TARGETS_SQL),
     (S.survey_estimates_by_imputation, Q.SURVEY_ESTIMATES_BY_IMPUTATION_SQL),
