@@ -117,15 +117,26 @@ def contributions(resp: DataFrame, shocks: DataFrame) -> DataFrame:
     dense = series.select("run", "shock", "ts", F.transform(
         F.sequence(F.lit(1), F.array_max("ts")),
         lambda t: F.coalesce(F.try_element_at(F.col("innov"), t), F.lit(0.0))).alias("e"))
-    paths = resp.groupBy("run", "shock", "variable").agg(
-        F.array_sort(F.collect_list(F.struct("horizon", "response"))).alias("path"))
+    # The convolution costs far more CPU than its compact rows suggest, so the
+    # paths are hash-partitioned by (run, shock) into the session's shuffle
+    # partitions: the aggregation and the join reuse that partitioning, and
+    # adaptive coalescing, which sizes partitions by bytes, cannot fold the
+    # convolution into a few tasks.
+    n_parts = int(resp.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paths = resp.repartition(n_parts, "run", "shock").groupBy("run", "shock", "variable").agg(
+        F.array_sort(F.filter(F.collect_list(F.struct("horizon", "response")),
+                              lambda p: p.getField("horizon") >= 0)).alias("path"))
     joined = paths.join(dense, ["run", "shock"], "inner")
 
     def at(t):
-        usable = F.filter("path", lambda p: (p.getField("horizon") <= t - 1)
-                          & (p.getField("horizon") >= 0))
-        return F.aggregate(usable, F.lit(0.0), lambda acc, p: acc + p.getField("response")
-                           * F.element_at(F.col("e"), t - p.getField("horizon")))
+        # The path holds distinct non-negative horizons in ascending order, so the
+        # ones <= t - 1 are a prefix of at most t elements: only that slice is
+        # visited.  A gap in the horizons can let a later one into the slice,
+        # which the guard skips.
+        h = lambda p: p.getField("horizon")
+        return F.aggregate(F.slice("path", 1, t), F.lit(0.0), lambda acc, p: acc + F.when(
+            h(p) <= t - 1, p.getField("response") * F.element_at(F.col("e"), t - h(p)))
+            .otherwise(F.lit(0.0)))
 
     return joined.select("run", "shock", "variable", F.inline(F.transform(
         "ts", lambda t: F.struct(t.alias("t"), at(t).alias("contribution")))))

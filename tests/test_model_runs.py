@@ -53,6 +53,21 @@ def test_contributions_match_direct_convolution(spark):
         assert got[t] == pytest.approx(want)
 
 
+def test_contributions_with_horizon_gaps_match_brute_force(spark):
+    # Horizons with gaps and one negative horizon, which never contributes.
+    path = {-1: 9.0, 0: 1.0, 2: 0.5, 5: -0.25, 6: 2.0}
+    innov = {1: 1.0, 2: -2.0, 3: 0.5, 6: 1.5, 9: -1.0}
+    resp = spark.createDataFrame([(7, "a", "y", h, r) for h, r in path.items()],
+                                 "run bigint, shock string, variable string, horizon int, response double")
+    shocks = spark.createDataFrame([(7, "a", t, e) for t, e in innov.items()],
+                                   "run bigint, shock string, t int, innovation double")
+    got = {r.t: r.contribution for r in M.contributions(resp, shocks).collect()}
+    assert sorted(got) == sorted(innov)
+    for t in innov:
+        want = sum(r * innov.get(t - h, 0.0) for h, r in path.items() if 0 <= h <= t - 1)
+        assert got[t] == pytest.approx(want)
+
+
 @pytest.mark.parametrize("n_buckets", [1, 3, 64])
 def test_exact_percentiles_match_linear_interpolation(spark, n_buckets):
     import numpy as np
