@@ -185,11 +185,13 @@ def duplicate_series_keys(spark: SparkSession, root: str) -> DataFrame:
     usable = (load_payloads(spark, root)
               .where(F.col("http_status") == 200)
               .select("entity", "snapshot", "series", "payload_id",
-                      P.obs_array(F.col("body")).alias("raw"))
-              .where(F.col("raw").isNotNull())
-              .select("entity", "snapshot", "series", "payload_id",
-                      P.kept_elements(F.col("raw")).alias("kept")))
-    elems = usable.select("entity", "snapshot", "series", "payload_id", F.inline("kept"))
+                      P.kept_elements(P.obs_array(F.col("body"))).alias("kept")))
+    # No filter may touch the parsed array: the optimizer would push it below the
+    # spread of the scan and parse every body again there.  ``inline_outer`` (for
+    # which no emptiness filter is inferred) and a filter on the generated date
+    # drop bodies without kept elements after the single parse.
+    elems = (usable.select("entity", "snapshot", "series", "payload_id", F.inline_outer("kept"))
+             .where(F.col("date").isNotNull()))
     out = elems.groupBy("entity", "snapshot", "series", "date").agg(
         F.size(F.collect_set(F.struct("payload_id", "neg_pos"))).cast("bigint").alias("n_rows"),
         F.size(F.collect_set("payload_id")).cast("bigint").alias("n_payloads"),
@@ -216,8 +218,16 @@ def merge_vintages(rows: DataFrame) -> DataFrame:
 
 def series_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Values that changed between consecutive snapshots holding the same series."""
-    rows = series_rows(spark, root).select("entity", "series", "snapshot", "date", "value")
-    held = rows.select("entity", "series", "snapshot").distinct()
+    # Both branches start from the chosen payloads, whose shuffle (holding the
+    # parsed arrays) is then computed once and reused.  That needs identical
+    # scans in both, so the key filters the join would infer for one branch
+    # only are stated up front (a NULL key never joins).  A snapshot holds a
+    # series when its chosen payload kept an observation.
+    payloads = load_payloads(spark, root).where(
+        F.col("entity").isNotNull() & F.col("series").isNotNull() & F.col("snapshot").isNotNull())
+    chosen = P.choose_payload(P.usable_payloads(payloads))
+    rows = P.explode_obs(chosen).select("entity", "series", "snapshot", "date", "value")
+    held = chosen.where(F.size("obs") > 0).select("entity", "series", "snapshot")
     prev = held.withColumn("prev_snapshot", F.lag("snapshot").over(
         Window.partitionBy("entity", "series").orderBy("snapshot")))
     w = Window.partitionBy("entity", "series", "date").orderBy("snapshot")
