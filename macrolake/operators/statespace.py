@@ -63,6 +63,38 @@ def _mat(v) -> np.ndarray:
     return np.array([np.asarray(r, dtype=float) for r in v], dtype=float)
 
 
+def _output_schema(panel: DataFrame, keys: list[str], time_col: str) -> T.StructType:
+    key_fields = [f for f in panel.schema.fields if f.name in keys]
+    return T.StructType([*key_fields, panel.schema[time_col],
+                         T.StructField("column_name", T.StringType()),
+                         T.StructField("observed", T.DoubleType()),
+                         T.StructField("smoothed", T.DoubleType()),
+                         T.StructField("smoothed_sd", T.DoubleType())])
+
+
+def _smooth_group(pdf: pd.DataFrame, keys: list[str], time_col: str, columns: list[str],
+                  system: dict[str, np.ndarray]) -> pd.DataFrame:
+    """Long smoothed output of one panel (rows sorted by time) under ``system``."""
+    y = pdf[columns].to_numpy(dtype=float)
+    z = system["loading"]
+    a_s, p_s = rts_smooth(y, system["transition"], z, system["state_cov"], system["obs_cov"],
+                          system["initial_mean"], system["initial_cov"])
+    fitted = a_s @ z.T
+    sd = np.sqrt(np.maximum(np.einsum("ij,tjk,ik->ti", z, p_s, z), 0.0))
+    never = np.isnan(y).all(axis=0)
+    fitted[:, never] = np.nan
+    sd[:, never] = np.nan
+    parts = []
+    for i, c in enumerate(columns):
+        part = pdf[[*keys, time_col]].copy()
+        part["column_name"] = c
+        part["observed"] = y[:, i]
+        part["smoothed"] = fitted[:, i]
+        part["smoothed_sd"] = sd[:, i]
+        parts.append(part)
+    return pd.concat(parts, ignore_index=True)
+
+
 def kalman_smooth(panel: DataFrame, system: DataFrame, keys: list[str], time_col: str,
                   columns: list[str]) -> DataFrame:
     """Smooth the wide ``panel`` (one row per keys and period) with each key's ``system``.
@@ -74,43 +106,63 @@ def kalman_smooth(panel: DataFrame, system: DataFrame, keys: list[str], time_col
     observed, smoothed, smoothed_sd``.  A column never observed in a panel gets
     NULL smoothed values.
     """
-    key_fields = [f for f in panel.schema.fields if f.name in keys]
-    time_field = panel.schema[time_col]
-    out_schema = T.StructType([*key_fields, time_field,
-                               T.StructField("column_name", T.StringType()),
-                               T.StructField("observed", T.DoubleType()),
-                               T.StructField("smoothed", T.DoubleType()),
-                               T.StructField("smoothed_sd", T.DoubleType())])
-
-    def smooth(pdf: pd.DataFrame, sys: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty or sys.empty:
+    out_schema = _output_schema(panel, keys, time_col)
+
+    def smooth(rows: pd.DataFrame) -> pd.DataFrame:
+        is_system = rows["_is_system"].to_numpy(dtype=bool)
+        pdf, sys_rows = rows[~is_system], rows[is_system]
+        if pdf.empty or sys_rows.empty:
+            return pd.DataFrame(columns=out_schema.fieldNames())
+        s = sys_rows.iloc[0]
+        system_arrays = {f: _mat(s[f]) for f in SYSTEM_FIELDS if f != "initial_mean"}
+        system_arrays["initial_mean"] = np.asarray(s["initial_mean"], dtype=float)
+        return _smooth_group(pdf.sort_values(time_col), keys, time_col, columns, system_arrays)
+
+    # Each key's system travels as one extra row of its group (panel columns
+    # NULL there, system columns NULL on panel rows), so one grouped
+    # applyInPandas sees a panel and its system together after a single
+    # shuffle by the keys.
+    left = panel.select(*keys, time_col, *columns, F.lit(False).alias("_is_system"))
+    right = system.select(*keys, *SYSTEM_FIELDS, F.lit(True).alias("_is_system"))
+    rows = left.unionByName(right, allowMissingColumns=True)
+    return rows.groupBy(*keys).applyInPandas(smooth, out_schema)
+
+
+def local_level_arrays(y: np.ndarray, signal_to_noise: float = 1.0,
+                       diffuse: float = 1e6) -> dict[str, np.ndarray]:
+    """The local-level system of one panel (rows in time order); see ``local_level_system``."""
+    k = y.shape[1]
+    dy = np.diff(y, axis=0)
+    n = np.sum(~np.isnan(dy), axis=0)
+    var = np.full(k, np.nan)
+    enough = n >= 2
+    if enough.any():
+        var[enough] = np.nanvar(dy[:, enough], axis=0, ddof=1)
+    h = np.where(np.isfinite(var), var / (signal_to_noise + 2), 1.0)
+    return {"transition": np.eye(k), "loading": np.eye(k),
+            "state_cov": np.diag(h * signal_to_noise), "obs_cov": np.diag(h),
+            "initial_mean": np.zeros(k), "initial_cov": np.eye(k) * diffuse}
+
+
+def kalman_smooth_local_level(panel: DataFrame, keys: list[str], time_col: str, columns: list[str],
+                              signal_to_noise: float = 1.0, diffuse: float = 1e6) -> DataFrame:
+    """``kalman_smooth`` under each key's ``local_level_system``, in one grouped pass.
+
+    The system depends only on the key's own rows, so it is estimated inside
+    the grouped function: the panel is read once and shuffled once, instead
+    of being computed a second time to build the system table.
+    """
+    out_schema = _output_schema(panel, keys, time_col)
+
+    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty:
             return pd.DataFrame(columns=out_schema.fieldNames())
         pdf = pdf.sort_values(time_col)
-        s = sys.iloc[0]
         y = pdf[columns].to_numpy(dtype=float)
-        z = _mat(s["loading"])
-        a_s, p_s = rts_smooth(y, _mat(s["transition"]), z, _mat(s["state_cov"]), _mat(s["obs_cov"]),
-                              np.asarray(s["initial_mean"], dtype=float), _mat(s["initial_cov"]))
-        fitted = a_s @ z.T
-        sd = np.sqrt(np.maximum(np.einsum("ij,tjk,ik->ti", z, p_s, z), 0.0))
-        never = np.isnan(y).all(axis=0)
-        fitted[:, never] = np.nan
-        sd[:, never] = np.nan
-        parts = []
-        for i, c in enumerate(columns):
-            part = pdf[[*keys, time_col]].copy()
-            part["column_name"] = c
-            part["observed"] = y[:, i]
-            part["smoothed"] = fitted[:, i]
-            part["smoothed_sd"] = sd[:, i]
-            parts.append(part)
-        return pd.concat(parts, ignore_index=True)
-
-    left = panel.select(*keys, time_col, *columns).alias("panel")
-    right = system.select(*[F.col(k).alias(f"_sys_{k}") for k in keys], *SYSTEM_FIELDS).alias("system")
-    return (left.groupBy(*keys)
-            .cogroup(right.groupBy(*[f"_sys_{k}" for k in keys]))
-            .applyInPandas(smooth, out_schema))
+        return _smooth_group(pdf, keys, time_col, columns,
+                             local_level_arrays(y, signal_to_noise, diffuse))
+
+    return panel.select(*keys, time_col, *columns).groupBy(*keys).applyInPandas(smooth, out_schema)
 
 
 def local_level_system(panel: DataFrame, keys: list[str], time_col: str, columns: list[str],

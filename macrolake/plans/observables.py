@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from macrolake.operators.observables import (
     ANCHOR_SERIES, OBSERVABLE_COLUMNS, observables_matrix, quarterly_wide)
 from macrolake.operators.quality import finite_coverage
-from macrolake.operators.statespace import kalman_smooth, local_level_system
+from macrolake.operators.statespace import kalman_smooth_local_level
 from macrolake.operators.timeseries import monotone_quarterly
 from macrolake.plans.series import latest_series_rows
 from macrolake.plans.shares import shares_q4, tidy_shares
@@ -90,9 +90,9 @@ def export_observables(observables: DataFrame, path: str) -> None:
 def smooth_panel(spark: SparkSession, root: str, signal_to_noise: float = 1.0) -> DataFrame:
     """Kalman-smoothed observables per entity, filling missing and off-frequency quarters.
 
-    Uses a local-level system per column estimated from each entity's own data;
+    Uses a local-level system per column estimated from each entity's own data
+    (estimated inside the grouped pass, so the matrix is built once);
     ``operators.statespace.kalman_smooth`` accepts any user-supplied system.
     """
     obs = build_observables(spark, root)
-    system = local_level_system(obs, ["entity"], "quarter", OBSERVABLE_COLUMNS, signal_to_noise)
-    return kalman_smooth(obs, system, ["entity"], "quarter", OBSERVABLE_COLUMNS)
+    return kalman_smooth_local_level(obs, ["entity"], "quarter", OBSERVABLE_COLUMNS, signal_to_noise)

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from macrolake.operators.statespace import kalman_smooth, rts_smooth
+from macrolake.operators.statespace import (
+    kalman_smooth, kalman_smooth_local_level, local_level_system, rts_smooth)
 
 
 def test_random_walk_gap_is_bridged_linearly():
@@ -34,3 +35,24 @@ def test_panels_smoothed_per_entity(spark):
     assert x[("B", 2)] == pytest.approx(20.0, abs=1e-5)
     never = out[out.column_name == "never"]["smoothed"]
     assert all(v is None or math.isnan(v) for v in never)
+
+
+def test_one_pass_local_level_equals_system_table(spark):
+    # Gaps, a column seen once, a column never seen and a one-row panel.
+    rows = [("A", 1, 1.0, 5.0, None), ("A", 2, None, None, None), ("A", 3, 3.5, None, None),
+            ("A", 4, 2.0, None, None), ("A", 5, 6.0, None, None), ("A", 6, 5.5, None, None),
+            ("B", 1, 10.0, 1.0, None), ("B", 2, 20.0, 2.0, None), ("B", 3, 15.0, 2.5, None),
+            ("C", 1, 7.0, None, None)]
+    panel = spark.createDataFrame(rows, "entity string, t int, x double, y double, never double")
+    cols = ["x", "y", "never"]
+    system = local_level_system(panel, ["entity"], "t", cols, signal_to_noise=0.5)
+    general = kalman_smooth(panel, system, ["entity"], "t", cols).toPandas()
+    one_pass = kalman_smooth_local_level(panel, ["entity"], "t", cols, signal_to_noise=0.5).toPandas()
+    key = ["entity", "t", "column_name"]
+    a = general.sort_values(key).reset_index(drop=True)
+    b = one_pass.sort_values(key).reset_index(drop=True)
+    assert list(a.columns) == list(b.columns)
+    assert a[key].equals(b[key])
+    for c in ["observed", "smoothed", "smoothed_sd"]:
+        assert np.allclose(a[c].to_numpy(dtype=float), b[c].to_numpy(dtype=float),
+                           rtol=1e-9, atol=1e-12, equal_nan=True)
