@@ -1,18 +1,19 @@
 """Incremental, restartable ingestion of landed series responses.
 
-Landed payload files are read as a file stream.  Each payload is parsed where
-it lies; a stateful aggregation keeps, per (entity, snapshot, series), the
-payload with the greatest (landed_at, payload_id).  There is no watermark, so
-a payload landing weeks late still replaces an older one, and the order in
-which files arrive does not change the result.
-
-Every micro-batch emits only the keys whose winning payload changed (update
-mode).  The sink writes those rows to a folder named after the batch id, with
-overwrite, so a batch replayed after a failure rewrites the same folder:
-together with the checkpointed offsets and state this gives exactly-once
-output.  Readers resolve the current table by taking, per key, the rows of the
-winning payload from its latest batch; ``compact`` rewrites the resolved table
-when the batch folders pile up.
+Landed payload files are read as a file stream.  Each micro-batch parses its
+payloads where they lie and keeps, per (entity, snapshot, series), the payload
+with the greatest (landed_at, payload_id) among the batch's own rows; the
+batch writes those rows, tagged with that version, to a folder named after the
+batch id.  Readers resolve the current table by taking, per key, the rows of
+the greatest version over all batches: an upsert applied on read, so a payload
+landing weeks late still replaces an older one, and the order in which files
+arrive does not change the result.  There is no watermark and no streaming
+state: what a key needs to be resolved lives in the written batches, so
+nothing grows in executor memory as the history grows.
+
+A batch replayed after a failure rewrites the same folder (overwrite), and the
+file source's offsets are checkpointed, so the output is exactly-once.
+``compact`` rewrites the resolved table when the batch folders pile up.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from macrolake.session import checkpoint_root
 from macrolake.sources import payloads as P
-from macrolake.sources.tables import SCHEMAS
+from macrolake.sources.tables import SCHEMAS, spread_small_scan
 
 KEYS = ["entity", "snapshot", "series"]
 OUTPUT_COLUMNS = ["entity", "snapshot", "series", "series_id", "date", "value", "status"]
@@ -41,15 +42,17 @@ def payload_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.pa
     return reader.load(landing_dir)
 
 
-def latest_payloads(stream: DataFrame) -> DataFrame:
-    """Stateful: the winning payload of each (entity, snapshot, series) seen so far."""
-    return P.choose_payload(P.usable_payloads(stream))
+def batch_winners(batch: DataFrame) -> DataFrame:
+    """The winning payload of each (entity, snapshot, series) among one batch's rows."""
+    return P.choose_payload(P.usable_payloads(spread_small_scan(batch)))
 
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.select(*KEYS, "series_id", "landed_at", "payload_id",
-                             F.explode_outer("obs").alias("o"))
+        # A winner without kept observations still writes one marker row (NULL
+        # date), so it can replace an older payload's rows when read.
+        rows = (batch_winners(batch).select(*KEYS, "series_id", "landed_at", "payload_id",
+                                            F.explode_outer("obs").alias("o"))
                 .select(*KEYS, "series_id", "landed_at", "payload_id",
                         F.col("o.date").alias("date"), F.col("o.value").alias("value"),
                         F.lit("OK").alias("status")))
@@ -60,7 +63,7 @@ def _write_batch(out_dir: str):
 def start_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                  available_now: bool = True) -> StreamingQuery:
     """Start the ingest query; ``available_now`` processes what has landed, then stops."""
-    writer = (latest_payloads(stream).writeStream.outputMode("update")
+    writer = (stream.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_write_batch(out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
