@@ -207,11 +207,17 @@ def merge_series_vintages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_vintages(rows: DataFrame) -> DataFrame:
-    """Collapse snapshots to the newest value per (entity, series, date); dates never vanish."""
+    """Collapse snapshots to the newest value per (entity, series, date); dates never vanish.
+
+    ``rows`` hold one row per (entity, snapshot, series, date), as the parser
+    emits them, so the row count of a group is its number of snapshots: a plain
+    count replaces a distinct count, which Spark would plan as an extra
+    expand-and-shuffle pass.
+    """
     latest = F.max_by(F.struct("value", "series_id", "status", "snapshot"), F.col("snapshot"))
     return (rows.groupBy("entity", "series", "date")
             .agg(latest.alias("w"), F.min("snapshot").alias("first_snapshot"),
-                 F.count_distinct("snapshot").alias("n_vintages"))
+                 F.count(F.lit(1)).alias("n_vintages"))
             .select("entity", "series", "date", "w.value", "w.series_id", "w.status",
                     "w.snapshot", "first_snapshot", "n_vintages"))
 
