@@ -87,3 +87,8 @@ vals AS (
 SELECT entity, moment, value,
   CASE WHEN value IS NULL THEN 'TBD' ELSE printf('%.3f', round(value, 3)) END AS display
 FROM vals"""
+
+YEARLY_FLOWS_SQL = f"""WITH {PANEL_CTE}
+SELECT entity, year, pib AS gdp_pib, coalesce(ddi, pib - coalesce(xbs, 0) + coalesce(ibs, 0)) AS gdp_ddi,
+  cog AS gov_spending, nq AS n_quarters
+FROM flows"""

@@ -174,6 +174,16 @@ def gdp_identity_check(spark: SparkSession, root: str) -> DataFrame:
     return identity_check(by_date, ["pib", *GDP_IDENTITY])
 
 
+def gdp_identity_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Output, its expenditure parts and the identity residual per entity, pull and date.
+
+    The rows behind ``gdp_identity_check``: the residual is NULL on dates where
+    output or any part is missing.
+    """
+    return identity_by_date(series_rows(spark, root)).select(
+        "entity", "snapshot", "date", "pib", *GDP_IDENTITY, "residual")
+
+
 def duplicate_series_keys(spark: SparkSession, root: str) -> DataFrame:
     """Series dates listed more than once in one entity snapshot (any payload, any position).
 

@@ -141,6 +141,24 @@ FROM res JOIN full_groups USING (entity, snapshot)
 GROUP BY entity, snapshot
 """
 
+GDP_IDENTITY_BY_DATE_SQL = f"""
+WITH {PARSED_ROWS_CTE}
+SELECT entity, snapshot, date,
+  max(CASE WHEN series = 'pib' THEN value END) AS pib,
+  max(CASE WHEN series = 'cpr' THEN value END) AS cpr,
+  max(CASE WHEN series = 'cog' THEN value END) AS cog,
+  max(CASE WHEN series = 'fbkf' THEN value END) AS fbkf,
+  max(CASE WHEN series = 'vax' THEN value END) AS vax,
+  max(CASE WHEN series = 'xbs' THEN value END) AS xbs,
+  max(CASE WHEN series = 'ibs' THEN value END) AS ibs,
+  max(CASE WHEN series = 'pib' THEN value END) - (max(CASE WHEN series = 'cpr' THEN value END)
+    + max(CASE WHEN series = 'cog' THEN value END) + max(CASE WHEN series = 'fbkf' THEN value END)
+    + max(CASE WHEN series = 'vax' THEN value END) + max(CASE WHEN series = 'xbs' THEN value END)
+    - max(CASE WHEN series = 'ibs' THEN value END)) AS residual
+FROM parsed WHERE series IN ('pib', 'cpr', 'cog', 'fbkf', 'vax', 'xbs', 'ibs')
+GROUP BY entity, snapshot, date
+"""
+
 DUPLICATE_SERIES_KEYS_SQL = f"""
 WITH {PARSED_ROWS_CTE}
 SELECT entity, snapshot, series, date, CAST(count(*) AS BIGINT) AS n_rows,

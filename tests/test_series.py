@@ -17,6 +17,7 @@ CASES = [
     (S.series_coverage, Q.SERIES_COVERAGE_SQL),
     (S.missing_required_series, Q.MISSING_REQUIRED_SERIES_SQL),
     (S.gdp_identity_check, Q.GDP_IDENTITY_CHECK_SQL),
+    (S.gdp_identity_by_date, Q.GDP_IDENTITY_BY_DATE_SQL),
     (S.duplicate_series_keys, Q.DUPLICATE_SERIES_KEYS_SQL),
     (S.merge_series_vintages, Q.MERGE_SERIES_VINTAGES_SQL),
     (S.series_revisions, Q.SERIES_REVISIONS_SQL),
