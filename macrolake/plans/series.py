@@ -77,9 +77,12 @@ def payload_status(spark: SparkSession, root: str) -> DataFrame:
 def latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Each entity's newest snapshot, its number of snapshots and the newest pull's payloads."""
     p = read_table(spark, root, "payloads", ["entity", "snapshot", "payload_id", "http_status"])
-    per_snapshot = p.groupBy("entity", "snapshot").agg(
-        F.count_distinct("payload_id").alias("n_payloads"),
-        F.count_distinct(F.when(F.col("http_status") == 200, F.col("payload_id"))).alias("n_ok"))
+    # Rows sharing a payload_id are copies, so collapsing them first (combined
+    # map-side) turns both distinct counts into plain counts.
+    per_payload = p.groupBy("entity", "snapshot", "payload_id").agg(
+        F.max((F.col("http_status") == 200).cast("int")).alias("ok"))
+    per_snapshot = per_payload.groupBy("entity", "snapshot").agg(
+        F.count(F.lit(1)).alias("n_payloads"), F.count_if(F.col("ok") == 1).alias("n_ok"))
     return per_snapshot.groupBy("entity").agg(
         F.max("snapshot").alias("latest_snapshot"),
         F.count(F.lit(1)).alias("n_snapshots"),

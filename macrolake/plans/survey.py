@@ -98,9 +98,11 @@ def _attrition(hh: DataFrame, rule: str) -> DataFrame:
     """Households and weight dropped by ``rule``, on imputation 1."""
     first = hh.where(F.col("imp") == 1)
     dropped = ~kept_by_rule(rule)
+    # The cleaned table holds one row per (id, imp) (repeated rows are copies),
+    # so within imputation 1 households are counted by rows, no distinct needed.
     out = first.groupBy(*GROUP).agg(
-        F.count_distinct("id").alias("n_households"),
-        F.count_distinct(F.when(dropped, F.col("id"))).alias("n_dropped"),
+        F.count(F.lit(1)).alias("n_households"),
+        F.count_if(dropped).alias("n_dropped"),
         F.coalesce(F.sum(F.when(dropped, F.col("factor"))), F.lit(0.0)).alias("_wd"),
         F.sum("factor").alias("_w"))
     return out.select(*GROUP, "n_households", "n_dropped",
