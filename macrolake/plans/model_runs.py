@@ -133,10 +133,11 @@ def contributions(resp: DataFrame, shocks: DataFrame) -> DataFrame:
         # ones <= t - 1 are a prefix of at most t elements: only that slice is
         # visited.  A gap in the horizons can let a later one into the slice,
         # which the guard skips.
-        h = lambda p: p.getField("horizon")
-        return F.aggregate(F.slice("path", 1, t), F.lit(0.0), lambda acc, p: acc + F.when(
-            h(p) <= t - 1, p.getField("response") * F.element_at(F.col("e"), t - h(p)))
-            .otherwise(F.lit(0.0)))
+        def add(acc, p):
+            h = p.getField("horizon")
+            return acc + F.when(h <= t - 1, p.getField("response") * F.element_at(F.col("e"), t - h)) \
+                .otherwise(F.lit(0.0))
+        return F.aggregate(F.slice("path", 1, t), F.lit(0.0), add)
 
     return joined.select("run", "shock", "variable", F.inline(F.transform(
         "ts", lambda t: F.struct(t.alias("t"), at(t).alias("contribution")))))
@@ -187,9 +188,9 @@ def posterior_irf_bands(spark: SparkSession, root: str) -> DataFrame:
     """Across-run mean and 5/50/95 percentile bands of impulse responses."""
     resp = response_table(spark, root, nulls_as_zero=False).where(F.col("response").isNotNull())
     keys = ["shock", "variable", "horizon"]
-    pct = exact_percentiles(resp, keys, "response", [0.05, 0.5, 0.95], ["p05", "p50", "p95"])
-    mean = resp.groupBy(*keys).agg(F.avg("response").alias("mean"))
-    return pct.join(mean, keys).select(*keys, F.col("n").alias("n_runs"), "mean", "p05", "p50", "p95")
+    pct = exact_percentiles(resp, keys, "response", [0.05, 0.5, 0.95], ["p05", "p50", "p95"],
+                            with_mean=True)
+    return pct.select(*keys, F.col("n").alias("n_runs"), "mean", "p05", "p50", "p95")
 
 
 BURN_IN = 100
