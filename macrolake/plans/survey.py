@@ -242,17 +242,21 @@ def household_moments(spark: SparkSession, root: str) -> DataFrame:
     """B/K, top-10% wealth share, borrower mass and wealth Gini, pooled over imputations."""
     hh = households(spark, root).where(F.col("factor") > 0)
     f = F.col("factor")
-    bk = hh.groupBy(*GROUP_IMP).agg(*ratio_sums(
-        F.col("net_liquid_assets"), F.col("net_illiquid_assets"), f, F.lit(True), "r")).select(
-        *GROUP_IMP, ratio_from("r").alias("B/K"))
-    wrows = hh.where(F.col("net_wealth").isNotNull())
-    points = D.lorenz_points(wrows, GROUP_IMP, "net_wealth", "factor")
-    per = (bk.join(D.top_shares(points, GROUP_IMP).select(*GROUP_IMP, F.col("top10").alias("T10W")),
-                   GROUP_IMP, "left")
-           .join(_borrower_mass(hh).select(*GROUP_IMP, F.col("borrower_mass").alias("Frac Borrowers")),
-                 GROUP_IMP, "left")
-           .join(D.gini(points, GROUP_IMP).select(*GROUP_IMP, F.col("gini").alias("Gini wealth")),
-                 GROUP_IMP, "left"))
+    liquid = F.col("net_liquid_assets")
+    # One aggregation over households (B/K and the borrower mass, as in
+    # borrower_mass: weight at or below zero over weight with known liquid
+    # assets) and one over the Lorenz points (top share and Gini).
+    sums = hh.groupBy(*GROUP_IMP).agg(
+        *ratio_sums(liquid, F.col("net_illiquid_assets"), f, F.lit(True), "r"),
+        F.sum(F.when(liquid.isNotNull(), f)).alias("_w"),
+        F.coalesce(F.sum(F.when(liquid <= 0, f)), F.lit(0.0)).alias("_m"))
+    per_hh = sums.select(*GROUP_IMP, ratio_from("r").alias("B/K"),
+                         (F.col("_m") / F.col("_w")).alias("Frac Borrowers"))
+    points = D.lorenz_points(hh.where(F.col("net_wealth").isNotNull()), GROUP_IMP,
+                             "net_wealth", "factor")
+    stats = D.lorenz_stats(points, GROUP_IMP).select(
+        *GROUP_IMP, F.col("top10").alias("T10W"), F.col("gini").alias("Gini wealth"))
+    per = per_hh.join(stats, GROUP_IMP, "left")
     long = per.select(*GROUP_IMP, F.inline(F.array(*[
         F.struct(F.lit(m).alias("moment"), F.col(f"`{m}`").alias("value")) for m in MOMENTS])))
     return long.groupBy(*GROUP, "moment").agg(
