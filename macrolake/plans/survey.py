@@ -72,7 +72,7 @@ def survey_imputation_check(spark: SparkSession, root: str, n_imputations: int =
         "imps")
 
 
-def _per_imputation(hh: DataFrame, rule: str) -> DataFrame:
+def per_imputation(hh: DataFrame, rule: str) -> DataFrame:
     """Borrower share and liquidity per (entity, wave, imp) under one sample rule."""
     kept = kept_by_rule(rule)
     f = F.col("factor")
@@ -118,7 +118,7 @@ def targets_table(hh: DataFrame) -> DataFrame:
     """Survey targets of a cleaned household table (see :func:`survey_targets`)."""
     parts = []
     for rule in SAMPLE_RULES:
-        pooled = pool_imputations(_per_imputation(hh, rule), GROUP, ["borrower_share", "liquidity"])
+        pooled = pool_imputations(per_imputation(hh, rule), GROUP, ["borrower_share", "liquidity"])
         parts.append(pooled.join(_attrition(hh, rule), GROUP, "left")
                      .withColumn("rule", F.lit(rule)))
     out = parts[0].unionByName(parts[1])
@@ -135,7 +135,7 @@ def _fmt4(c):
 
 def survey_estimates_by_imputation(spark: SparkSession, root: str) -> DataFrame:
     """Per-imputation estimates under rule ``wealth`` with a printable list per group."""
-    per = _per_imputation(households(spark, root), "wealth")
+    per = per_imputation(households(spark, root), "wealth")
     listing = per.groupBy(*GROUP).agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("imp", _fmt4(F.col("borrower_share")).alias("t")))),
         lambda e: e.getField("t")), ", ").alias("estimate_list"))
