@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macrolake.functions.dates import quarter_start
 from macrolake.functions.numbers import finite_or_null, safe_log
 
 
