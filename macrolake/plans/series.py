@@ -25,6 +25,11 @@ GDP_IDENTITY = {"cpr": 1, "cog": 1, "fbkf": 1, "vax": 1, "xbs": 1, "ibs": -1}
 
 MONTHLY_SERIES = ["hours_worked", "wage_index", "interbank_rate_1d"]
 
+# Quarterly national-accounts series the provider delivers, in request order.
+QUARTERLY_SERIES = ["pib", "ddi", "cto", "cpr", "cdu", "cnd", "cse", "cog", "fbkf", "fbkf_const",
+                    "fbkf_maq", "vax", "xbs", "xbi", "xap", "xmi", "xin", "xse", "ibs", "ibi",
+                    "iap", "imi", "iin", "ise", "deflator"]
+
 _PAYLOAD_COLS = ["payload_id", "entity", "snapshot", "series", "series_id",
                  "landed_at", "http_status", "body"]
 
@@ -235,6 +240,21 @@ def merge_vintages(rows: DataFrame) -> DataFrame:
                     "w.snapshot", "first_snapshot", "n_vintages"))
 
 
+def current_series_wide(spark: SparkSession, root: str,
+                        series: list[str] | None = None) -> DataFrame:
+    """The current quarterly series as one row per entity and quarter, a column per series.
+
+    Values come from the merged current table (newest pull holding each
+    date), so a quarter dropped by a later pull keeps its last value.  Only
+    quarter-start dates count; a series without a value in a quarter is NULL.
+    """
+    names = series or QUARTERLY_SERIES
+    current = merge_vintages(series_rows(spark, root)).where(
+        F.col("series").isin(names) & (F.col("date") == F.trunc("date", "quarter")))
+    return (current.groupBy("entity", F.col("date").alias("quarter"))
+            .agg(*[F.max(F.when(F.col("series") == n, F.col("value"))).alias(n) for n in names]))
+
+
 def series_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Values that changed between consecutive snapshots holding the same series."""
     # Both branches start from the chosen payloads, whose shuffle (holding the

@@ -200,3 +200,39 @@ FROM parsed p JOIN latest l USING (entity, snapshot)
 WHERE p.series IN ('hours_worked', 'wage_index', 'interbank_rate_1d')
 GROUP BY p.entity, p.series, quarter
 """
+
+CURRENT_SERIES_WIDE_SQL = f"""
+WITH {PARSED_ROWS_CTE},
+cur AS (
+  SELECT entity, series, date, arg_max(value, snapshot) AS value
+  FROM parsed GROUP BY entity, series, date)
+SELECT entity, date AS quarter,
+  max(value) FILTER (WHERE series = 'pib') AS pib,
+  max(value) FILTER (WHERE series = 'ddi') AS ddi,
+  max(value) FILTER (WHERE series = 'cto') AS cto,
+  max(value) FILTER (WHERE series = 'cpr') AS cpr,
+  max(value) FILTER (WHERE series = 'cdu') AS cdu,
+  max(value) FILTER (WHERE series = 'cnd') AS cnd,
+  max(value) FILTER (WHERE series = 'cse') AS cse,
+  max(value) FILTER (WHERE series = 'cog') AS cog,
+  max(value) FILTER (WHERE series = 'fbkf') AS fbkf,
+  max(value) FILTER (WHERE series = 'fbkf_const') AS fbkf_const,
+  max(value) FILTER (WHERE series = 'fbkf_maq') AS fbkf_maq,
+  max(value) FILTER (WHERE series = 'vax') AS vax,
+  max(value) FILTER (WHERE series = 'xbs') AS xbs,
+  max(value) FILTER (WHERE series = 'xbi') AS xbi,
+  max(value) FILTER (WHERE series = 'xap') AS xap,
+  max(value) FILTER (WHERE series = 'xmi') AS xmi,
+  max(value) FILTER (WHERE series = 'xin') AS xin,
+  max(value) FILTER (WHERE series = 'xse') AS xse,
+  max(value) FILTER (WHERE series = 'ibs') AS ibs,
+  max(value) FILTER (WHERE series = 'ibi') AS ibi,
+  max(value) FILTER (WHERE series = 'iap') AS iap,
+  max(value) FILTER (WHERE series = 'imi') AS imi,
+  max(value) FILTER (WHERE series = 'iin') AS iin,
+  max(value) FILTER (WHERE series = 'ise') AS ise,
+  max(value) FILTER (WHERE series = 'deflator') AS deflator
+FROM cur
+WHERE series IN ('pib', 'ddi', 'cto', 'cpr', 'cdu', 'cnd', 'cse', 'cog', 'fbkf', 'fbkf_const', 'fbkf_maq', 'vax', 'xbs', 'xbi', 'xap', 'xmi', 'xin', 'xse', 'ibs', 'ibi', 'iap', 'imi', 'iin', 'ise', 'deflator') AND date = date_trunc('quarter', date)
+GROUP BY entity, date
+"""

@@ -179,6 +179,21 @@ def approx_wealth_percentiles(spark: SparkSession, root: str,
     return D.weighted_quantiles(points, GROUP, probs or PERCENTILES)
 
 
+def pooled_wealth_percentiles(spark: SparkSession, root: str,
+                              probs: list[float] | None = None) -> DataFrame:
+    """Weighted net-wealth percentiles per imputation, averaged over imputations.
+
+    Per (entity, wave, imp) the least net wealth whose cumulative weight share
+    reaches p (as in approx_wealth_percentiles, but for every imputation); the
+    pooled value is the plain mean over the imputations present, Rubin's point
+    estimate.
+    """
+    probs = probs or PERCENTILES
+    per_imp = D.weighted_quantiles(wealth_points(spark, root), GROUP_IMP, probs)
+    return per_imp.groupBy(*GROUP, "p").agg(
+        F.count(F.lit(1)).alias("n_imp"), F.avg("value").alias("value"))
+
+
 def income_log_dispersion(spark: SparkSession, root: str) -> DataFrame:
     """Weighted population standard deviation of log household income."""
     rows = households(spark, root).where((F.col("ytoth") > 0) & (F.col("factor") > 0))

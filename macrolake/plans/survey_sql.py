@@ -238,3 +238,17 @@ cum AS (
 ps(p) AS (VALUES (0.1), (0.25), (0.5), (0.75), (0.9), (0.99))
 SELECT entity, wave, CAST(p AS DOUBLE) AS p, min(x) FILTER (WHERE cw >= p * tw) AS value
 FROM cum CROSS JOIN ps GROUP BY entity, wave, p"""
+
+POOLED_WEALTH_PERCENTILES_SQL = f"""WITH {CLEAN_CTE},
+pts AS (
+  SELECT entity, wave, imp, net_wealth AS x, sum(factor) AS w FROM clean
+  WHERE net_wealth IS NOT NULL AND factor > 0 GROUP BY entity, wave, imp, net_wealth),
+cum AS (
+  SELECT *, sum(w) OVER (PARTITION BY entity, wave, imp ORDER BY x ROWS UNBOUNDED PRECEDING) AS cw,
+    sum(w) OVER (PARTITION BY entity, wave, imp) AS tw FROM pts),
+ps(p) AS (VALUES (0.1), (0.25), (0.5), (0.75), (0.9), (0.99)),
+per_imp AS (
+  SELECT entity, wave, imp, CAST(p AS DOUBLE) AS p, min(x) FILTER (WHERE cw >= p * tw) AS value
+  FROM cum CROSS JOIN ps GROUP BY entity, wave, imp, p)
+SELECT entity, wave, p, CAST(count(*) AS BIGINT) AS n_imp, avg(value) AS value
+FROM per_imp GROUP BY entity, wave, p"""

@@ -20,6 +20,7 @@ CASES = [
     (S.gdp_identity_by_date, Q.GDP_IDENTITY_BY_DATE_SQL),
     (S.duplicate_series_keys, Q.DUPLICATE_SERIES_KEYS_SQL),
     (S.merge_series_vintages, Q.MERGE_SERIES_VINTAGES_SQL),
+    (S.current_series_wide, Q.CURRENT_SERIES_WIDE_SQL),
     (S.series_revisions, Q.SERIES_REVISIONS_SQL),
     (S.monthly_to_quarterly, Q.MONTHLY_TO_QUARTERLY_SQL),
 ]

@@ -25,6 +25,7 @@ CASES = [
     (S.household_moments, Q.HOUSEHOLD_MOMENTS_SQL),
     (S.transfer_incidence, Q.TRANSFER_INCIDENCE_SQL),
     (S.approx_wealth_percentiles, Q.APPROX_WEALTH_PERCENTILES_SQL),
+    (S.pooled_wealth_percentiles, Q.POOLED_WEALTH_PERCENTILES_SQL),
 ]
 
 
