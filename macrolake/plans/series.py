@@ -279,6 +279,23 @@ def series_revisions(spark: SparkSession, root: str) -> DataFrame:
                     (F.try_divide(F.col("value"), F.col("prev_value")) - 1).alias("rel_change")))
 
 
+def revision_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity and series: how often and how much consecutive pulls revised values.
+
+    Counts revised (date, pull) pairs and distinct revised dates, the mean and
+    largest absolute relative change (over revisions whose previous value is
+    not zero) and the newest pull that revised anything.
+    """
+    rev = series_revisions(spark, root)
+    abs_rel = F.abs(F.col("rel_change"))
+    return rev.groupBy("entity", "series").agg(
+        F.count(F.lit(1)).alias("n_revisions"),
+        F.count_distinct("date").alias("n_dates_revised"),
+        F.avg(abs_rel).alias("mean_abs_rel_change"),
+        F.max(abs_rel).alias("max_abs_rel_change"),
+        F.max("snapshot").alias("last_revising_snapshot"))
+
+
 def monthly_to_quarterly(spark: SparkSession, root: str,
                          series: list[str] | None = None) -> DataFrame:
     """Quarterly means of each entity's monthly series, using the months present."""

@@ -236,3 +236,12 @@ FROM cur
 WHERE series IN ('pib', 'ddi', 'cto', 'cpr', 'cdu', 'cnd', 'cse', 'cog', 'fbkf', 'fbkf_const', 'fbkf_maq', 'vax', 'xbs', 'xbi', 'xap', 'xmi', 'xin', 'xse', 'ibs', 'ibi', 'iap', 'imi', 'iin', 'ise', 'deflator') AND date = date_trunc('quarter', date)
 GROUP BY entity, date
 """
+
+REVISION_SUMMARY_SQL = f"""
+SELECT entity, series, CAST(count(*) AS BIGINT) AS n_revisions,
+  CAST(count(DISTINCT date) AS BIGINT) AS n_dates_revised,
+  avg(abs(rel_change)) AS mean_abs_rel_change, max(abs(rel_change)) AS max_abs_rel_change,
+  max(snapshot) AS last_revising_snapshot
+FROM ({SERIES_REVISIONS_SQL}) r
+GROUP BY entity, series
+"""

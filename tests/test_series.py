@@ -22,6 +22,7 @@ CASES = [
     (S.merge_series_vintages, Q.MERGE_SERIES_VINTAGES_SQL),
     (S.current_series_wide, Q.CURRENT_SERIES_WIDE_SQL),
     (S.series_revisions, Q.SERIES_REVISIONS_SQL),
+    (S.revision_summary, Q.REVISION_SUMMARY_SQL),
     (S.monthly_to_quarterly, Q.MONTHLY_TO_QUARTERLY_SQL),
 ]
 
