@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from macrolake.plans.series import parse_series_payloads
 from macrolake.sources.tables import SCHEMAS
-from macrolake.streaming.series_stream import payload_stream, read_current, start_ingest
+from macrolake.streaming.series_stream import compact, payload_stream, read_current, start_ingest
 
 
 def _land(table: pa.Table, folder: str, name: str) -> None:
@@ -42,6 +42,11 @@ def test_restarted_stream_equals_batch_parse(spark, sf01):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
+    # Compaction rewrites the resolved table; it reads back the same rows.
+    compact(spark, out, f"{work}/compacted")
+    back = spark.read.parquet(f"{work}/compacted").select(*want.columns)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
 
 def test_stream_schema_is_declared(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
