@@ -10,7 +10,8 @@ import pytest
 
 from macrolake.operators.observables import OBSERVABLE_COLUMNS, observables_matrix
 from macrolake.operators.timeseries import monotone_quarterly
-from macrolake.plans.observables import build_observables
+from macrolake.plans.observables import build_observables, observables_coverage
+from macrolake.plans.series import quarterly_population
 from macrolake.plans.series_sql import PARSED_ROWS_CTE
 from macrolake.plans.shares_sql import TIDY_SHARES_CTE
 from tests.oracle import duck_rows
@@ -165,3 +166,41 @@ def test_observables_match_brute_force(spark, request, folder):
         b = pd.to_numeric(merged[c + "_e"], errors="coerce").to_numpy(dtype=float)
         assert np.array_equal(np.isnan(a), np.isnan(b)), c
         assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=1e-6, atol=1e-9), c
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_quarterly_population_matches_brute_force(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    cols, rows = duck_rows(root, f"""WITH {PARSED_ROWS_CTE},
+        latest AS (SELECT entity, max(snapshot) AS snapshot FROM payloads GROUP BY entity)
+        SELECT p.entity, p.date, p.value FROM parsed p JOIN latest USING (entity, snapshot)
+        WHERE p.series = 'population'""")
+    pop = pd.DataFrame(rows, columns=cols)
+    expected = {}
+    for entity, g in pop.groupby("entity"):
+        g = g.sort_values("date")
+        xs = [d.year for d in pd.to_datetime(g["date"])]
+        ys = list(g["value"])
+        for year in range(xs[0], xs[-1] + 1):
+            for q in range(1, 5):
+                expected[(entity, year, q)] = (_fc_spline(xs, ys, year + (q - 1) / 4),
+                                               q == 1 and year in xs)
+    got = quarterly_population(spark, root).toPandas()
+    assert len(got) == len(expected)
+    for r in got.itertuples():
+        want, knot = expected[(r.entity, r.quarter.year, (r.quarter.month - 1) // 3 + 1)]
+        assert r.population == pytest.approx(want, rel=1e-9)
+        assert r.is_knot == knot
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_observables_coverage_counts_finite_values(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    matrix = build_observables(spark, root).toPandas()
+    got = observables_coverage(spark, root).toPandas()
+    assert len(got) == matrix["entity"].nunique() * len(OBSERVABLE_COLUMNS)
+    for r in got.itertuples():
+        col = pd.to_numeric(matrix.loc[matrix.entity == r.entity, r.column_name], errors="coerce")
+        n_finite = int(np.isfinite(col.to_numpy(dtype=float)).sum())
+        assert (r.n_rows, r.n_finite) == (len(col), n_finite)
+        assert (r.label == "ALL-NaN") == (n_finite == 0)
