@@ -17,8 +17,9 @@ from macrolake.operators.observables import (
 from macrolake.operators.quality import finite_coverage
 from macrolake.operators.statespace import kalman_smooth_local_level
 from macrolake.operators.timeseries import monotone_quarterly
-from macrolake.plans.series import latest_series_rows
+from macrolake.plans.series import latest_series_rows, series_rows
 from macrolake.plans.shares import shares_q4, tidy_shares
+from macrolake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,27 @@ def build_observables(spark: SparkSession, root: str, use_internal_demand: bool
         use_internal_demand=use_internal_demand)
 
 
+def observables_by_vintage(spark: SparkSession, root: str,
+                           use_internal_demand: bool = True) -> DataFrame:
+    """The twelve demeaned observables per (entity, snapshot, quarter), for every pull.
+
+    The same matrix as ``build_observables`` built from each pull instead of
+    the newest only, to measure how data revisions move the model inputs.
+    Every operator takes (entity, snapshot) as its keys; the inequality shares,
+    which are not versioned by pull, are attached to each pull of their entity.
+    """
+    keys = ["entity", "snapshot"]
+    rows = series_rows(spark, root)
+    knots = rows.where(F.col("series") == "population").select(
+        *keys, F.year("date").alias("year"), "value")
+    population = monotone_quarterly(knots, keys).select(
+        *keys, "quarter", F.col("value").alias("population"))
+    pulls = read_table(spark, root, "payloads", keys).distinct()
+    shares = shares_q4(tidy_shares(spark, root)).join(pulls, "entity")
+    return observables_matrix(quarterly_wide(rows, keys), population, shares, keys,
+                              use_internal_demand=use_internal_demand)
+
+
 def observables_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Finite count of each observables column per entity, ``ALL-NaN`` when there is none."""
     return finite_coverage(build_observables(spark, root), ["entity"], OBSERVABLE_COLUMNS).select(

@@ -10,7 +10,8 @@ import pytest
 
 from macrolake.operators.observables import OBSERVABLE_COLUMNS, observables_matrix
 from macrolake.operators.timeseries import monotone_quarterly
-from macrolake.plans.observables import build_observables, observables_coverage
+from macrolake.plans.observables import (
+    build_observables, observables_by_vintage, observables_coverage)
 from macrolake.plans.series import quarterly_population
 from macrolake.plans.series_sql import PARSED_ROWS_CTE
 from macrolake.plans.shares_sql import TIDY_SHARES_CTE
@@ -88,15 +89,20 @@ def _ln(v):
     return math.log(v) if v is not None and not pd.isna(v) and v > 0 else None
 
 
-def _brute_force(root):
-    cols, rows = duck_rows(root, f"""WITH {PARSED_ROWS_CTE},
+def _brute_force(root, every_pull=False):
+    if every_pull:
+        sql = f"WITH {PARSED_ROWS_CTE} SELECT entity, snapshot, series, date, value FROM parsed"
+    else:
+        sql = f"""WITH {PARSED_ROWS_CTE},
         latest AS (SELECT entity, max(snapshot) AS snapshot FROM payloads GROUP BY entity)
-        SELECT p.entity, p.series, p.date, p.value FROM parsed p JOIN latest USING (entity, snapshot)""")
+        SELECT p.entity, p.snapshot, p.series, p.date, p.value
+        FROM parsed p JOIN latest USING (entity, snapshot)"""
+    cols, rows = duck_rows(root, sql)
     series = pd.DataFrame(rows, columns=cols)
     _, srows = duck_rows(root, f"WITH {TIDY_SHARES_CTE} SELECT * FROM shares WHERE percentile = 'p90p100'")
     shares = pd.DataFrame(srows, columns=["entity", "percentile", "year", "variable", "share"])
     out = []
-    for entity, g in series.groupby("entity"):
+    for (entity, snapshot), g in series.groupby(["entity", "snapshot"]):
         g = g.assign(q=pd.to_datetime(g["date"]).dt.to_period("Q"))
         grid = sorted(set(g[g.series.isin(["pib", "ddi", "cpr", "cog", "fbkf", "vax"])]["q"]))
         if not grid:
@@ -147,6 +153,8 @@ def _brute_force(root):
             v = pd.to_numeric(res[c], errors="coerce")
             res[c] = v - v.mean() if v.notna().any() else v
         res.insert(0, "entity", entity)
+        if every_pull:
+            res.insert(1, "snapshot", snapshot)
         out.append(res)
     return pd.concat(out, ignore_index=True)
 
@@ -204,3 +212,21 @@ def test_observables_coverage_counts_finite_values(spark, request, folder):
         n_finite = int(np.isfinite(col.to_numpy(dtype=float)).sum())
         assert (r.n_rows, r.n_finite) == (len(col), n_finite)
         assert (r.label == "ALL-NaN") == (n_finite == 0)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_observables_by_vintage_match_brute_force(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    expected = _brute_force(root, every_pull=True)
+    got = observables_by_vintage(spark, root).toPandas()
+    assert len(got) == len(expected)
+    expected["key"] = expected["entity"] + expected["snapshot"] + expected["quarter"].astype(str)
+    got["key"] = (got["entity"] + got["snapshot"]
+                  + pd.to_datetime(got["quarter"]).dt.to_period("Q").astype(str))
+    merged = got.merge(expected, on="key", suffixes=("", "_e"))
+    assert len(merged) == len(got)
+    for c in OBSERVABLE_COLUMNS:
+        a = pd.to_numeric(merged[c], errors="coerce").to_numpy(dtype=float)
+        b = pd.to_numeric(merged[c + "_e"], errors="coerce").to_numpy(dtype=float)
+        assert np.array_equal(np.isnan(a), np.isnan(b)), c
+        assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=1e-6, atol=1e-9), c
