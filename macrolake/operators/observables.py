@@ -53,12 +53,16 @@ def _rpc(x: Column, deflator: Column, population: Column) -> Column:
 
 def observables_matrix(wide: DataFrame, population: DataFrame, shares_q4: DataFrame,
                        keys: list[str], anchors: list[str] = ANCHOR_SERIES,
-                       use_internal_demand: bool = True) -> DataFrame:
+                       use_internal_demand: bool = True, start_year: int | None = None,
+                       end_year: int | None = None) -> DataFrame:
     """The twelve demeaned observables per (keys, quarter).
 
     ``wide`` comes from :func:`quarterly_wide`; ``population`` is
     ``(keys, quarter, population)``; ``shares_q4`` is ``(keys, quarter, w90share,
-    I90share)``.  Output rows skip each entity's first grid quarter.
+    I90share)``.  Output rows skip each entity's first grid quarter.  With
+    ``start_year`` / ``end_year`` (inclusive, either optional) only quarters of
+    that sample are kept, and columns are demeaned over the sample; growth
+    rates are still taken against the previous grid quarter.
     """
     on_grid = F.lit(False)
     for a in anchors:
@@ -96,6 +100,11 @@ def observables_matrix(wide: DataFrame, population: DataFrame, shares_q4: DataFr
         growth(_rpc(F.col("cog"), defl, pop)).alias("Tgrowth"),
         null.alias("tauprog"),
         F.row_number().over(ordered).alias("_grid_row"))
-    trimmed = levels.where(F.col("_grid_row") > 1).drop("_grid_row")
+    in_sample = F.col("_grid_row") > 1
+    if start_year is not None:
+        in_sample = in_sample & (F.year("quarter") >= start_year)
+    if end_year is not None:
+        in_sample = in_sample & (F.year("quarter") <= end_year)
+    trimmed = levels.where(in_sample).drop("_grid_row")
     return trimmed.select(*keys, "quarter", *[
         (F.col(c) - F.avg(c).over(entity)).alias(c) for c in OBSERVABLE_COLUMNS])

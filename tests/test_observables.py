@@ -89,7 +89,7 @@ def _ln(v):
     return math.log(v) if v is not None and not pd.isna(v) and v > 0 else None
 
 
-def _brute_force(root, every_pull=False):
+def _brute_force(root, every_pull=False, years=None):
     if every_pull:
         sql = f"WITH {PARSED_ROWS_CTE} SELECT entity, snapshot, series, date, value FROM parsed"
     else:
@@ -149,6 +149,9 @@ def _brute_force(root, every_pull=False):
             "N": df["N"], "wgrowth": diff("W"), "RB": df["RB"], "pi": diff("P"),
             "sigma2": None, "w90share": df["w90"], "I90share": df["I90"], "Tgrowth": diff("T"),
             "tauprog": None}).iloc[1:].copy()
+        if years is not None:
+            qy = res["quarter"].dt.year
+            res = res[(qy >= years[0]) & (qy <= years[1])].copy()
         for c in OBSERVABLE_COLUMNS:
             v = pd.to_numeric(res[c], errors="coerce")
             res[c] = v - v.mean() if v.notna().any() else v
@@ -230,3 +233,19 @@ def test_observables_by_vintage_match_brute_force(spark, request, folder):
         b = pd.to_numeric(merged[c + "_e"], errors="coerce").to_numpy(dtype=float)
         assert np.array_equal(np.isnan(a), np.isnan(b)), c
         assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=1e-6, atol=1e-9), c
+
+
+def test_observables_sample_bounds_match_brute_force(spark, sf01):
+    expected = _brute_force(sf01, years=(2005, 2015))
+    got = build_observables(spark, sf01, start_year=2005, end_year=2015).toPandas()
+    assert len(got) == len(expected) > 0
+    assert pd.to_datetime(got["quarter"]).dt.year.between(2005, 2015).all()
+    expected["key"] = expected["entity"] + expected["quarter"].astype(str)
+    got["key"] = got["entity"] + pd.to_datetime(got["quarter"]).dt.to_period("Q").astype(str)
+    merged = got.merge(expected, on="key", suffixes=("", "_e"))
+    assert len(merged) == len(got)
+    for c in OBSERVABLE_COLUMNS:
+        a = pd.to_numeric(merged[c], errors="coerce").to_numpy(dtype=float)
+        b = pd.to_numeric(merged[c + "_e"], errors="coerce").to_numpy(dtype=float)
+        assert np.array_equal(np.isnan(a), np.isnan(b)), c
+        assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=1e-6, atol=1e-9), c
