@@ -54,7 +54,7 @@ def _rpc(x: Column, deflator: Column, population: Column) -> Column:
 def observables_matrix(wide: DataFrame, population: DataFrame, shares_q4: DataFrame,
                        keys: list[str], anchors: list[str] = ANCHOR_SERIES,
                        use_internal_demand: bool = True, start_year: int | None = None,
-                       end_year: int | None = None) -> DataFrame:
+                       end_year: int | None = None, dense: bool = False) -> DataFrame:
     """The twelve demeaned observables per (keys, quarter).
 
     ``wide`` comes from :func:`quarterly_wide`; ``population`` is
@@ -63,11 +63,22 @@ def observables_matrix(wide: DataFrame, population: DataFrame, shares_q4: DataFr
     ``start_year`` / ``end_year`` (inclusive, either optional) only quarters of
     that sample are kept, and columns are demeaned over the sample; growth
     rates are still taken against the previous grid quarter.
+
+    The grid holds the quarters on which an anchor series is observed, so a
+    growth rate may span a gap.  With ``dense`` it holds every quarter from a
+    key's first to its last anchor quarter instead, and a gap gives NULL
+    growth on both sides.
     """
     on_grid = F.lit(False)
     for a in anchors:
         on_grid = on_grid | F.col(a).isNotNull()
-    grid = (wide.where(on_grid)
+    observed = wide.where(on_grid)
+    if dense:
+        span = observed.groupBy(*keys).agg(F.min("quarter").alias("_lo"), F.max("quarter").alias("_hi"))
+        calendar = span.select(*keys, F.explode(F.sequence(
+            "_lo", "_hi", F.make_ym_interval(F.lit(0), F.lit(3)))).alias("quarter"))
+        observed = calendar.join(observed, [*keys, "quarter"], "left")
+    grid = (observed
             .join(population.select(*keys, "quarter", "population"), [*keys, "quarter"], "left")
             .join(shares_q4.select(*keys, "quarter", "w90share", "I90share"),
                   [*keys, "quarter"], "left"))

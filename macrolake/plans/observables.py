@@ -33,16 +33,19 @@ def population_path(rows: DataFrame, series: str = "population") -> DataFrame:
 
 
 def build_observables(spark: SparkSession, root: str, use_internal_demand: bool = True,
-                      start_year: int | None = None, end_year: int | None = None) -> DataFrame:
+                      start_year: int | None = None, end_year: int | None = None,
+                      dense: bool = False) -> DataFrame:
     """The twelve demeaned observables per (entity, quarter).
 
-    ``start_year`` / ``end_year`` bound the sample (all data by default).
+    ``start_year`` / ``end_year`` bound the sample (all data by default);
+    ``dense`` puts every calendar quarter on the grid (see ``observables_matrix``).
     """
     rows = latest_series_rows(spark, root)
     return observables_matrix(
         quarterly_wide(rows, ["entity"]), population_path(rows),
         shares_q4(tidy_shares(spark, root)), ["entity"],
-        use_internal_demand=use_internal_demand, start_year=start_year, end_year=end_year)
+        use_internal_demand=use_internal_demand, start_year=start_year, end_year=end_year,
+        dense=dense)
 
 
 def observables_by_vintage(spark: SparkSession, root: str,

@@ -249,3 +249,22 @@ def test_observables_sample_bounds_match_brute_force(spark, sf01):
         b = pd.to_numeric(merged[c + "_e"], errors="coerce").to_numpy(dtype=float)
         assert np.array_equal(np.isnan(a), np.isnan(b)), c
         assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=1e-6, atol=1e-9), c
+
+
+def test_dense_grid_breaks_growth_across_gaps(spark):
+    rows = [("E", f"2001-{m:02d}-01", d, f) for m, d, f in
+            [(1, 100.0, 100.0), (4, 110.0, 100.0), (10, 121.0, 110.0)]]
+    wide = spark.createDataFrame(rows, "entity string, q string, ddi double, deflator double") \
+        .selectExpr("entity", "to_date(q) as quarter", "ddi", "deflator",
+                    *[f"cast(null as double) as {c}" for c in
+                      ["pib", "cpr", "cog", "fbkf", "vax", "xbs", "ibs", "hours_worked",
+                       "wage_index", "interbank_rate_1d"]])
+    pop = wide.selectExpr("entity", "quarter", "1000.0 as population")
+    shares = spark.createDataFrame([], "entity string, quarter date, w90share double, I90share double")
+    sparse = observables_matrix(wide, pop, shares, ["entity"]).orderBy("quarter").toPandas()
+    dense = observables_matrix(wide, pop, shares, ["entity"], dense=True).orderBy("quarter").toPandas()
+    assert [q.month for q in sparse["quarter"]] == [4, 10]
+    assert sparse["Ygrowth"].notna().all()
+    assert [q.month for q in dense["quarter"]] == [4, 7, 10]
+    assert dense["Ygrowth"].notna().tolist() == [True, False, False]
+    assert dense["Ygrowth"].iloc[0] == pytest.approx(0.0)
