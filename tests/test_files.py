@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import os
+import zipfile
 
 import numpy as np
 import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from macrolake.plans.shares import latest_files, parse_share_lines
 from macrolake.sources import files as FS
@@ -92,15 +91,41 @@ def test_clean_csv_write_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == [(2001, 1.5), (2002, None)]
 
 
-def test_workbook_reader_needs_openpyxl(spark, tmp_path):
-    if __import__("importlib").util.find_spec("openpyxl") is None:
-        with pytest.raises(ImportError):
-            FS.read_workbook_cells(spark, str(tmp_path))
-        return
-    grid = pd.DataFrame([["CODE@DB", "x"], [None, "7"]])
+def _write_xlsx(path, sheets):
+    """A minimal workbook: ``sheets`` maps a name to rows of cell XML strings."""
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    entries = "".join(f'<sheet name="{name}" sheetId="{i}" r:id="rId{i}"/>'
+                      for i, name in enumerate(sheets, start=1))
+    rels = "".join(f'<Relationship Id="rId{i}" Target="worksheets/sheet{i}.xml" '
+                   'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet"/>'
+                   for i in range(1, len(sheets) + 1))
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>{entries}</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>')
+        z.writestr("xl/sharedStrings.xml",
+                   f'<sst xmlns="{main}"><si><t>CODE@DB</t></si><si><r><t>n.</t></r><r><t>a.</t></r></si></sst>')
+        for i, rows in enumerate(sheets.values(), start=1):
+            z.writestr(f"xl/worksheets/sheet{i}.xml",
+                       f'<worksheet xmlns="{main}"><sheetData>{"".join(rows)}</sheetData></worksheet>')
+
+
+def test_workbook_cells_round_trip(spark, tmp_path):
+    # A made-up vendor workbook: shared, inline, numeric and empty cells, a sparse row.
+    first = ['<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="inlineStr"><is><t>x y</t></is></c></row>',
+             '<row r="3"><c r="A3"><v>20041</v></c><c r="B3"/><c r="AB3" t="s"><v>1</v></c></row>']
+    second = ['<row r="9"><c r="A9"><v>1985</v></c><c r="E9"><v>12.5</v></c></row>']
     os.makedirs(tmp_path / "vendor")
-    grid.to_excel(tmp_path / "vendor" / "book.xlsx", header=False, index=False)
-    cells = FS.read_workbook_cells(spark, str(tmp_path)).where(F.col("sheet_idx") == 1)
-    got = sorted((r.file_path, r.row_num, r.col_num, r.cell_text) for r in cells.collect())
-    assert got == [("vendor/book.xlsx", 1, 1, "CODE@DB"), ("vendor/book.xlsx", 1, 2, "x"),
-                   ("vendor/book.xlsx", 2, 2, "7")]
+    _write_xlsx(tmp_path / "vendor" / "book.xlsx", {"Quarterly": first, "Notes": second})
+    (tmp_path / "vendor" / "readme.txt").write_text("not a workbook")
+
+    cells = FS.read_workbook_cells(spark, str(tmp_path))
+    assert cells.schema == FS.SHEET_CELLS
+    got = sorted(tuple(r) for r in cells.collect())
+    assert got == [("vendor/book.xlsx", "Notes", 2, 9, 1, "1985"),
+                   ("vendor/book.xlsx", "Notes", 2, 9, 5, "12.5"),
+                   ("vendor/book.xlsx", "Quarterly", 1, 1, 1, "CODE@DB"),
+                   ("vendor/book.xlsx", "Quarterly", 1, 1, 3, "x y"),
+                   ("vendor/book.xlsx", "Quarterly", 1, 3, 1, "20041"),
+                   ("vendor/book.xlsx", "Quarterly", 1, 3, 28, "n.a.")]
