@@ -18,17 +18,23 @@ and the driver never holds file contents.
 from __future__ import annotations
 
 import io
+import sys
 import xml.etree.ElementTree as ET
 import zipfile
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macrolake.sources.tables import SCHEMAS
 
+# The decoders run in Python workers; shipping this module's functions by value
+# means executors need only pandas and numpy, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _relative(path_col, base: str):
     """``path_col`` (a full file URI) with everything up to the ``base`` folder removed."""
