@@ -45,8 +45,14 @@ def balance_sheet(df: DataFrame) -> DataFrame:
 
 
 def clean_households(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows (identical copies count once) with their balance sheets."""
-    return balance_sheet(raw.select(*SURVEY_COLUMNS).dropDuplicates())
+    """Distinct raw rows (identical copies count once) with their balance sheets.
+
+    Rows sharing (id, imp) are copies of one household record, so keeping one
+    row per (entity, wave, id, imp) equals de-duplicating whole rows, and it
+    lets every job read only the columns it uses (a whole-row distinct needs
+    them all).  ``survey_imputation_check`` reports any key whose rows differ.
+    """
+    return balance_sheet(raw.select(*SURVEY_COLUMNS).dropDuplicates(["entity", "wave", "id", "imp"]))
 
 
 def kept_by_rule(rule: str) -> Column:
