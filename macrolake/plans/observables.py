@@ -69,6 +69,24 @@ def observables_by_vintage(spark: SparkSession, root: str,
                               use_internal_demand=use_internal_demand)
 
 
+def observables_revision_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How far pulls disagree on each observable: per entity, quarter and column.
+
+    From ``observables_by_vintage``: the number of pulls with a value, the
+    least and greatest value, their range and the sample standard deviation
+    across pulls (NULL with fewer than two).  Columns no pull fills are left out.
+    """
+    by_pull = observables_by_vintage(spark, root)
+    long = by_pull.select("entity", "quarter", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in OBSERVABLE_COLUMNS])))
+    return (long.where(F.col("v").isNotNull())
+            .groupBy("entity", "quarter", "column_name")
+            .agg(F.count(F.lit(1)).alias("n_pulls"), F.min("v").alias("min_value"),
+                 F.max("v").alias("max_value"), F.stddev_samp("v").alias("sd"))
+            .select("entity", "quarter", "column_name", "n_pulls", "min_value", "max_value",
+                    (F.col("max_value") - F.col("min_value")).alias("value_range"), "sd"))
+
+
 def observables_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Finite count of each observables column per entity, ``ALL-NaN`` when there is none."""
     return finite_coverage(build_observables(spark, root), ["entity"], OBSERVABLE_COLUMNS).select(

@@ -11,7 +11,7 @@ import pytest
 from macrolake.operators.observables import OBSERVABLE_COLUMNS, observables_matrix
 from macrolake.operators.timeseries import monotone_quarterly
 from macrolake.plans.observables import (
-    build_observables, observables_by_vintage, observables_coverage)
+    build_observables, observables_by_vintage, observables_coverage, observables_revision_impact)
 from macrolake.plans.series import quarterly_population
 from macrolake.plans.series_sql import PARSED_ROWS_CTE
 from macrolake.plans.shares_sql import TIDY_SHARES_CTE
@@ -268,3 +268,22 @@ def test_dense_grid_breaks_growth_across_gaps(spark):
     assert [q.month for q in dense["quarter"]] == [4, 7, 10]
     assert dense["Ygrowth"].notna().tolist() == [True, False, False]
     assert dense["Ygrowth"].iloc[0] == pytest.approx(0.0)
+
+
+def test_revision_impact_matches_brute_force(spark, sf01):
+    pulls = _brute_force(sf01, every_pull=True)
+    long = pulls.melt(id_vars=["entity", "snapshot", "quarter"], value_vars=OBSERVABLE_COLUMNS,
+                      var_name="column_name", value_name="v")
+    long["v"] = pd.to_numeric(long["v"], errors="coerce")
+    long = long[long["v"].notna()]
+    want = long.groupby(["entity", "quarter", "column_name"])["v"].agg(["count", "min", "max", "std"])
+    got = observables_revision_impact(spark, sf01).toPandas()
+    got["quarter"] = pd.to_datetime(got["quarter"]).dt.to_period("Q")
+    got = got.set_index(["entity", "quarter", "column_name"]).sort_index()
+    want = want.sort_index()
+    assert len(got) == len(want) > 0
+    assert (got["n_pulls"].to_numpy() == want["count"].to_numpy()).all()
+    assert np.allclose(got["value_range"], want["max"] - want["min"], rtol=1e-6, atol=1e-9)
+    a, b = got["sd"].to_numpy(dtype=float), want["std"].to_numpy(dtype=float)
+    assert np.array_equal(np.isnan(a), np.isnan(b))
+    assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=1e-6, atol=1e-9)
