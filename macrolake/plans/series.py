@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrolake.operators.common import latest_per_key, only_latest, sorted_join
+from macrolake.operators.distribution import exact_percentiles
 from macrolake.operators.quality import coverage, identity_residuals
 from macrolake.operators.timeseries import monotone_quarterly, resample_mean
 from macrolake.sources import payloads as P
@@ -111,6 +112,33 @@ def late_payload_report(spark: SparkSession, root: str, max_delay_seconds: int =
     return out.where(F.col("is_late") | (F.col("n_copies") > 1))
 
 
+def payload_latency_by_entity(spark: SparkSession, root: str,
+                              max_delay_seconds: int = 3600) -> DataFrame:
+    """Per entity and pull: payloads, re-deliveries, late landings and the delay distribution.
+
+    A payload's delay is its earliest landing minus its request, in seconds.
+    Median and 90th percentile interpolate linearly between order statistics;
+    they come from bucketed running counts, so a pull with very many payloads
+    is never gathered into one task.
+    """
+    p = read_table(spark, root, "payloads",
+                   ["payload_id", "entity", "snapshot", "requested_at", "landed_at"])
+    per_id = p.groupBy("payload_id").agg(
+        F.any_value("entity").alias("entity"), F.any_value("snapshot").alias("snapshot"),
+        F.count(F.lit(1)).alias("n_rows"),
+        (F.timestamp_diff("MICROSECOND", F.min("requested_at"), F.min("landed_at"))
+         / F.lit(1_000_000)).alias("delay"))
+    keys = ["entity", "snapshot"]
+    pct = exact_percentiles(per_id, keys, "delay", [0.5, 0.9], ["p50_delay", "p90_delay"])
+    counts = per_id.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_payloads"),
+        F.count_if(F.col("n_rows") > 1).alias("n_redelivered"),
+        F.count_if(F.col("delay") > max_delay_seconds).alias("n_late"),
+        F.max("delay").alias("max_delay"))
+    return counts.join(pct, keys, "left").select(
+        *keys, "n_payloads", "n_redelivered", "n_late", "p50_delay", "p90_delay", "max_delay")
+
+
 def series_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Count, first and last date of every series in each entity's newest pull."""
     rows = latest_series_rows(spark, root)

@@ -245,3 +245,17 @@ SELECT entity, series, CAST(count(*) AS BIGINT) AS n_revisions,
 FROM ({SERIES_REVISIONS_SQL}) r
 GROUP BY entity, series
 """
+
+PAYLOAD_LATENCY_BY_ENTITY_SQL = """
+WITH per_id AS (
+  SELECT payload_id, any_value(entity) AS entity, any_value(snapshot) AS snapshot,
+    count(*) AS n_rows,
+    date_diff('microsecond', min(requested_at), min(landed_at)) / 1e6 AS delay
+  FROM payloads GROUP BY payload_id)
+SELECT entity, snapshot, CAST(count(*) AS BIGINT) AS n_payloads,
+  CAST(count(*) FILTER (WHERE n_rows > 1) AS BIGINT) AS n_redelivered,
+  CAST(count(*) FILTER (WHERE delay > 3600) AS BIGINT) AS n_late,
+  quantile_cont(delay, 0.5) AS p50_delay, quantile_cont(delay, 0.9) AS p90_delay,
+  max(delay) AS max_delay
+FROM per_id GROUP BY entity, snapshot
+"""

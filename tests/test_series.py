@@ -14,6 +14,7 @@ CASES = [
     (S.payload_status, Q.PAYLOAD_STATUS_SQL),
     (S.latest_snapshots, Q.LATEST_SNAPSHOTS_SQL),
     (S.late_payload_report, Q.LATE_PAYLOAD_REPORT_SQL),
+    (S.payload_latency_by_entity, Q.PAYLOAD_LATENCY_BY_ENTITY_SQL),
     (S.series_coverage, Q.SERIES_COVERAGE_SQL),
     (S.missing_required_series, Q.MISSING_REQUIRED_SERIES_SQL),
     (S.gdp_identity_check, Q.GDP_IDENTITY_CHECK_SQL),
