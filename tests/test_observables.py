@@ -287,3 +287,26 @@ def test_revision_impact_matches_brute_force(spark, sf01):
     a, b = got["sd"].to_numpy(dtype=float), want["std"].to_numpy(dtype=float)
     assert np.array_equal(np.isnan(a), np.isnan(b))
     assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=1e-6, atol=1e-9)
+
+
+def test_check_observables_stops_on_an_empty_grid(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from macrolake.plans.observables import check_observables
+    from macrolake.sources.tables import SCHEMAS
+
+    # Made-up landed responses: AA has output but no population, BB only population.
+    def body(date, value):
+        return json.dumps({"Series": {"seriesId": "X", "Obs": [
+            {"indexDateString": date, "value": value, "statusCode": "OK"}]}})
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, "AA", "20240101_000000", "pib", "X", t, t, 200, body("01-01-2020", "5.0")),
+            (2, "BB", "20240101_000000", "population", "X", t, t, 200, body("01-01-2020", "9.0"))]
+    both, only_aa = str(tmp_path / "both"), str(tmp_path / "only_aa")
+    spark.createDataFrame(rows, SCHEMAS["payloads"]).write.parquet(f"{both}/payloads.parquet")
+    spark.createDataFrame(rows[:1], SCHEMAS["payloads"]).write.parquet(f"{only_aa}/payloads.parquet")
+    with pytest.raises(ValueError, match="BB"):
+        check_observables(spark, both)
+    checks = check_observables(spark, only_aa).collect()
+    assert [(r.entity, r.n_grid, r.n_population) for r in checks] == [("AA", 1, 0)]
