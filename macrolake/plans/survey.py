@@ -129,6 +129,26 @@ def targets_table(hh: DataFrame) -> DataFrame:
         "weight_dropped")
 
 
+def survey_wave_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change of the pooled targets between consecutive survey waves, per entity and rule.
+
+    One row per entity, rule and wave that has an earlier wave: both waves'
+    borrower share and liquidity and their differences (NULL where either is
+    NULL).  The window runs over the pooled table, a few rows per entity.
+    """
+    t = targets_table(households(spark, root))
+    w = Window.partitionBy("entity", "rule").orderBy("wave")
+    paired = t.select("entity", "rule", "wave", "borrower_share", "liquidity",
+                      F.lag("wave").over(w).alias("prev_wave"),
+                      F.lag("borrower_share").over(w).alias("prev_borrower_share"),
+                      F.lag("liquidity").over(w).alias("prev_liquidity"))
+    return paired.where(F.col("prev_wave").isNotNull()).select(
+        "entity", "rule", "prev_wave", "wave", "prev_borrower_share", "borrower_share",
+        (F.col("borrower_share") - F.col("prev_borrower_share")).alias("borrower_share_change"),
+        "prev_liquidity", "liquidity",
+        (F.col("liquidity") - F.col("prev_liquidity")).alias("liquidity_change"))
+
+
 def _fmt4(c):
     return F.when(c.isNull(), F.lit("NA")).otherwise(F.format_string("%.4f", F.round(c, 4)))
 

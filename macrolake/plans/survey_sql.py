@@ -252,3 +252,17 @@ per_imp AS (
   FROM cum CROSS JOIN ps GROUP BY entity, wave, imp, p)
 SELECT entity, wave, p, CAST(count(*) AS BIGINT) AS n_imp, avg(value) AS value
 FROM per_imp GROUP BY entity, wave, p"""
+
+SURVEY_WAVE_CHANGES_SQL = f"""
+WITH t AS ({SURVEY_TARGETS_SQL}),
+paired AS (
+  SELECT entity, rule, wave, borrower_share, liquidity,
+    lag(wave) OVER (PARTITION BY entity, rule ORDER BY wave) AS prev_wave,
+    lag(borrower_share) OVER (PARTITION BY entity, rule ORDER BY wave) AS prev_borrower_share,
+    lag(liquidity) OVER (PARTITION BY entity, rule ORDER BY wave) AS prev_liquidity
+  FROM t)
+SELECT entity, rule, prev_wave, wave, prev_borrower_share, borrower_share,
+  borrower_share - prev_borrower_share AS borrower_share_change,
+  prev_liquidity, liquidity, liquidity - prev_liquidity AS liquidity_change
+FROM paired WHERE prev_wave IS NOT NULL
+"""
