@@ -27,9 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 UNDETERMINED = "und"
 # Documents sampled for each language to train on, expected number.
 SAMPLE_PER_LANGUAGE = 100
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 # Documents decoded together.
-BATCH_ROWS = 4000
+BATCH_ROWS = 1500
 
 _LETTER = re.compile(r"[^\W\d_]")
 
