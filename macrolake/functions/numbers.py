@@ -23,9 +23,14 @@ def finite_or_null(col: Column | str) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) < F.lit(_INF)), c)
 
 
+# Digits with an optional sign, point and exponent: no type suffix such as "12d".
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def lenient_number(col: Column | str) -> Column:
     """Text to a finite double, or NULL when it is unreadable, NaN or infinite."""
-    return finite_or_null(F.trim(_c(col)).try_cast("double"))
+    text = F.trim(_c(col))
+    return finite_or_null(F.when(text.rlike(NUMBER), text.try_cast("double")))
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:

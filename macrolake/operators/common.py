@@ -1,4 +1,4 @@
-"""Small shared helpers: latest snapshot per entity, checked lookups, listing values."""
+"""Small shared helpers: latest snapshot per entity, listing values."""
 
 from __future__ import annotations
 
@@ -21,17 +21,6 @@ def only_latest(rows: DataFrame, latest: DataFrame, keys: list[str],
     return rows.join(latest, on=[*keys, version_col], how="left_semi")
 
 
-def small_lookup(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast a lookup table only after checking that it is small.
-
-    Lookup tables (series catalogue, shock groups, targets) are meant to be tiny,
-    but a bigger one than expected falls back to an ordinary shuffled join rather
-    than exhausting executor memory.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def sorted_join(values: Column, sep: str = ",") -> Column:
     """Sort an array of strings and join it with ``sep`` (empty string for none)."""
     return F.coalesce(F.array_join(F.array_sort(values), sep), F.lit(""))

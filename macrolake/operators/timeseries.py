@@ -24,66 +24,6 @@ def resample_mean(df: DataFrame, keys: list[str], date_col: str = "date",
             .agg(F.avg(value_col).alias("value"), F.count(value_col).alias("n_months")))
 
 
-def resample_sum(df: DataFrame, keys: list[str], date_col: str = "date",
-                 value_col: str = "value") -> DataFrame:
-    """Sum of the periods present per calendar year, with the number of periods."""
-    return (df.withColumn("year", F.year(date_col))
-            .groupBy(*keys, "year")
-            .agg(F.sum(value_col).alias("value"), F.count(value_col).alias("n_periods")))
-
-
-def observed_grid(df: DataFrame, keys: list[str], anchors: list[str],
-                  series_col: str = "series", date_col: str = "date") -> DataFrame:
-    """Distinct dates on which any anchor series is observed (not a dense calendar)."""
-    return (df.where(F.col(series_col).isin(anchors))
-            .select(*keys, F.col(date_col).alias("quarter")).distinct())
-
-
-def lag_diff(col: Column, w: Window) -> Column:
-    """Difference between a row and the previous row of its window (first row NULL)."""
-    return col - F.lag(col).over(w)
-
-
-def log_growth(col: Column | str, w: Window) -> Column:
-    """Difference of logs between adjacent rows; non-positive levels give NULL."""
-    lx = safe_log(col)
-    return finite_or_null(lag_diff(lx, w))
-
-
-def real_per_capita(x: Column | str, deflator: Column | str, population: Column | str) -> Column:
-    """``ln x - ln(deflator / 100) - ln population`` (NULL for any unusable input)."""
-    d = F.col(deflator) if isinstance(deflator, str) else deflator
-    return safe_log(x) - safe_log(d / 100) - safe_log(population)
-
-
-def demean(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Subtract from each column its mean of non-NULL values within the entity."""
-    w = Window.partitionBy(*keys)
-    return df.withColumns({c: F.col(c) - F.avg(c).over(w) for c in columns})
-
-
-def drop_leading(df: DataFrame, keys: list[str], order_col: str, n: int = 1) -> DataFrame:
-    """Drop the first ``n`` rows of each entity in ``order_col`` order."""
-    w = Window.partitionBy(*keys).orderBy(order_col)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > n).drop("_rn")
-
-
-def last_periods(df: DataFrame, keys: list[str], order_col: str, n: int = 8,
-                 rank_col: str = "rank_desc") -> DataFrame:
-    """The ``n`` latest rows of each key, ranked 1 for the latest.
-
-    ``row_number() <= n`` is planned as a per-partition group limit before the
-    shuffle, so only ``n`` rows per key and partition move.
-    """
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
-
-
-def place_annual(df: DataFrame, year_col: str = "year", quarter: int = 4) -> Column:
-    """First day of quarter ``quarter`` of each row's year (Q4 is ``YYYY-10-01``)."""
-    return F.make_date(F.col(year_col), F.lit((quarter - 1) * 3 + 1), F.lit(1))
-
-
 def monotone_quarterly(knots: DataFrame, keys: list[str], year_col: str = "year",
                        value_col: str = "value") -> DataFrame:
     """Annual knots to quarters with a Fritsch-Carlson monotone cubic Hermite spline.

@@ -28,7 +28,7 @@ DEFAULT_FREQUENCY = "QUARTERLY"
 
 def flatten_catalog(payloads: DataFrame) -> DataFrame:
     """One row per listed series; bodies that are not JSON or lack the array yield nothing."""
-    infos = F.from_json("body", CATALOG_BODY, {"mode": "PERMISSIVE"}).getField("SeriesInfos")
+    infos = F.from_json("body", CATALOG_BODY, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}).getField("SeriesInfos")
     return (payloads.select("catalog_id", "frequency", "snapshot", F.posexplode(infos).alias("i", "e"))
             .select("catalog_id", "frequency", "snapshot", (F.col("i") + 1).alias("position"),
                     F.col("e.seriesId").alias("series_id"),

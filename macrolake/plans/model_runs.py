@@ -106,16 +106,16 @@ def contributions(resp: DataFrame, shocks: DataFrame) -> DataFrame:
     """Contribution of each shock to each variable at each shock period t.
 
     contribution(t) = sum over horizons h <= t - 1 of response(h) * innovation(t - h),
-    with absent innovations taken as 0.  Each (run, shock) series becomes one
+    with absent innovations taken as 0, so a period before the first has a contribution of 0.  Each (run, shock) series becomes one
     dense array indexed by period and each response path one array (both
     bounded by the model's periods and horizons); the convolution then runs as
     array functions, row-locally, without materialising period-horizon pairs.
     """
-    series = shocks.where(F.col("t") >= 1).groupBy("run", "shock").agg(
+    series = shocks.groupBy("run", "shock").agg(
         F.map_from_entries(F.collect_list(F.struct("t", "innovation"))).alias("innov"),
         F.array_sort(F.collect_list("t")).alias("ts"))
     dense = series.select("run", "shock", "ts", F.transform(
-        F.sequence(F.lit(1), F.array_max("ts")),
+        F.sequence(F.lit(1), F.greatest(F.lit(1), F.array_max("ts"))),
         lambda t: F.coalesce(F.try_element_at(F.col("innov"), t), F.lit(0.0))).alias("e"))
     # The convolution costs far more CPU than its compact rows suggest, so the
     # paths are hash-partitioned by (run, shock) into the session's shuffle
@@ -137,7 +137,7 @@ def contributions(resp: DataFrame, shocks: DataFrame) -> DataFrame:
             h = p.getField("horizon")
             return acc + F.when(h <= t - 1, p.getField("response") * F.element_at(F.col("e"), t - h)) \
                 .otherwise(F.lit(0.0))
-        return F.aggregate(F.slice("path", 1, t), F.lit(0.0), add)
+        return F.aggregate(F.slice("path", 1, F.greatest(t, F.lit(0))), F.lit(0.0), add)
 
     return joined.select("run", "shock", "variable", F.inline(F.transform(
         "ts", lambda t: F.struct(t.alias("t"), at(t).alias("contribution")))))
@@ -172,10 +172,10 @@ COMPARE_VARIABLES = ["Ygrowth", "π"]
 def compare_runs(spark: SparkSession, root: str, shocks: list[str] | None = None,
                  variables: list[str] | None = None) -> DataFrame:
     """Responses of every run next to the baseline run (the least run id)."""
-    resp = response_table(spark, root, nulls_as_zero=False).where(
-        F.col("shock").isin(shocks or COMPARE_SHOCKS)
-        & F.col("variable").isin(variables or COMPARE_VARIABLES))
-    baseline_run = resp.agg(F.min("run").alias("baseline_run"))
+    every = response_table(spark, root, nulls_as_zero=False)
+    baseline_run = every.agg(F.min("run").alias("baseline_run"))
+    resp = every.where(F.col("shock").isin(shocks or COMPARE_SHOCKS)
+                       & F.col("variable").isin(variables or COMPARE_VARIABLES))
     base = (resp.join(baseline_run, resp["run"] == baseline_run["baseline_run"], "left_semi")
             .select("shock", "variable", "horizon", F.col("response").alias("baseline_value")))
     others = resp.join(baseline_run, resp["run"] != baseline_run["baseline_run"], "left_semi")

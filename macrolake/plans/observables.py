@@ -111,10 +111,10 @@ def observables_checks(spark: SparkSession, root: str) -> DataFrame:
 def check_observables(spark: SparkSession, root: str) -> DataFrame:
     """Stop when an entity has an empty grid; warn for each entity without population."""
     checks = observables_checks(spark, root).cache()
-    empty = [r.entity for r in checks.where(F.col("n_grid") == 0).select("entity").limit(20).collect()]
+    empty = [r.entity for r in checks.where(F.col("n_grid") == 0).select("entity").collect()]
     if empty:
         raise ValueError(f"empty quarterly grid for entities {empty}")
-    for r in checks.where(F.col("n_population") == 0).select("entity").limit(100).collect():
+    for r in checks.where(F.col("n_population") == 0).select("entity").collect():
         log.warning("population is absent for entity %s; per-capita columns are NULL", r.entity)
     return checks
 

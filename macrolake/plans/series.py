@@ -15,7 +15,7 @@ from macrolake.operators.distribution import exact_percentiles
 from macrolake.operators.quality import coverage, identity_residuals
 from macrolake.operators.timeseries import monotone_quarterly, resample_mean
 from macrolake.sources import payloads as P
-from macrolake.sources.tables import read_table, spread_small_scan
+from macrolake.sources.tables import read_table
 
 # Series the observables and calibration jobs cannot do without.
 REQUIRED_SERIES = ["pib", "cpr", "cog", "fbkf", "vax", "xbs", "ibs", "deflator",
@@ -39,7 +39,7 @@ def load_payloads(spark: SparkSession, root: str, with_body: bool = True) -> Dat
     if not with_body:
         cols = [c for c in _PAYLOAD_COLS if c != "body"] + ["requested_at"]
         return read_table(spark, root, "payloads", cols)
-    return spread_small_scan(read_table(spark, root, "payloads", _PAYLOAD_COLS))
+    return read_table(spark, root, "payloads", _PAYLOAD_COLS)
 
 
 def series_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -75,9 +75,9 @@ def parse_series_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_status(spark: SparkSession, root: str) -> DataFrame:
     """Every payload with the reason it yields observations or not."""
-    return P.payload_status(spread_small_scan(read_table(
+    return P.payload_status(read_table(
         spark, root, "payloads",
-        ["payload_id", "entity", "snapshot", "series", "http_status", "body"])))
+        ["payload_id", "entity", "snapshot", "series", "http_status", "body"]))
 
 
 def latest_snapshots(spark: SparkSession, root: str) -> DataFrame:

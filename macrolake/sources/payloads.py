@@ -40,7 +40,8 @@ _LOOSE_BODY = T.StructType([
     T.StructField("_corrupt", T.StringType()),
 ])
 
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+              "allowSingleQuotes": "false"}
 
 SERIES_KEYS = ["entity", "snapshot", "series"]
 

@@ -59,16 +59,3 @@ def read_table(spark: SparkSession, root: str, name: str,
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the default parallelism.
-
-    A small landing table stored as one unsplittable row group is read by a
-    single task; its CPU-heavy parsing then runs on one core.  Only in that case
-    are the rows shuffled round-robin; a large table already has enough splits
-    and is left alone (the check is made while planning, without running a job).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

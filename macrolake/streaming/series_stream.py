@@ -18,7 +18,7 @@ file source's offsets are checkpointed, so the output is exactly-once.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from macrolake.session import checkpoint_root
 from macrolake.sources import payloads as P
-from macrolake.sources.tables import SCHEMAS, spread_small_scan
+from macrolake.sources.tables import SCHEMAS, table_path
 
 KEYS = ["entity", "snapshot", "series"]
 OUTPUT_COLUMNS = ["entity", "snapshot", "series", "series_id", "date", "value", "status"]
@@ -44,7 +44,7 @@ def payload_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.pa
 
 def batch_winners(batch: DataFrame) -> DataFrame:
     """The winning payload of each (entity, snapshot, series) among one batch's rows."""
-    return P.choose_payload(P.usable_payloads(spread_small_scan(batch)))
+    return P.choose_payload(P.usable_payloads(batch))
 
 
 def _write_batch(out_dir: str):
@@ -91,16 +91,19 @@ def compact(spark: SparkSession, out_dir: str, target: str) -> None:
     read_current(spark, out_dir).write.mode("overwrite").partitionBy("snapshot").parquet(target)
 
 
-def stream_series_ingest(spark: SparkSession, root: str, file_glob: str = "payloads*.parquet",
+def stream_series_ingest(spark: SparkSession, root: str, name: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest every landed payload file under ``root`` and return the current series table.
+    """Ingest what landed in the table ``payloads`` of ``root`` and return the current series table.
 
-    Output and progress live in a fresh folder under the session's shared
-    checkpoint location; calling ``start_ingest`` again with the same folders
-    resumes from the recorded offsets.
+    The table may be one file or a folder of files of any name.  Output and progress lie
+    under the shared checkpoint folder in a folder for ``name``, or for ``root`` if none is
+    given, so another call takes only files that landed since.
     """
-    base = f"{checkpoint_root(spark)}/series-ingest-{uuid.uuid4().hex}"
-    query = start_ingest(payload_stream(spark, root, file_glob, max_files_per_trigger),
+    key = name or hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    base = f"{checkpoint_root(spark)}/series-ingest-{key}"
+    # As a pattern: a stream takes a plain path for a folder, and the table may be a file.
+    query = start_ingest(payload_stream(spark, table_path(root, "payload[s]"),
+                                        max_files_per_trigger=max_files_per_trigger),
                          f"{base}/table", f"{base}/progress")
     query.awaitTermination()
     return read_current(spark, f"{base}/table")

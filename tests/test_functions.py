@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macrolake.functions import ar1_to_quarterly, format_value
+from macrolake.functions.numbers import lenient_number
 
 
 def test_annual_ar1_to_quarterly(spark):
@@ -27,3 +28,8 @@ def test_format_value_rounds_half_away_and_marks_missing(spark):
     df = spark.createDataFrame([(1.2345,), (-0.0005,), (None,)], "v double")
     got = [r[0] for r in df.select(format_value(F.col("v"), 3)).collect()]
     assert got == ["1.235", "-0.001", "TBD"]
+
+
+def test_numbers_with_a_type_suffix_are_not_numbers(spark):
+    rows = spark.createDataFrame([("12",), (" -1.5e3 ",), ("12d",), ("1f",), ("NaN",), ("",)], "x string")
+    assert [r[0] for r in rows.select(lenient_number("x")).collect()] == [12.0, -1500.0] + [None] * 4

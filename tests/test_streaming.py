@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 
 from macrolake.plans.series import parse_series_payloads
 from macrolake.sources.tables import SCHEMAS
-from macrolake.streaming.series_stream import compact, payload_stream, read_current, start_ingest
+from macrolake.streaming.series_stream import (
+    compact, payload_stream, read_current, start_ingest, stream_series_ingest)
 
 
 def _land(table: pa.Table, folder: str, name: str) -> None:
@@ -52,3 +53,17 @@ def test_stream_schema_is_declared(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     df = payload_stream(spark, landing)
     assert df.schema == SCHEMAS["payloads"]
+
+
+def test_ingest_reads_a_folder_of_files_of_any_name_and_resumes(spark, sf01):
+    full = pq.read_table(os.path.join(sf01, "payloads.parquet"))
+    root = tempfile.mkdtemp(prefix="tables-")
+    folder = os.path.join(root, "payloads.parquet")
+    os.mkdir(folder)
+    half = full.num_rows // 2
+    _land(full.slice(0, half), folder, "part-00000")
+    first = stream_series_ingest(spark, root)
+    assert first.exceptAll(parse_series_payloads(spark, root)).count() == 0
+    _land(full.slice(half), folder, "part-00001")
+    got, want = stream_series_ingest(spark, root), parse_series_payloads(spark, sf01)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
