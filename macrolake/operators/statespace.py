@@ -31,7 +31,10 @@ SYSTEM_FIELDS = ["transition", "loading", "state_cov", "obs_cov", "initial_mean"
 
 def rts_smooth(y: np.ndarray, tr: np.ndarray, z: np.ndarray, q: np.ndarray, h: np.ndarray,
                a0: np.ndarray, p0: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Smoothed state means and covariances (Kalman filter + Rauch-Tung-Striebel pass)."""
+    """Smoothed state means and covariances (Kalman filter + Rauch-Tung-Striebel pass).
+
+    Pseudo-inverses allow singular covariances, as of identities and lagged states.
+    """
     n, m = y.shape[0], tr.shape[0]
     a_pred = np.zeros((n, m))
     p_pred = np.zeros((n, m, m))
@@ -47,13 +50,13 @@ def rts_smooth(y: np.ndarray, tr: np.ndarray, z: np.ndarray, q: np.ndarray, h: n
         if seen.any():
             zt = z[seen]
             f = zt @ p @ zt.T + h[np.ix_(seen, seen)]
-            gain = np.linalg.solve(f, zt @ p).T
+            gain = p @ zt.T @ np.linalg.pinv(f, hermitian=True)
             a = a + gain @ (y[t, seen] - zt @ a)
             p = p - gain @ zt @ p
         a_filt[t], p_filt[t] = a, p
     a_s, p_s = a_filt.copy(), p_filt.copy()
     for t in range(n - 2, -1, -1):
-        j = np.linalg.solve(p_pred[t + 1].T, (p_filt[t] @ tr.T).T).T
+        j = p_filt[t] @ tr.T @ np.linalg.pinv(p_pred[t + 1], hermitian=True)
         a_s[t] = a_filt[t] + j @ (a_s[t + 1] - a_pred[t + 1])
         p_s[t] = p_filt[t] + j @ (p_s[t + 1] - p_pred[t + 1]) @ j.T
     return a_s, p_s

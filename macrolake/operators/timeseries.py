@@ -24,6 +24,12 @@ def resample_mean(df: DataFrame, keys: list[str], date_col: str = "date",
             .agg(F.avg(value_col).alias("value"), F.count(value_col).alias("n_months")))
 
 
+def annual_knots(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys..., year, value``: each year's value, the latest dated one if it has several."""
+    return rows.groupBy(*keys, F.year("date").alias("year")).agg(
+        F.max_by("value", "date").alias("value"))
+
+
 def monotone_quarterly(knots: DataFrame, keys: list[str], year_col: str = "year",
                        value_col: str = "value") -> DataFrame:
     """Annual knots to quarters with a Fritsch-Carlson monotone cubic Hermite spline.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from macrolake.functions.json_text import object_array
 from macrolake.sources.tables import read_table
 
 SERIES_INFO = T.StructType([
@@ -20,7 +21,6 @@ SERIES_INFO = T.StructType([
     T.StructField("lastObservation", T.StringType()),
     T.StructField("updatedAt", T.StringType()),
 ])
-CATALOG_BODY = T.StructType([T.StructField("SeriesInfos", T.ArrayType(SERIES_INFO))])
 
 DEFAULT_KEYWORD = "consumo|consumption"
 DEFAULT_FREQUENCY = "QUARTERLY"
@@ -28,7 +28,7 @@ DEFAULT_FREQUENCY = "QUARTERLY"
 
 def flatten_catalog(payloads: DataFrame) -> DataFrame:
     """One row per listed series; bodies that are not JSON or lack the array yield nothing."""
-    infos = F.from_json("body", CATALOG_BODY, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}).getField("SeriesInfos")
+    infos = object_array(F.col("body"), ["SeriesInfos"], SERIES_INFO)
     return (payloads.select("catalog_id", "frequency", "snapshot", F.posexplode(infos).alias("i", "e"))
             .select("catalog_id", "frequency", "snapshot", (F.col("i") + 1).alias("position"),
                     F.col("e.seriesId").alias("series_id"),

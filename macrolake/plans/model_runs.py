@@ -217,6 +217,28 @@ def posterior_summary(spark: SparkSession, root: str, burn_in: int = BURN_IN) ->
                     "acceptance_rate"))
 
 
+def chain_convergence(spark: SparkSession, root: str, burn_in: int = BURN_IN) -> DataFrame:
+    """Whether the chains agree on each parameter: spread within and between them, and R-hat.
+
+    R-hat compares the variance of all chains together with that inside them; near 1 they
+    agree.  It is NULL for one chain and for draws that never move.  Chains with fewer than
+    two draws after burn-in are left out.
+    """
+    kept = read_table(spark, root, "draws").dropDuplicates().where(
+        (F.col("draw") > burn_in) & F.col("param_value").isNotNull())
+    chains = kept.groupBy("param", "chain").agg(
+        F.count("*").alias("n"), F.avg("param_value").alias("mean"),
+        F.var_samp("param_value").alias("variance")).where("n > 1")
+    both = chains.groupBy(F.col("param").alias("parameter")).agg(
+        F.count("*").alias("n_chains"), F.avg("mean").alias("mean"), F.avg("variance").alias("within"),
+        F.var_samp("mean").alias("between"), F.min("n").alias("n"))
+    within, between, n = F.col("within"), F.col("between"), F.col("n")
+    return both.select(
+        "parameter", "n_chains", "mean", F.sqrt(within).alias("within_sd"),
+        F.sqrt(between).alias("between_sd"),
+        F.when(within > 0, F.sqrt(((n - 1) / n * within + between) / within)).alias("r_hat"))
+
+
 def rank_calibration_runs(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ``top`` candidate runs closest to the targets (sum of squared relative errors)."""
     moments = read_table(spark, root, "moments").groupBy("run", "moment").agg(

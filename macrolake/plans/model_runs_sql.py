@@ -118,3 +118,15 @@ WITH names AS (
   UNION SELECT DISTINCT 'parameter', param FROM draws WHERE param IS NOT NULL)
 SELECT kind, name, replace(replace(replace(replace(replace(name, 'τ', 'tau'), 'σ', 'sigma'),
   'π', 'pi'), 'μ', 'mu'), 'ρ', 'rho') AS ascii_name FROM names"""
+
+CHAIN_CONVERGENCE_SQL = """
+WITH chains AS (
+  SELECT param, chain, count(*) AS n, avg(param_value) AS m, var_samp(param_value) AS v
+  FROM (SELECT DISTINCT * FROM draws)
+  WHERE draw > 100 AND param_value IS NOT NULL
+  GROUP BY param, chain HAVING count(*) > 1)
+SELECT param AS parameter, count(*) AS n_chains, avg(m) AS mean, sqrt(avg(v)) AS within_sd,
+  sqrt(var_samp(m)) AS between_sd,
+  CASE WHEN avg(v) > 0 THEN sqrt(((min(n) - 1) / min(n) * avg(v) + var_samp(m)) / avg(v)) END AS r_hat
+FROM chains GROUP BY param
+"""

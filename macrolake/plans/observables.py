@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from macrolake.operators.observables import (
     ANCHOR_SERIES, OBSERVABLE_COLUMNS, observables_matrix, quarterly_wide)
 from macrolake.operators.quality import finite_coverage
-from macrolake.operators.statespace import kalman_smooth_local_level
-from macrolake.operators.timeseries import monotone_quarterly
+from macrolake.operators.statespace import kalman_smooth, kalman_smooth_local_level
+from macrolake.operators.timeseries import annual_knots, monotone_quarterly
 from macrolake.plans.series import latest_series_rows, series_rows
 from macrolake.plans.shares import shares_q4, tidy_shares
 from macrolake.sources.tables import read_table
@@ -26,8 +26,7 @@ log = logging.getLogger(__name__)
 
 def population_path(rows: DataFrame, series: str = "population") -> DataFrame:
     """Annual population rows interpolated to ``(entity, quarter, population, is_knot)``."""
-    knots = rows.where(F.col("series") == series).select(
-        "entity", F.year("date").alias("year"), "value")
+    knots = annual_knots(rows.where(F.col("series") == series), ["entity"])
     return monotone_quarterly(knots, ["entity"]).select(
         "entity", "quarter", F.col("value").alias("population"), "is_knot")
 
@@ -59,8 +58,7 @@ def observables_by_vintage(spark: SparkSession, root: str,
     """
     keys = ["entity", "snapshot"]
     rows = series_rows(spark, root)
-    knots = rows.where(F.col("series") == "population").select(
-        *keys, F.year("date").alias("year"), "value")
+    knots = annual_knots(rows.where(F.col("series") == "population"), keys)
     population = monotone_quarterly(knots, keys).select(
         *keys, "quarter", F.col("value").alias("population"))
     pulls = read_table(spark, root, "payloads", keys).distinct()
@@ -134,12 +132,16 @@ def export_observables(observables: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def smooth_panel(spark: SparkSession, root: str, signal_to_noise: float = 1.0) -> DataFrame:
-    """Kalman-smoothed observables per entity, filling missing and off-frequency quarters.
+def smooth_panel(spark: SparkSession, root: str, signal_to_noise: float = 1.0,
+                 system: DataFrame | None = None) -> DataFrame:
+    """Kalman-smoothed observables per entity, with a row for every calendar quarter.
 
-    Uses a local-level system per column estimated from each entity's own data
-    (estimated inside the grouped pass, so the matrix is built once);
-    ``operators.statespace.kalman_smooth`` accepts any user-supplied system.
+    ``system`` holds the state-space matrices of each entity (see
+    ``operators.statespace.kalman_smooth``).  Without it, each column follows a
+    local-level system estimated from the entity's own data, inside the grouped
+    pass, so the matrix is built once.
     """
-    obs = build_observables(spark, root)
+    obs = build_observables(spark, root, dense=True)
+    if system is not None:
+        return kalman_smooth(obs, system, ["entity"], "quarter", OBSERVABLE_COLUMNS)
     return kalman_smooth_local_level(obs, ["entity"], "quarter", OBSERVABLE_COLUMNS, signal_to_noise)

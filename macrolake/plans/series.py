@@ -7,14 +7,18 @@ every region and every pull; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrolake.operators.common import latest_per_key, only_latest, sorted_join
 from macrolake.operators.distribution import exact_percentiles
 from macrolake.operators.quality import coverage, identity_residuals
-from macrolake.operators.timeseries import monotone_quarterly, resample_mean
+from macrolake.operators.timeseries import annual_knots, monotone_quarterly, resample_mean
+from macrolake.session import checkpoint_root
 from macrolake.sources import payloads as P
+from macrolake.sources.files import write_snapshot
 from macrolake.sources.tables import read_table
 
 # Series the observables and calibration jobs cannot do without.
@@ -24,9 +28,22 @@ REQUIRED_SERIES = ["pib", "cpr", "cog", "fbkf", "vax", "xbs", "ibs", "deflator",
 # Output identity: pib = cpr + cog + fbkf + vax + xbs - ibs.
 GDP_IDENTITY = {"cpr": 1, "cog": 1, "fbkf": 1, "vax": 1, "xbs": 1, "ibs": -1}
 
+# Every documented identity: the series on the left and the signed parts it equals.
+ACCOUNTING_IDENTITIES = {
+    "pib": {"ddi": 1, "xbs": 1, "ibs": -1},
+    "ddi": {"cto": 1, "fbkf": 1, "vax": 1},
+    "cto": {"cpr": 1, "cog": 1},
+    "cpr": {"cdu": 1, "cnd": 1, "cse": 1},
+    "fbkf": {"fbkf_const": 1, "fbkf_maq": 1},
+    "xbs": {"xbi": 1, "xse": 1},
+    "xbi": {"xap": 1, "xmi": 1, "xin": 1},
+    "ibs": {"ibi": 1, "ise": 1},
+    "ibi": {"iap": 1, "imi": 1, "iin": 1},
+}
+
 MONTHLY_SERIES = ["hours_worked", "wage_index", "interbank_rate_1d"]
 
-# Quarterly national-accounts series the provider delivers, in request order.
+# Quarterly national-accounts series the provider delivers.
 QUARTERLY_SERIES = ["pib", "ddi", "cto", "cpr", "cdu", "cnd", "cse", "cog", "fbkf", "fbkf_const",
                     "fbkf_maq", "vax", "xbs", "xbi", "xap", "xmi", "xin", "xse", "ibs", "ibi",
                     "iap", "imi", "iin", "ise", "deflator"]
@@ -220,6 +237,58 @@ def gdp_identity_by_date(spark: SparkSession, root: str) -> DataFrame:
         "entity", "snapshot", "date", "pib", *GDP_IDENTITY, "residual")
 
 
+def accounting_identity_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every documented identity per entity and pull: its largest residual, or what it lacks.
+
+    One row per identity, named by the series on its left.  ``missing_series`` lists its
+    series without any observation in the pull; residuals exist on dates where all of its
+    series have one.  All identities share one aggregation by date and one by pull.
+    """
+    names = sorted({n for left, parts in ACCOUNTING_IDENTITIES.items() for n in [left, *parts]})
+    wide = series_rows(spark, root).groupBy("entity", "snapshot", "date").agg(
+        *[F.max(F.when(F.col("series") == n, F.col("value"))).alias(n) for n in names])
+    found, rows = [F.count(n).alias(f"n_{n}") for n in names], []
+    for left, parts in ACCOUNTING_IDENTITIES.items():
+        right = sum(F.col(n) * sign for n, sign in parts.items())
+        size = F.abs(F.round(F.col(left) - right, 6))
+        found.append(F.struct(
+            F.count(size).alias("n_dates"),
+            F.max(F.when(size.isNotNull(), F.struct(size.alias("size"), (-F.unix_date("date")).alias("day")))
+                  ).alias("worst"),
+            F.max(F.try_divide(size, F.abs(F.col(left)))).alias("relative")).alias(f"of_{left}"))
+        of = F.col(f"of_{left}")
+        missing = F.array_compact(F.array(*[
+            F.when(F.col(f"n_{n}") == 0, F.lit(n)) for n in sorted([left, *parts])]))
+        rows.append(F.struct(
+            F.lit(left).alias("identity"), F.array_join(missing, ",").alias("missing_series"),
+            of["n_dates"].alias("n_dates"), of["worst"]["size"].alias("max_abs_residual"),
+            F.date_from_unix_date(-of["worst"]["day"]).alias("date_of_max"),
+            of["relative"].alias("max_rel_residual")))
+    return wide.groupBy("entity", "snapshot").agg(*found).select(
+        "entity", "snapshot", F.inline(F.array(*rows)))
+
+
+def identity_residual_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Dates whose output-identity residual changed between consecutive pulls of an entity.
+
+    Pulls without any residual are passed over.  A date counts only if both pulls have a
+    residual there and the two, rounded to 6 decimals, differ.
+    """
+    residuals = (identity_by_date(series_rows(spark, root))
+                 .select("entity", "snapshot", "date", F.round("residual", 6).alias("residual"))
+                 .where(F.col("residual").isNotNull()))
+    pulls = residuals.select("entity", "snapshot").distinct().withColumn(
+        "before", F.lag("snapshot").over(Window.partitionBy("entity").orderBy("snapshot")))
+    earlier = Window.partitionBy("entity", "date").orderBy("snapshot")
+    return (residuals.join(pulls, ["entity", "snapshot"])
+            .withColumn("prev_snapshot", F.lag("snapshot").over(earlier))
+            .withColumn("prev_residual", F.lag("residual").over(earlier))
+            .where((F.col("prev_snapshot") == F.col("before"))
+                   & (F.col("prev_residual") != F.col("residual")))
+            .select("entity", "date", "prev_snapshot", "snapshot", "prev_residual", "residual",
+                    (F.col("residual") - F.col("prev_residual")).alias("change")))
+
+
 def duplicate_series_keys(spark: SparkSession, root: str) -> DataFrame:
     """Series dates listed more than once in one entity snapshot (any payload, any position).
 
@@ -334,8 +403,7 @@ def monthly_to_quarterly(spark: SparkSession, root: str,
 
 def quarterly_population(spark: SparkSession, root: str, series: str = "population") -> DataFrame:
     """Annual population interpolated to quarters by a monotone cubic spline."""
-    knots = (latest_series_rows(spark, root).where(F.col("series") == series)
-             .select("entity", F.year("date").alias("year"), "value"))
+    knots = annual_knots(latest_series_rows(spark, root).where(F.col("series") == series), ["entity"])
     return monotone_quarterly(knots, ["entity"]).select(
         "entity", "quarter", F.col("value").alias("population"), "is_knot")
 
@@ -343,28 +411,23 @@ def quarterly_population(spark: SparkSession, root: str, series: str = "populati
 # ------------------------------------------------------------------- versioned ingest
 
 
-class IngestResult:
-    """The checked series table of one ingest run and its side reports."""
+def ingest_series(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the series table and its reports, a partition for each pull; return the table.
 
-    def __init__(self, rows: DataFrame, skipped: DataFrame, coverage_: DataFrame,
-                 identity: DataFrame) -> None:
-        self.rows = rows
-        self.skipped = skipped
-        self.coverage = coverage_
-        self.identity = identity
-
-
-def ingest(spark: SparkSession, root: str) -> IngestResult:
-    """Parse landed responses and prepare the checks that go with a versioned write."""
-    rows = series_rows(spark, root).select(
-        "entity", "snapshot", "series", "series_id", "date", "value", "status")
-    requested = read_table(spark, root, "payloads", ["entity", "snapshot", "series"]).distinct()
-    skipped = requested.join(rows.select("entity", "snapshot", "series").distinct(),
-                             ["entity", "snapshot", "series"], "left_anti")
-    cov = coverage(rows, ["entity", "snapshot", "series"])
-    return IngestResult(rows, skipped, cov, gdp_identity_check(spark, root))
-
-
-def ingest_series(spark: SparkSession, root: str) -> DataFrame:
-    """The checked, versioned series table (rows only; see ``ingest`` for the checks)."""
-    return ingest(spark, root).rows
+    ``folder`` (by default one for ``root`` under the shared checkpoint folder) gets the
+    tables ``series``, ``skipped`` (requested series without observations), ``coverage``
+    (count, first and last date of each series) and ``identity`` (largest residual of the
+    output identity).  Another run replaces the pulls it holds and leaves others alone.
+    """
+    if folder is None:
+        folder = f"{checkpoint_root(spark)}/series-{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    rows = series_rows(spark, root)
+    # Few files for each pull, several where one is large.
+    write_snapshot(rows.hint("rebalance", "snapshot"), f"{folder}/series")
+    written = spark.read.schema(rows.schema).parquet(f"{folder}/series").select(*rows.columns)
+    key = ["entity", "snapshot", "series"]
+    requested = read_table(spark, root, "payloads", key).distinct()
+    write_snapshot(requested.join(written, key, "left_anti"), f"{folder}/skipped")
+    write_snapshot(coverage(written, key), f"{folder}/coverage")
+    write_snapshot(identity_check(identity_by_date(written), ["pib", *GDP_IDENTITY]), f"{folder}/identity")
+    return written

@@ -159,6 +159,60 @@ FROM parsed WHERE series IN ('pib', 'cpr', 'cog', 'fbkf', 'vax', 'xbs', 'ibs')
 GROUP BY entity, snapshot, date
 """
 
+ACCOUNTING_IDENTITY_CHECK_SQL = f"""
+WITH {PARSED_ROWS_CTE},
+parts(identity, series, sign) AS (VALUES
+  ('pib', 'pib', 1), ('pib', 'ddi', -1), ('pib', 'xbs', -1), ('pib', 'ibs', 1),
+  ('ddi', 'ddi', 1), ('ddi', 'cto', -1), ('ddi', 'fbkf', -1), ('ddi', 'vax', -1),
+  ('cto', 'cto', 1), ('cto', 'cpr', -1), ('cto', 'cog', -1),
+  ('cpr', 'cpr', 1), ('cpr', 'cdu', -1), ('cpr', 'cnd', -1), ('cpr', 'cse', -1),
+  ('fbkf', 'fbkf', 1), ('fbkf', 'fbkf_const', -1), ('fbkf', 'fbkf_maq', -1),
+  ('xbs', 'xbs', 1), ('xbs', 'xbi', -1), ('xbs', 'xse', -1),
+  ('xbi', 'xbi', 1), ('xbi', 'xap', -1), ('xbi', 'xmi', -1), ('xbi', 'xin', -1),
+  ('ibs', 'ibs', 1), ('ibs', 'ibi', -1), ('ibs', 'ise', -1),
+  ('ibi', 'ibi', 1), ('ibi', 'iap', -1), ('ibi', 'imi', -1), ('ibi', 'iin', -1)),
+needed AS (
+  SELECT entity, snapshot, identity, series, sign
+  FROM (SELECT DISTINCT entity, snapshot FROM parsed), parts),
+missing AS (
+  SELECT n.entity, n.snapshot, identity,
+    coalesce(string_agg(n.series, ',' ORDER BY n.series) FILTER (WHERE h.series IS NULL), '')
+      AS missing_series
+  FROM needed n LEFT JOIN (SELECT DISTINCT entity, snapshot, series FROM parsed) h
+    ON n.entity IS NOT DISTINCT FROM h.entity AND n.snapshot IS NOT DISTINCT FROM h.snapshot
+      AND n.series = h.series
+  GROUP BY ALL),
+residuals AS (
+  SELECT entity, snapshot, identity, date, abs(round(sum(sign * value), 6)) AS r,
+    max(CASE WHEN series = identity THEN abs(value) END) AS size
+  FROM parsed JOIN parts USING (series)
+  GROUP BY entity, snapshot, identity, date
+  HAVING count(*) = (SELECT count(*) FROM parts p WHERE p.identity = parts.identity)),
+worst AS (
+  SELECT entity, snapshot, identity, count(*) AS n_dates, max(r) AS max_abs_residual,
+    arg_min(date, (-r, date)) AS date_of_max, max(r / nullif(size, 0)) AS max_rel_residual
+  FROM residuals GROUP BY ALL)
+SELECT m.entity, m.snapshot, m.identity, missing_series,
+  CAST(coalesce(n_dates, 0) AS BIGINT) AS n_dates, max_abs_residual, date_of_max, max_rel_residual
+FROM missing m LEFT JOIN worst w
+  ON m.entity IS NOT DISTINCT FROM w.entity AND m.snapshot IS NOT DISTINCT FROM w.snapshot
+    AND m.identity = w.identity
+"""
+
+IDENTITY_RESIDUAL_REVISIONS_SQL = f"""
+WITH residuals AS (
+  SELECT entity, snapshot, date, round(residual, 6) AS residual
+  FROM ({GDP_IDENTITY_BY_DATE_SQL}) WHERE residual IS NOT NULL),
+pulls AS (
+  SELECT entity, snapshot, lag(snapshot) OVER (PARTITION BY entity ORDER BY snapshot) AS prev_snapshot
+  FROM (SELECT DISTINCT entity, snapshot FROM residuals))
+SELECT r.entity, r.date, p.prev_snapshot, r.snapshot, b.residual AS prev_residual, r.residual,
+  r.residual - b.residual AS change
+FROM residuals r JOIN pulls p USING (entity, snapshot)
+JOIN residuals b ON b.entity = r.entity AND b.snapshot = p.prev_snapshot AND b.date = r.date
+WHERE r.residual <> b.residual
+"""
+
 DUPLICATE_SERIES_KEYS_SQL = f"""
 WITH {PARSED_ROWS_CTE}
 SELECT entity, snapshot, series, date, CAST(count(*) AS BIGINT) AS n_rows,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macrolake.functions.dates import parse_day_first
+from macrolake.functions.json_text import is_json, object_array
 from macrolake.functions.numbers import lenient_number
 
 OBS_ELEMENT = T.StructType([
@@ -24,31 +25,12 @@ OBS_ELEMENT = T.StructType([
     T.StructField("statusCode", T.StringType()),
 ])
 
-# Only the fields that are used are declared: other fields pass through unread,
-# and a scalar of any JSON type is accepted as text.
-SERIES_BODY = T.StructType([
-    T.StructField("Series", T.StructType([
-        T.StructField("seriesId", T.StringType()),
-        T.StructField("Obs", T.ArrayType(OBS_ELEMENT)),
-    ])),
-    T.StructField("_corrupt", T.StringType()),
-])
-
-# A loose reading whose only failure mode is text that is not a JSON object.
-_LOOSE_BODY = T.StructType([
-    T.StructField("Series", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
-])
-
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-              "allowSingleQuotes": "false"}
-
 SERIES_KEYS = ["entity", "snapshot", "series"]
 
 
 def obs_array(body: Column) -> Column:
     """``Series.Obs`` of a body, or NULL when the body has no such array."""
-    return F.from_json(body, SERIES_BODY, _JSON_OPTS).getField("Series").getField("Obs")
+    return object_array(body, ["Series", "Obs"], OBS_ELEMENT)
 
 
 def kept_elements(obs: Column) -> Column:
@@ -138,29 +120,22 @@ def parse_series_payloads(payloads: DataFrame) -> DataFrame:
 def payload_status(payloads: DataFrame) -> DataFrame:
     """Why each payload yields observations or not, with the count and range of kept ones.
 
-    The body is parsed once with the typed schema; only a body whose typed
-    parse fails is parsed again loosely, to tell text that is not JSON at all
-    (``malformed``) from JSON without an observation array.  Rows are
+    Only a body without an observation array is parsed again, to tell text that
+    is not JSON at all (``malformed``) from JSON that lacks the array.  Rows are
     classified where they lie and only the compact result is grouped by
     ``payload_id`` (re-delivered copies are identical, so any copy speaks for
     all).
     """
     body = F.col("body")
-    typed = payloads.select(
-        "payload_id", "entity", "snapshot", "series", "http_status", "body",
-        F.when(F.col("http_status") == 200, F.from_json(body, SERIES_BODY, _JSON_OPTS)).alias("p"))
-    staged = typed.select(
+    staged = payloads.select(
         "payload_id", "entity", "snapshot", "series", "http_status", "body",
-        F.col("p._corrupt").isNotNull().alias("typed_failed"),
-        F.col("p.Series.Obs").alias("obs"))
+        F.when(F.col("http_status") == 200, obs_array(body)).alias("obs"))
     kept = staged.select("*", kept_elements(F.col("obs")).alias("kept"))
-    loose = F.from_json(body, _LOOSE_BODY, _JSON_OPTS)
-    not_json = F.col("typed_failed") & (loose.isNull() | loose.getField("_corrupt").isNotNull())
     obs = F.col("obs")
     n_kept = F.coalesce(F.size("kept"), F.lit(0))
     reason = (F.when(F.col("http_status") != 200, "http_error")
               .when(body.isNull() | (F.trim(body) == ""), "no_body")
-              .when(not_json, "malformed")
+              .when(obs.isNull() & ~is_json(body), "malformed")
               .when(obs.isNull() | (F.size(obs) == 0), "no_observations")
               .when(n_kept == 0, "no_valid_observations")
               .otherwise("ok"))

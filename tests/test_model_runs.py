@@ -18,6 +18,7 @@ CASES = [
     (M.compare_runs, Q.COMPARE_RUNS_SQL),
     (M.posterior_irf_bands, Q.POSTERIOR_IRF_BANDS_SQL),
     (M.posterior_summary, Q.POSTERIOR_SUMMARY_SQL),
+    (M.chain_convergence, Q.CHAIN_CONVERGENCE_SQL),
     (M.rank_calibration_runs, Q.RANK_CALIBRATION_RUNS_SQL),
     (M.ascii_variable_labels, Q.ASCII_VARIABLE_LABELS_SQL),
 ]

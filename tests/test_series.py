@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from macrolake.operators.timeseries import annual_knots, monotone_quarterly
+from macrolake.plans import catalog
 from macrolake.plans import series as S
 from macrolake.plans import series_sql as Q
+from macrolake.sources import payloads as P
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -19,6 +24,8 @@ CASES = [
     (S.missing_required_series, Q.MISSING_REQUIRED_SERIES_SQL),
     (S.gdp_identity_check, Q.GDP_IDENTITY_CHECK_SQL),
     (S.gdp_identity_by_date, Q.GDP_IDENTITY_BY_DATE_SQL),
+    (S.accounting_identity_check, Q.ACCOUNTING_IDENTITY_CHECK_SQL),
+    (S.identity_residual_revisions, Q.IDENTITY_RESIDUAL_REVISIONS_SQL),
     (S.duplicate_series_keys, Q.DUPLICATE_SERIES_KEYS_SQL),
     (S.merge_series_vintages, Q.MERGE_SERIES_VINTAGES_SQL),
     (S.current_series_wide, Q.CURRENT_SERIES_WIDE_SQL),
@@ -33,3 +40,53 @@ CASES = [
 def test_series_job_matches_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, root), root, sql)
+
+
+GOOD = '{"indexDateString":"01-01-2020","value":"1.5","statusCode":"OK"}'
+
+
+def test_damaged_bodies_lose_only_what_is_damaged(spark):
+    # Made-up bodies, all but the first corrupted on purpose.
+    whole = '{"Series":{"Obs":[%s]}}' % GOOD
+    cases = [(whole, "ok"), (whole + " x", "malformed"), (whole + whole, "malformed"),
+             (whole + "} x", "malformed"), (whole.replace('"', "'"), "malformed"),
+             (whole[:-3], "malformed"), ('{"Series":{"Obs":[5,null,"x",[1],%s]}}' % GOOD, "ok"),
+             ("[1]", "no_observations"), ('{"Series":{"Obs":5}}', "no_observations"),
+             ('{"Series":{"Obs":[5]}}', "no_valid_observations"), (" ", "no_body")]
+    landed = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame(
+        [(i, "A", "p", str(i), "c", landed, 200, body) for i, (body, _) in enumerate(cases)],
+        "payload_id long, entity string, snapshot string, series string, series_id string, "
+        "landed_at timestamp, http_status int, body string")
+    assert {r.payload_id: r.reason for r in P.payload_status(df).collect()} == \
+        {i: reason for i, (_, reason) in enumerate(cases)}
+    rows = P.parse_series_payloads(df).collect()
+    assert sorted((int(r.series), r.value) for r in rows) == [(0, 1.5), (6, 1.5)]
+
+
+def test_catalogue_page_keeps_its_good_elements(spark):
+    # Made-up pages; the first has an element that is no object, the second text after its end.
+    pages = ['{"SeriesInfos":[7,{"seriesId":"a","spanishTitle":""}]}', '{"SeriesInfos":[{"seriesId":"b"}]} x']
+    df = spark.createDataFrame([(i, "ANNUAL", "p", b) for i, b in enumerate(pages)],
+                               "catalog_id long, frequency string, snapshot string, body string")
+    found = sorted(catalog.flatten_catalog(df).collect(), key=lambda r: r.position)
+    assert [(r.catalog_id, r.position, r.series_id, r.spanish_title) for r in found] == \
+        [(0, 1, None, None), (0, 2, "a", "")]
+
+
+def test_a_year_with_two_values_has_one_knot(spark):
+    rows = [("A", dt.date(2000, 1, 1), 90.0), ("A", dt.date(2000, 7, 1), 100.0), ("A", dt.date(2001, 1, 1), 104.0)]
+    knots = annual_knots(spark.createDataFrame(rows, "entity string, date date, value double"), ["entity"])
+    found = sorted(monotone_quarterly(knots, ["entity"]).collect(), key=lambda r: r.quarter)
+    assert [r.value for r in found[:5]] == pytest.approx([100, 101, 102, 103, 104])
+
+
+def test_ingest_writes_the_same_tables_again(spark, odd, tmp_path):
+    first = sorted(map(str, S.ingest_series(spark, odd, str(tmp_path)).collect()))
+    assert first == sorted(map(str, S.ingest_series(spark, odd, str(tmp_path)).collect()))
+    for name, job in [("identity", S.gdp_identity_check), ("series", S.series_rows)]:
+        assert spark.read.parquet(f"{tmp_path}/{name}").count() == job(spark, odd).count()
+    skipped = spark.read.parquet(f"{tmp_path}/skipped").count()
+    covered = spark.read.parquet(f"{tmp_path}/coverage").count()
+    requested = spark.read.parquet(f"{odd}/payloads.parquet").select("entity", "snapshot", "series")
+    assert skipped + covered == requested.distinct().count()

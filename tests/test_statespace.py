@@ -19,6 +19,15 @@ def test_random_walk_gap_is_bridged_linearly():
     assert a[:, 0] == pytest.approx([1.0, 2.0, 3.0, 4.0, 5.0], abs=1e-5)
 
 
+def test_singular_system_with_a_lagged_state():
+    # The second state repeats the first one period later and has no noise of its own.
+    y = np.array([[1.0, np.nan], [np.nan, np.nan], [3.0, np.nan]])
+    a, _ = rts_smooth(y, np.array([[1.0, 0.0], [1.0, 0.0]]), np.eye(2), np.diag([1.0, 0.0]),
+                      np.zeros((2, 2)), np.zeros(2), np.diag([1e6, 0.0]))
+    assert a[:, 0] == pytest.approx([1.0, 2.0, 3.0], abs=1e-4)
+    assert a[1:, 1] == pytest.approx([1.0, 2.0], abs=1e-4)
+
+
 def test_panels_smoothed_per_entity(spark):
     rows = [("A", 1, 1.0, None), ("A", 2, None, None), ("A", 3, 3.0, None),
             ("B", 1, 10.0, None), ("B", 2, 20.0, None)]
