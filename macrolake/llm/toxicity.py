@@ -1,8 +1,8 @@
 """Toxic documents and the sentences that make them so, learned from document labels.
 
-Labels mark whole documents, but a few sentences make a document toxic.  Each sentence
-has a probability from its words; a document is toxic unless all its sentences are
-clean (noisy-or).  Training on document labels through this rule finds the sentences.
+Labels mark whole documents, but a few sentences make a document toxic.  Each sentence,
+or part of a long one, has a probability from its words; a document is toxic unless all
+of them are clean (noisy-or).  Training on document labels through this rule finds the sentences.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ SAMPLE_PER_LABEL = 1000
 # A feature's log-likelihood ratio between toxic and clean documents, at least.
 LEAST_SURPRISE = 20.0
 THRESHOLD = 0.3
-# The log-odds of a sentence without telling words: nothing, even over a long text.
-CLEAN_SENTENCE = -12.0
+# Longer sentences are judged in parts, or faint signs would add up over a text without stops.
+PASSAGE_WORDS = 15
+# The log-odds of a passage without telling words: nothing, even over a long text.
+CLEAN_PASSAGE = -12.0
 CACHED_WORDS = 600_000
 
 # A sentence ends with a stop and white space, or with a line.
@@ -36,9 +38,19 @@ _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 _WORD = re.compile(r"[^\W_]+")
 
 
-def sentences(text: str) -> list[list[str]]:
-    """Each sentence's different lower-case words; an empty text is one empty sentence."""
-    return [list(dict.fromkeys(_WORD.findall(s))) for s in _SENTENCE_END.split(text.lower())]
+def passages(text: str) -> tuple[list[list[str]], list[int]]:
+    """Each passage's different lower-case words, and the number of its sentence.
+
+    A passage is a sentence or, of a longer one, `PASSAGE_WORDS` words in a row.  An empty
+    text is one empty passage.
+    """
+    found, numbers = [], []
+    for number, sentence in enumerate(_SENTENCE_END.split(text.lower())):
+        words = _WORD.findall(sentence)
+        for first in range(0, len(words) or 1, PASSAGE_WORDS):
+            found.append(list(dict.fromkeys(words[first:first + PASSAGE_WORDS])))
+            numbers.append(number)
+    return found, numbers
 
 
 def noisy_or(logits: np.ndarray, starts: np.ndarray, leak: float) -> np.ndarray:
@@ -81,7 +93,7 @@ def train_toxicity(texts: list[str], toxic: list[int], rounds: int = 200) -> dic
     index: dict[str, int] = {}
     words, lengths, counts = [], [], []
     for text in texts:
-        found = sentences(text)
+        found, _ = passages(text)
         counts.append(len(found))
         for s in found:
             parts = [w[k:k + WIDTH] for w in s for k in range(0, len(w), WIDTH)]
@@ -104,7 +116,7 @@ def train_toxicity(texts: list[str], toxic: list[int], rounds: int = 200) -> dic
     starts = np.cumsum(counts) - counts
     for _ in range(rounds):
         score = np.bincount(of_word, found_weights[column], len(index))
-        logits = CLEAN_SENTENCE + np.bincount(sentence, score[word], len(lengths))
+        logits = CLEAN_PASSAGE + np.bincount(sentence, score[word], len(lengths))
         found = np.clip(noisy_or(logits, starts, leak), 1e-9, 1 - 1e-9)
         push = np.where(truth == 1, (1 - found) / found, -1.0)
         slope = np.repeat(push, counts) / (1 + np.exp(-logits)) / len(texts)
@@ -156,19 +168,19 @@ def score_toxicity(docs: DataFrame, model: dict, id_col: str = "doc_id", text_co
         for rows in batches:
             for first in range(0, len(rows), 1000):
                 part = rows.iloc[first:first + 1000]
-                split = [sentences(t) for t in part["text"]]
+                split, numbers = zip(*[passages(t) for t in part["text"]])
                 if len(known) > CACHED_WORDS:
                     known.clear()
                 new = list({w for d in split for s in d for w in s if w not in known})
                 if new:
                     known.update(zip(new, word_scores(new, weights)[:, 0].tolist()))
-                logits = np.array([CLEAN_SENTENCE + sum([known[w] for w in s]) for d in split for s in d])
+                logits = np.array([CLEAN_PASSAGE + sum([known[w] for w in s]) for d in split for s in d])
                 counts = np.array([len(d) for d in split])
                 starts = np.cumsum(counts) - counts
                 worst = np.array([logits[a:a + n].argmax() for a, n in zip(starts, counts)])
                 yield pd.DataFrame({
                     "id": part["id"], "score": noisy_or(logits, starts, leak),
-                    "worst_sentence": worst,
+                    "worst_sentence": [n[w] for n, w in zip(numbers, worst)],
                     "worst_score": 1 / (1 + np.exp(-logits[starts + worst]))})
 
     rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
