@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import sys
 import uuid
 import zlib
@@ -135,7 +136,36 @@ class WordTokenizer:
         self.library = Tokenizer.from_str(vocabulary.decode())
         self.levels = max(1, (self.library.get_vocab_size() - 1).bit_length())
         self.words: dict[bytes, bytes] = {}
-        self.mark = re.compile(rb"(?<=[a-z])(?=[.,;:!?|]+$)")
+        self.ends = np.zeros(self.library.get_vocab_size(), bool)
+        for token, i in self.library.get_vocab().items():
+            self.ends[i] = token.endswith("</w>")
+        # Latin letters in UTF-8; marks are ASCII's, but for the apostrophe, which may
+        # belong to a letter, and those that enclose special tokens.
+        self.letters = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+        marks = re.escape("".join(c for c in string.punctuation if c not in "'<>")).encode()
+        self.mark = re.compile(
+            rb"(?:(?<=[a-z])|(?<=\xc3[\x9f-\xb6\xb8-\xbf]))(?=[" + marks + rb"]+$)")
+
+    def encode_parts(self, parts: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each part and its ids.
+
+        Parts of letters alone are tokenised many at once, which costs the library less, and
+        told apart by the tokens that end a word.
+        """
+        plain = [p for p in parts if self.letters.fullmatch(p)]
+        alone = [p for p in parts if not self.letters.fullmatch(p)]
+        runs = [plain[first:first + 1000] for first in range(0, len(plain), 1000)]
+        for run, found in zip(runs, self.library.encode_batch_fast(
+                [b" ".join(run).decode() for run in runs], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            if len(ends) == len(run):
+                data = ids.tobytes()
+                yield from zip(run, [data[a:b] for a, b in zip([0, *ends], ends)])
+            else:
+                alone += run
+        found = self.library.encode_batch_fast([p.decode() for p in alone], add_special_tokens=False)
+        yield from ((p, np.array(f.ids, "<u4").tobytes()) for p, f in zip(alone, found))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers.
@@ -152,9 +182,7 @@ class WordTokenizer:
             new = {w for words in split for w in words}
         parts = {w: self.mark.split(w) for w in new}
         alone = list({p for ps in parts.values() for p in ps if p not in known})
-        for part, found in zip(alone, self.library.encode_batch_fast(
-                [p.decode() for p in alone], add_special_tokens=False)):
-            known[part] = np.array(found.ids, "<u4").tobytes()
+        known.update(self.encode_parts(alone))
         for word, ps in parts.items():
             if len(ps) > 1:
                 known[word] = b"".join([known[p] for p in ps])

@@ -83,6 +83,11 @@ def test_token_shards_round_trip(spark, docs, empty):
     from tokenizers import Tokenizer
     vocabulary = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_str(vocabulary.decode())
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("abst'é»ßÉ²ªñ 1*.|<>&中 _e\u0301") for _ in range(rng.randrange(30))) for _ in range(4000)]
+    texts += ["x<|endoftext|>", "don't***", "a<|startoftext|>|", "été&&& ok's."]
+    for text, ids in zip(texts, token_store.WordTokenizer(vocabulary).encode([t.encode() for t in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
     path = f"{checkpoint_root(spark)}/shards-{uuid.uuid4().hex}"
     token_store.write_token_shards(docs, vocabulary, path)
     texts, start = _texts(docs), 0
