@@ -2,10 +2,12 @@
 
 1. Every document gets its set of shingles and a signature of 40 minhash bytes.
 2. Signatures are compared by a multi-index join.  They are split into 8 chunks of 5
-   bytes.  If two signatures differ in at most 15 places, some chunk differs in at most
-   one, so both have the same key when that place is left out: 5 keys for each chunk
-   find all such pairs.  A pair at the similarity threshold is further apart with a
-   probability of 1 in 9000.
+   bytes.  If some chunk differs in at most one place, both signatures have the same key
+   when that place is left out: there are 5 keys for each chunk.  A pair exactly at the
+   similarity threshold shares no key with a probability of 1 in 44,000 at 80 % and 1 in
+   1.8 million at 85 %; closer pairs are missed less often, and a much lower threshold
+   needs more chunks.  Pairs whose signatures differ in more places than a pair at the
+   threshold would in a million cases are not looked at further.
 3. Documents connected by such pairs form a family.  A family's full shingle sets are
    brought together once, in blocks of bounded size, and links are confirmed on them.
 4. Confirmed links give the components.
@@ -19,6 +21,7 @@ import sys
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -33,7 +36,6 @@ from macrolake.llm.components import connected_components
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNKS, PLACES = 8, 5
-MOST_ERRORS = 2 * CHUNKS - 1
 # Documents of a family's block; a task compares two blocks.
 BLOCK = 100
 
@@ -130,6 +132,16 @@ def chunk_keys(signed: DataFrame, left_out: range) -> DataFrame:
     return signed.select("*", F.explode(keys).alias("bucket"))
 
 
+def most_errors(percent: int) -> int:
+    """The places in which signatures of sets that are ``percent`` similar differ at most.
+
+    Such a pair differs in more with a probability below one in a million.
+    """
+    n, same = CHUNKS * PLACES, percent / 100
+    chance = [comb(n, k) * (1 - same) ** k * same ** (n - k) for k in range(n + 1)]
+    return next(k for k in range(n + 1) if sum(chance[k + 1:]) < 1e-6)
+
+
 def _errors() -> Column:
     """In how many places the signatures ``x`` and ``y`` differ, by the low six bits of each.
 
@@ -140,11 +152,11 @@ def _errors() -> Column:
                      + 0x3F3F3F3F3F3F3F3F).bitwiseAND(0x4040404040404040)) for j in range(PLACES)])
 
 
-def candidate_families(signed: DataFrame, similarity: float) -> DataFrame:
+def candidate_families(signed: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all ids that any pair of near signatures connects."""
-    near = ((F.col("x.n_shingles") >= F.col("y.n_shingles") * similarity)
-            & (F.col("y.n_shingles") >= F.col("x.n_shingles") * similarity)
-            & (_errors() <= MOST_ERRORS))
+    near = ((F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * percent)
+            & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * percent)
+            & (_errors() <= most_errors(percent)))
 
     # First each bucket's documents with its smallest id alone: this joins most of a large
     # group of near copies at a cost in proportion to its size.
@@ -270,7 +282,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     # Equal sets have equal signatures, so any row's will do.
     classes = (signed.filter("n_shingles > 0").groupBy("set_hash", "n_shingles", *places)
                .agg(F.min("id").alias("id")).checkpoint())
-    families = candidate_families(classes, percent / 100)
+    families = candidate_families(classes, percent)
     components = connected_components(confirmed_links(texts, families, words, percent))
     classes = classes.join(components, classes["id"] == components["node"], "left").select(
         "set_hash", F.coalesce("component", "id").alias("component_id")).checkpoint()

@@ -63,6 +63,14 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_at_the_threshold_are_all_found(spark):
+    # Each pair shares 40 of 50 shingles: exactly 80 %.
+    texts = [" ".join(f"w{k}x{i}" for i in range(n)) for k in range(3000) for n in (44, 54)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, percent=80)
+    assert found.filter("component_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_pieces_match_the_library_and_decode_to_the_text(docs, empty):
     import sentencepiece
     model = tokenizer_file("piece_bpe_32k.model")
