@@ -35,8 +35,9 @@ OUTPUT_COLUMNS = ["entity", "snapshot", "series", "series_id", "date", "value",
 def payload_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed payload files as a stream with the declared schema."""
+    # By default a file more than a week older than the newest one seen is passed over.
     reader = (spark.readStream.schema(SCHEMAS["payloads"]).format("parquet")
-              .option("pathGlobFilter", file_glob))
+              .option("pathGlobFilter", file_glob).option("maxFileAge", "100000d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing_dir)
@@ -91,18 +92,29 @@ def compact(spark: SparkSession, out_dir: str, target: str) -> None:
     read_current(spark, out_dir).write.mode("overwrite").partitionBy("snapshot").parquet(target)
 
 
+def _file_version(spark: SparkSession, path: str) -> str:
+    """Modification time and length of the file ``path``; empty for a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    status = place.getFileSystem(conf).getFileStatus(place)
+    return f"-{status.getModificationTime()}-{status.getLen()}" if status.isFile() else ""
+
+
 def stream_series_ingest(spark: SparkSession, root: str, name: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest what landed in the table ``payloads`` of ``root`` and return the current series table.
 
     The table may be one file or a folder of files of any name.  Output and progress lie
     under the shared checkpoint folder in a folder for ``name``, or for ``root`` if none is
-    given, so another call takes only files that landed since.
+    given, so another call takes only files that landed since.  A table of one file is
+    ingested anew when that file has been replaced.  In a folder, a file is known by its
+    name: corrections must land as new files.
     """
     key = name or hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
-    base = f"{checkpoint_root(spark)}/series-ingest-{key}"
+    version = _file_version(spark, table_path(root, "payloads"))
+    base = f"{checkpoint_root(spark)}/series-ingest-{key}{version}"
     # As a pattern: a stream takes a plain path for a folder, and the table may be a file.
-    query = start_ingest(payload_stream(spark, table_path(root, "payload[s]"),
+    query = start_ingest(payload_stream(spark, table_path(root, "payload[s]"), file_glob="*",
                                         max_files_per_trigger=max_files_per_trigger),
                          f"{base}/table", f"{base}/progress")
     query.awaitTermination()

@@ -67,3 +67,25 @@ def test_ingest_reads_a_folder_of_files_of_any_name_and_resumes(spark, sf01):
     _land(full.slice(half), folder, "part-00001")
     got, want = stream_series_ingest(spark, root), parse_series_payloads(spark, sf01)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ingest_takes_a_replaced_file_and_late_files_of_any_name(spark, sf01):
+    full = pq.read_table(os.path.join(sf01, "payloads.parquet"))
+    want, half = parse_series_payloads(spark, sf01), full.num_rows // 2
+    root = tempfile.mkdtemp(prefix="tables-")
+    _land(full.slice(0, half), root, "payloads")
+    stream_series_ingest(spark, root)
+    _land(full, root, "payloads")
+    got = stream_series_ingest(spark, root)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    root = tempfile.mkdtemp(prefix="tables-")
+    folder = os.path.join(root, "payloads.parquet")
+    os.mkdir(folder)
+    pq.write_table(full.slice(0, half), os.path.join(folder, "part-0"))
+    stream_series_ingest(spark, root)
+    pq.write_table(full.slice(half), os.path.join(folder, "part-1"))
+    month_ago = os.path.getmtime(os.path.join(folder, "part-0")) - 30 * 86400
+    os.utime(os.path.join(folder, "part-1"), (month_ago, month_ago))
+    got = stream_series_ingest(spark, root)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
