@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from macrolake.llm.common import read, tokenizer_file
 from macrolake.llm.exact_dedup import drop_exact_copies
-from macrolake.llm.language import UNDETERMINED, fit_languages, identify_languages
+from macrolake.llm.language import (
+    UNDETERMINED, fit_languages, predicted_language, train_language_model)
 from macrolake.llm.mixing import mix_sources, weight_three_one_two, write_order
 from macrolake.llm.near_dedup import near_duplicates
 from macrolake.llm.pieces import encode_documents
@@ -24,9 +25,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no text, or no letter in it."""
-    known = identify_languages(docs, fit_languages(docs)).filter(F.col("lang_pred") != UNDETERMINED)
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    """Drop documents without a recognisable language: no text, or no letter in it.
+
+    If no document has a label to learn from, all languages count as one.
+    """
+    model = fit_languages(docs)
+    if not model["labels"]:
+        model = train_language_model([], ["any"])
+    return docs.filter(predicted_language(spark, model) != UNDETERMINED).select(*COLUMNS)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

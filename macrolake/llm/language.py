@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolake.llm.common import DOCUMENT_COLUMNS, HELD_OUT, fold, read, whole_text
@@ -219,6 +219,20 @@ def identify_languages(docs: DataFrame, model: dict, id_col: str = "doc_id",
         "id", id_col)
 
 
+def predicted_language(spark: SparkSession, model: dict, text_col: str = "text") -> Column:
+    """The language that `identify_languages` predicts, as a column beside all others."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        labeller = LanguageLabeller(shared.value)
+        for texts in batches:
+            yield pd.Series([language for first in range(0, len(texts), BATCH_ROWS)
+                             for language in labeller.label(texts[first:first + BATCH_ROWS].tolist())[0]],
+                            dtype=object)
+
+    return F.pandas_udf(label, "string")(whole_text(text_col))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document, learned from those outside the held-out fold."""
     docs = read(spark, root, "documents", DOCUMENT_COLUMNS)
