@@ -22,17 +22,22 @@ from macrolake.llm.pieces import encode_documents
 from macrolake.session import checkpoint_root
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Ids from here on are given to documents that have none.
+FIRST_GIVEN_ID = 1 << 62
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: no text, or no letter in it.
 
-    If no document has a label to learn from, all languages count as one.
+    If no document has a label to learn from, all languages count as one.  Documents
+    without an id get one, as later stages tell documents apart by it.
     """
     model = fit_languages(docs)
     if not model["labels"]:
         model = train_language_model([], ["any"])
-    return docs.filter(predicted_language(spark, model) != UNDETERMINED).select(*COLUMNS)
+    given = F.lit(FIRST_GIVEN_ID) + F.monotonically_increasing_id()
+    return (docs.filter(predicted_language(spark, model) != UNDETERMINED)
+            .withColumn("doc_id", F.coalesce("doc_id", given)).select(*COLUMNS))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
