@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from macrolake.llm.common import read, whole_text
+from macrolake.llm.common import WORD, read, whole_text
 
 # Bundles hashed for each shard.
 BUNDLES_PER_SHARD = 256
@@ -42,16 +42,15 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id",
                   text_col: str = "text", overhead: int = 16) -> DataFrame:
     """Each document's shard and its place there.
 
-    Returns ``id_col``, ``size`` (UTF-8 bytes plus ``overhead``), ``tokens`` (white-space
-    characters plus one), ``text_crc32``, ``shard`` (from 0) and ``slot`` (gapless from 0
-    in each shard).  A null text counts as empty.  Rows that repeat an id are rows of
+    Returns ``id_col``, ``size`` (UTF-8 bytes plus ``overhead``), ``tokens`` (words),
+    ``text_crc32``, ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).  A null text counts as empty.  Rows that repeat an id are rows of
     their own.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     text = whole_text(text_col)
     rows = docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + overhead).cast("long").alias("size"),
-        (F.length(text) - F.length(F.translate(text, " \t\n\x0b\x0c\r", "")) + 1).alias("tokens"),
+        F.regexp_count(text, F.lit(WORD)).alias("tokens"),
         F.crc32(text).alias("text_crc32"), F.unhex(F.md5(text)).alias("content_hash"))
     # Texts are read once; what follows reads some 50 bytes a document.
     rows = rows.checkpoint()

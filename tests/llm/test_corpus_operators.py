@@ -153,6 +153,8 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, empty):
         slots = sorted(r.slot for r in found if r.shard == s)
         assert slots == list(range(len(slots)))
     assert sharding.assign_shards(docs, 3).count() == docs.count()
+    spaced = spark.createDataFrame([(1, "a\n\n\n        b  c\t"), (2, None)], "doc_id long, text string")
+    assert {r.doc_id: r.tokens for r in sharding.assign_shards(spaced, 2).collect()} == {1: 3, 2: 0}
     assert sharding.assign_shards(empty, 3).count() == 0
 
 
