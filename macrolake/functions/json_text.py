@@ -6,22 +6,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _enclosed(body: Column, kind: T.DataType) -> Column:
-    """``body`` parsed as ``kind`` inside an object of ours that ends with the field ``end``.
+    """``body`` parsed as ``kind``: the only item of the list ``text`` in an object of ours.
 
-    The parser stops after the first complete value, so text after it would pass unseen;
-    inside the object such text is an error, or ``end`` is never reached.
+    The parser stops after the first complete value, so text after it would pass unseen.
+    Inside the list such text is an error, or a second item, or the field ``end`` after the
+    list is never reached.
     """
-    schema = T.StructType([T.StructField("text", kind), T.StructField("end", T.IntegerType())])
-    return F.from_json(F.concat(F.lit('{"text":'), body, F.lit(',"end":1}')), schema, _OPTIONS)
+    schema = T.StructType([T.StructField("text", T.ArrayType(kind)), T.StructField("end", T.IntegerType())])
+    return F.from_json(F.concat(F.lit('{"text":['), body, F.lit('],"end":1}')), schema, _OPTIONS)
+
+
+def _is_whole(parsed: Column) -> Column:
+    """Whether `_enclosed` found one value of its kind and nothing else."""
+    return parsed.getField("end").isNotNull() & (F.size(parsed.getField("text")) == 1)
 
 
 def is_json(body: Column) -> Column:
     """Whether ``body`` is one JSON value and nothing else; false for NULL."""
-    return F.coalesce(_enclosed(body, T.StringType()).getField("end").isNotNull(), F.lit(False))
+    return F.coalesce(_is_whole(_enclosed(body, T.StringType())), F.lit(False))
 
 
 def object_array(body: Column, path: list[str], element: T.StructType) -> Column:
@@ -38,11 +44,12 @@ def object_array(body: Column, path: list[str], element: T.StructType) -> Column
         return _enclosed(body, kind)
 
     def found(parsed: Column) -> Column:
-        for name in ["text", *path]:
-            parsed = parsed.getField(name)
-        return parsed
+        value = F.get(parsed.getField("text"), F.lit(0))
+        for name in path:
+            value = value.getField(name)
+        return value
 
     one_by_one = F.transform(found(parse(T.StringType())), lambda e: F.from_json(e, element, _OPTIONS))
     # The lambda names the parsed text, so it is parsed once for both its uses.
     return F.element_at(F.transform(F.array(parse(element)), lambda p: F.when(
-        p.getField("end").isNotNull(), F.coalesce(found(p), one_by_one))), 1)
+        _is_whole(p), F.coalesce(found(p), one_by_one))), 1)

@@ -8,6 +8,7 @@ every region and every pull; nothing is collected to the driver.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from macrolake.operators.quality import coverage, identity_residuals
 from macrolake.operators.timeseries import annual_knots, monotone_quarterly, resample_mean
 from macrolake.session import checkpoint_root
 from macrolake.sources import payloads as P
-from macrolake.sources.files import write_snapshot
 from macrolake.sources.tables import read_table
+from macrolake.sources.versioned import read_versioned, replace_partitions, upsert
 
 # Series the observables and calibration jobs cannot do without.
 REQUIRED_SERIES = ["pib", "cpr", "cog", "fbkf", "vax", "xbs", "ibs", "deflator",
@@ -315,10 +316,33 @@ def duplicate_series_keys(spark: SparkSession, root: str) -> DataFrame:
     return out.where(F.col("n_rows") > 1)
 
 
-def merge_series_vintages(spark: SparkSession, root: str) -> DataFrame:
-    """Current series table: per entity, series and date, the value of the newest snapshot."""
-    rows = series_rows(spark, root)
-    return merge_vintages(rows)
+def merge_series_vintages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Merge all pulls into the current series table: the newest pull's value of each date.
+
+    The table lies in ``folder`` (a new one under the shared checkpoint folder by default)
+    and is keyed by entity, series and date.  Another run with the same folder adds what
+    has landed since: it rewrites only the buckets with changed rows, can be repeated at
+    no harm, and readers see all of it or nothing (see ``sources.versioned``).  A date that
+    a later pull lacks keeps its last value.
+    """
+    folder = folder or f"{checkpoint_root(spark)}/current-series-{uuid.uuid4().hex}"
+    return merge_pulls(series_rows(spark, root), folder)
+
+
+def merge_pulls(rows: DataFrame, folder: str) -> DataFrame:
+    """Merge parsed ``rows`` of any pulls into the current series table in ``folder``."""
+    values = ["value", "series_id", "status", "snapshot"]
+    updates = rows.groupBy("entity", "series", "date").agg(
+        F.max_by(F.struct(*values), "snapshot").alias("newest"),
+        F.array_sort(F.collect_set("snapshot")).alias("snapshots"), F.lit(True).alias("is_new"))
+    # Of two rows from the same pull, the one being merged replaces the one held.
+    order = F.struct("newest.snapshot", "is_new")
+    table = upsert(updates, folder, ["entity", "series", "date"], {
+        "newest": F.max_by("newest", order),
+        "snapshots": F.array_sort(F.array_distinct(F.flatten(F.collect_list("snapshots")))),
+        "is_new": F.lit(False)})
+    return table.select("entity", "series", "date", "newest.*", F.col("snapshots")[0].alias("first_snapshot"),
+                        F.size("snapshots").cast("bigint").alias("n_vintages"))
 
 
 def merge_vintages(rows: DataFrame) -> DataFrame:
@@ -412,22 +436,24 @@ def quarterly_population(spark: SparkSession, root: str, series: str = "populati
 
 
 def ingest_series(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Write the series table and its reports, a partition for each pull; return the table.
+    """Write the series table and its reports, a partition for each pull; return the input's pulls.
 
     ``folder`` (by default one for ``root`` under the shared checkpoint folder) gets the
     tables ``series``, ``skipped`` (requested series without observations), ``coverage``
     (count, first and last date of each series) and ``identity`` (largest residual of the
-    output identity).  Another run replaces the pulls it holds and leaves others alone.
+    output identity).  Another run replaces the pulls it holds, also where nothing is left
+    to report, and leaves others alone.  ``read_versioned`` reads each table.
     """
     if folder is None:
         folder = f"{checkpoint_root(spark)}/series-{hashlib.sha256(root.encode()).hexdigest()[:16]}"
-    rows = series_rows(spark, root)
-    # Few files for each pull, several where one is large.
-    write_snapshot(rows.hint("rebalance", "snapshot"), f"{folder}/series")
-    written = spark.read.schema(rows.schema).parquet(f"{folder}/series").select(*rows.columns)
     key = ["entity", "snapshot", "series"]
     requested = read_table(spark, root, "payloads", key).distinct()
-    write_snapshot(requested.join(written, key, "left_anti"), f"{folder}/skipped")
-    write_snapshot(coverage(written, key), f"{folder}/coverage")
-    write_snapshot(identity_check(identity_by_date(written), ["pib", *GDP_IDENTITY]), f"{folder}/identity")
+    pulls = [r[0] for r in requested.select("snapshot").distinct().collect()]
+    replace_partitions(series_rows(spark, root), f"{folder}/series", "snapshot", pulls)
+    written = read_versioned(spark, f"{folder}/series", pulls)
+    for report, rows in {
+            "skipped": requested.join(written, key, "left_anti"),
+            "coverage": coverage(written, key),
+            "identity": identity_check(identity_by_date(written), ["pib", *GDP_IDENTITY])}.items():
+        replace_partitions(rows, f"{folder}/{report}", "snapshot", pulls)
     return written

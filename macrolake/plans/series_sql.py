@@ -46,7 +46,7 @@ counts AS (
   SELECT payload_id, count(*) AS n, min(date) AS f, max(date) AS l FROM kept GROUP BY payload_id)
 SELECT DISTINCT d.payload_id, d.entity, d.snapshot, d.series, d.http_status,
   CASE WHEN d.http_status <> 200 THEN 'http_error'
-       WHEN d.body IS NULL OR trim(d.body) = '' THEN 'no_body'
+       WHEN d.body IS NULL OR d.body = '' THEN 'no_body'
        WHEN NOT json_valid(d.body) THEN 'malformed'
        WHEN json_type(d.body, '$.Series.Obs') IS DISTINCT FROM 'ARRAY'
             OR json_array_length(d.body, '$.Series.Obs') = 0 THEN 'no_observations'

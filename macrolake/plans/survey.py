@@ -129,6 +129,39 @@ def targets_table(hh: DataFrame) -> DataFrame:
         "weight_dropped")
 
 
+def survey_target_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Standard errors of the pooled targets under rule ``wealth``, per entity and wave.
+
+    Each target is a ratio of weighted sums.  ``within`` is its sampling variance by
+    linearisation, averaged over imputations; ``between`` is the variance of the estimate
+    from one imputation to the next; ``se`` combines them.  Scaling all weights changes
+    nothing.
+    """
+    f, liquid = F.col("factor"), F.col("net_liquid_assets")
+    rows = households(spark, root).where(kept_by_rule("wealth") & (f > 0)).select(*GROUP_IMP, F.inline(F.array(
+        F.struct(F.lit("borrower_share").alias("target"), (f * F.col("borrower").cast("double")).alias("fa"),
+                 F.when(liquid.isNotNull(), f).alias("fb")),
+        F.struct(F.lit("liquidity"), f * F.coalesce(liquid, F.lit(0.0)),
+                 f * F.coalesce("net_illiquid_assets", F.lit(0.0)))))).where(F.col("fb").isNotNull())
+    keys = [*GROUP_IMP, "target"]
+    ratios = rows.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.sum("fb").alias("base"),
+        F.try_divide(F.sum("fa"), F.sum("fb")).alias("ratio"))
+    residual = F.col("fa") - F.col("ratio") * F.col("fb")
+    n = F.first("n")
+    per_imp = rows.join(ratios, keys).groupBy(*keys).agg(
+        F.first("ratio").alias("ratio"),
+        (F.try_divide(n, n - 1) * F.try_divide(F.sum(residual * residual), F.first(F.col("base") * F.col("base")))
+         ).alias("variance"))
+    m = F.col("n_imp")
+    pooled = pool_imputations(per_imp, [*GROUP, "target"], ["ratio", "variance"]).join(
+        per_imp.groupBy(*GROUP, "target").agg(F.var_samp("ratio").alias("between")), [*GROUP, "target"])
+    between = F.when(F.col("ratio").isNotNull(), F.col("between"))
+    return pooled.select(
+        *GROUP, "target", "n_imp", F.col("ratio").alias("estimate"), F.col("variance").alias("within"),
+        between.alias("between"), F.sqrt(F.col("variance") + (1 + 1 / m) * between).alias("se"))
+
+
 def survey_wave_changes(spark: SparkSession, root: str) -> DataFrame:
     """Change of the pooled targets between consecutive survey waves, per entity and rule.
 

@@ -266,3 +266,29 @@ SELECT entity, rule, prev_wave, wave, prev_borrower_share, borrower_share,
   prev_liquidity, liquidity, liquidity - prev_liquidity AS liquidity_change
 FROM paired WHERE prev_wave IS NOT NULL
 """
+
+SURVEY_TARGET_ERRORS_SQL = f"""WITH {CLEAN_CTE},
+used AS (
+  SELECT entity, wave, imp, 'borrower_share' AS target, factor AS f,
+    CAST(borrower AS INTEGER) AS a, 1.0 AS b
+  FROM flags WHERE keep_wealth AND factor > 0 AND net_liquid_assets IS NOT NULL
+  UNION ALL
+  SELECT entity, wave, imp, 'liquidity', factor, coalesce(net_liquid_assets, 0),
+    coalesce(net_illiquid_assets, 0)
+  FROM flags WHERE keep_wealth AND factor > 0),
+ratios AS (
+  SELECT entity, wave, imp, target, count(*) AS n, sum(f * b) AS base,
+    sum(f * a) / nullif(sum(f * b), 0) AS r
+  FROM used GROUP BY ALL),
+per_imp AS (
+  SELECT entity, wave, imp, target, r,
+    any_value(n) / nullif(any_value(n) - 1, 0) * sum(pow(f * (a - r * b), 2)) / nullif(any_value(base * base), 0) AS u
+  FROM used JOIN ratios USING (entity, wave, imp, target) GROUP BY entity, wave, imp, target, r),
+pooled AS (
+  SELECT entity, wave, target, count(*) AS n_imp,
+    CASE WHEN count(r) = count(*) THEN avg(r) END AS estimate,
+    CASE WHEN count(u) = count(*) THEN avg(u) END AS within,
+    CASE WHEN count(r) = count(*) THEN var_samp(r) END AS between_imps
+  FROM per_imp GROUP BY entity, wave, target)
+SELECT entity, wave, target, n_imp, estimate, within, between_imps AS "between",
+  sqrt(within + (1 + 1.0 / n_imp) * between_imps) AS se FROM pooled"""

@@ -196,14 +196,3 @@ def read_workbook_cells(spark: SparkSession, base: str, pattern: str = "*.xlsx")
 def write_clean_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a headered CSV (missing values written empty)."""
     df.write.mode("overwrite").option("header", True).csv(path)
-
-
-def write_snapshot(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
-    """Write one pull into its own ``snapshot=...`` folders, leaving other pulls untouched.
-
-    Dynamic partition overwrite (a library session default) replaces only the
-    partitions present in ``df``, so re-running a pull rewrites that pull alone.
-    """
-    cols = partition_cols or ["snapshot"]
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))

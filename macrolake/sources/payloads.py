@@ -134,7 +134,7 @@ def payload_status(payloads: DataFrame) -> DataFrame:
     obs = F.col("obs")
     n_kept = F.coalesce(F.size("kept"), F.lit(0))
     reason = (F.when(F.col("http_status") != 200, "http_error")
-              .when(body.isNull() | (F.trim(body) == ""), "no_body")
+              .when(body.isNull() | (body == ""), "no_body")
               .when(obs.isNull() & ~is_json(body), "malformed")
               .when(obs.isNull() | (F.size(obs) == 0), "no_observations")
               .when(n_kept == 0, "no_valid_observations")

@@ -69,20 +69,6 @@ def test_survey_files_round_trip_with_missing_columns(spark, tmp_path):
     assert got["act_vp"].isna().all()
 
 
-def test_snapshot_write_replaces_only_its_own_pull(spark, tmp_path):
-    target = str(tmp_path / "series")
-    rows = spark.createDataFrame([("AA", "20240101_000000", "pib", 1.0),
-                                  ("AA", "20240201_000000", "pib", 2.0)],
-                                 "entity string, snapshot string, series string, value double")
-    FS.write_snapshot(rows, target)
-    again = spark.createDataFrame([("AA", "20240201_000000", "pib", 5.0)],
-                                  "entity string, snapshot string, series string, value double")
-    FS.write_snapshot(again, target)
-    back = spark.read.parquet(target).select("snapshot", "value")
-    assert sorted(tuple(r) for r in back.collect()) == [("20240101_000000", 1.0),
-                                                        ("20240201_000000", 5.0)]
-
-
 def test_clean_csv_write_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(2001, 1.5), (2002, None)], "year int, k double")
     target = str(tmp_path / "out")

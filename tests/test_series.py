@@ -11,6 +11,8 @@ from macrolake.plans import catalog
 from macrolake.plans import series as S
 from macrolake.plans import series_sql as Q
 from macrolake.sources import payloads as P
+from macrolake.sources.tables import SCHEMAS
+from macrolake.sources.versioned import read_versioned
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -51,8 +53,10 @@ def test_damaged_bodies_lose_only_what_is_damaged(spark):
     cases = [(whole, "ok"), (whole + " x", "malformed"), (whole + whole, "malformed"),
              (whole + "} x", "malformed"), (whole.replace('"', "'"), "malformed"),
              (whole[:-3], "malformed"), ('{"Series":{"Obs":[5,null,"x",[1],%s]}}' % GOOD, "ok"),
+             (whole + ',"x":{}', "malformed"), (whole[:-1] + ',"x":NaN}', "malformed"),
+             (whole + ',"end":1', "malformed"), ("", "no_body"), (None, "no_body"), ("null", "no_observations"),
              ("[1]", "no_observations"), ('{"Series":{"Obs":5}}', "no_observations"),
-             ('{"Series":{"Obs":[5]}}', "no_valid_observations"), (" ", "no_body")]
+             ('{"Series":{"Obs":[5]}}', "no_valid_observations"), (" ", "malformed")]
     landed = dt.datetime(2024, 1, 1)
     df = spark.createDataFrame(
         [(i, "A", "p", str(i), "c", landed, 200, body) for i, (body, _) in enumerate(cases)],
@@ -85,8 +89,28 @@ def test_ingest_writes_the_same_tables_again(spark, odd, tmp_path):
     first = sorted(map(str, S.ingest_series(spark, odd, str(tmp_path)).collect()))
     assert first == sorted(map(str, S.ingest_series(spark, odd, str(tmp_path)).collect()))
     for name, job in [("identity", S.gdp_identity_check), ("series", S.series_rows)]:
-        assert spark.read.parquet(f"{tmp_path}/{name}").count() == job(spark, odd).count()
-    skipped = spark.read.parquet(f"{tmp_path}/skipped").count()
-    covered = spark.read.parquet(f"{tmp_path}/coverage").count()
+        assert read_versioned(spark, f"{tmp_path}/{name}").count() == job(spark, odd).count()
+    skipped = read_versioned(spark, f"{tmp_path}/skipped").count()
+    covered = read_versioned(spark, f"{tmp_path}/coverage").count()
     requested = spark.read.parquet(f"{odd}/payloads.parquet").select("entity", "snapshot", "series")
     assert skipped + covered == requested.distinct().count()
+
+
+def test_ingest_forgets_a_gap_once_it_is_filled(spark, tmp_path):
+    """A series that comes with a later run is no longer reported; other pulls stay but don't come back."""
+    landed = dt.datetime(2024, 1, 1)
+    whole = '{"Series":{"Obs":[%s]}}' % GOOD
+
+    def run(name, rows):
+        payloads = spark.createDataFrame(
+            [(i, "A", pull, series, "c", landed, landed, 200, body) for i, (pull, series, body) in enumerate(rows)],
+            SCHEMAS["payloads"])
+        payloads.write.parquet(str(tmp_path / name / "payloads.parquet"))
+        return S.ingest_series(spark, str(tmp_path / name), str(tmp_path / "tables"))
+
+    run("first", [("1", "pib", whole), ("2", "pib", None)])
+    assert [r.series for r in read_versioned(spark, f"{tmp_path}/tables/skipped").collect()] == ["pib"]
+    again = run("second", [("2", "pib", whole)])
+    assert read_versioned(spark, f"{tmp_path}/tables/skipped").count() == 0
+    assert [r.snapshot for r in again.collect()] == ["2"]
+    assert read_versioned(spark, f"{tmp_path}/tables/series").count() == 2
