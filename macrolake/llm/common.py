@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import sys
 import types
@@ -49,13 +51,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 def worker_cache(key: str, make: Callable[[], object]) -> object:
-    """An object kept for the life of a Python worker process, made on first use.
+    """An object kept in a Python worker process until another one is asked for.
 
     Functions shipped by value get fresh globals in every task, so what should
-    outlive a task (a loaded vocabulary, words already encoded) is kept here.
+    outlive a task (a loaded vocabulary, words already encoded) is kept here.  Workers
+    also outlive stages: before a new object is made, what earlier stages left in memory
+    is given back to the machine.
     """
     store = sys.modules.setdefault("_macrolake_worker_cache",
                                    types.ModuleType("_macrolake_worker_cache"))
-    if not hasattr(store, key):
-        setattr(store, key, make())
-    return getattr(store, key)
+    if getattr(store, "key", None) != key:
+        store.key = store.kept = None
+        gc.collect()
+        if sys.platform == "linux":
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # other C libraries lack it
+            if trim:
+                trim(0)
+        store.key, store.kept = key, make()
+    return store.kept

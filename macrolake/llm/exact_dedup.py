@@ -44,11 +44,17 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       keep: str = "smallest") -> DataFrame:
     """``docs`` with one row of each class of equal texts, all columns unchanged.
 
-    Where several rows repeat the id that stays, all of them stay.
+    The row of the smallest (or largest) id stays.  Where rows repeat that id, the one
+    whose columns sort first (or last) stays; rows without an id go before others.
     """
-    kept = (exact_classes(docs, id_col, text_col, keep).filter("kept")
-            .select(F.col(id_col).alias("_kept_id")).distinct())
-    return docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi")
+    pick, has_id = (F.min, F.col(id_col).isNull()) if keep == "smallest" else (F.max, F.col(id_col).isNotNull())
+    others = F.struct(*[F.col(c) for c in docs.columns if c != text_col])
+    row = F.struct(has_id, id_col, others.alias("others"), F.col(text_col).isNull().alias("is_null"))
+    text = whole_text(text_col)
+    stays = docs.groupBy(F.unhex(F.md5(text)).alias("content_hash"), text.alias("whole")).agg(pick(row).alias("row"))
+    return stays.select(*[
+        F.when(~F.col("row.is_null"), F.col("whole")).alias(c) if c == text_col else F.col("row.others")[c].alias(c)
+        for c in docs.columns])
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,6 @@ probability over its words.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 
@@ -31,8 +30,6 @@ CACHED_WORDS = 250_000
 # Documents decoded together.
 BATCH_ROWS = 1500
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def label_probabilities(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
                         ) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +166,7 @@ class LanguageLabeller:
         if new:
             self.scores = np.concatenate([self.scores, word_scores(new, self.model["weights"])])
             self.letters = np.concatenate(
-                [self.letters, [_LETTER.search(w) is not None for w in new]]).astype(bool)
+                [self.letters, [any(map(str.isalpha, w)) for w in new]]).astype(bool)
         return np.array(found, np.int64)
 
     def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -84,26 +84,25 @@ def choose_blocks(blocks: list[tuple[int, int]], target: float) -> list[int]:
     return drawn
 
 
-def mix_sources(docs: DataFrame, weigh: Callable[[int], float], share: float = 1.5,
-                most: float = 2.0, shards: int = 64, seed: int = 0, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Which documents a mixture takes, how often and for which output shard.
+def _place(id_col: str, source_col: str, seed: int) -> list:
+    """A document's source and its block there; rows that repeat an id share them."""
+    block = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(BLOCKS)).cast("int")
+    return [F.col(source_col).alias("source"), block.alias("block")]
+
+
+def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``rows``, which have ``source`` and ``block``, with what `plan_mixture` says of them."""
+    # One row per block of each source: bounded, so safe to broadcast.
+    return rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("from_source"))
+                     & (F.col("block") == F.col("from_block")))
 
-    ``weigh(i)`` is the weight of the i-th source by code point, null last; the mixture
-    has ``share`` times the words of all documents and no source above ``most`` (a whole
-    number) times its own.  Returns one row per input row: ``id_col``, ``size`` (words;
-    null text: 0), ``source_size``, ``target``, ``taken`` (words taken, repeats counted)
-    and ``draws``, an array with the output shard of each copy, empty if none is taken.
-    The same rows and seed give the same mixture, however they are partitioned.  Rows
-    that repeat an id fall into one block.  An empty table gives an empty result.
-    """
-    spark = docs.sparkSession
-    rows = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        F.regexp_count(whole_text(text_col), F.lit(WORD)).cast("long").alias("size"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(BLOCKS)).cast("int").alias("block"))
-    rows = rows.checkpoint()
 
+def plan_mixture(rows: DataFrame, weigh: Callable[[int], float], share: float = 1.5,
+                 most: float = 2.0, shards: int = 64, seed: int = 0) -> DataFrame:
+    """How often and for which output shards each block is drawn.
+
+    ``rows`` has ``source``, ``block`` and ``size``; see `mix_sources` for the rest.
+    """
     totals: dict[str | None, list[tuple[int, int]]] = {}
     for source, block, size in sorted(
             rows.groupBy("source", "block").agg(F.sum("size")).collect(),
@@ -127,26 +126,49 @@ def mix_sources(docs: DataFrame, weigh: Callable[[int], float], share: float = 1
         for block, shard in zip(drawn[k], np.repeat(np.arange(shards), quotas[:, k]).tolist()):
             shard_of[block].append(shard)
         plan += [(source, b, sizes[k], targets[k], s) for b, s in shard_of.items()]
-    plan = spark.createDataFrame(
+    return rows.sparkSession.createDataFrame(
         plan, "from_source string, from_block int, source_size long, target double, draws array<int>")
-    # One row per block of each source: bounded, so safe to broadcast.
-    return (rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("from_source"))
-                      & (F.col("block") == F.col("from_block")))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                    (F.col("size") * F.size("draws")).alias("taken"), "draws"))
 
 
-def write_order(mixed: DataFrame, docs: DataFrame, seed: int = 0, id_col: str = "doc_id"
-                ) -> DataFrame:
-    """The mixture's rows: ``docs`` repeated as drawn, by shard, shuffled within each.
+def _sizes(docs: DataFrame, seed: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    return docs.select(
+        F.col(id_col).alias("id"), *_place(id_col, source_col, seed),
+        F.regexp_count(whole_text(text_col), F.lit(WORD)).cast("long").alias("size")).checkpoint()
+
+
+def mix_sources(docs: DataFrame, weigh: Callable[[int], float], share: float = 1.5,
+                most: float = 2.0, shards: int = 64, seed: int = 0, id_col: str = "doc_id",
+                text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """Which documents a mixture takes, how often and for which output shard.
+
+    ``weigh(i)`` is the weight of the i-th source by code point, null last; the mixture
+    has ``share`` times the words of all documents and no source above ``most`` (a whole
+    number) times its own.  Returns one row per input row: ``id_col``, ``size`` (words;
+    null text: 0), ``source_size``, ``target``, ``taken`` (words taken, repeats counted)
+    and ``draws``, an array with the output shard of each copy, empty if none is taken.
+    The same rows and seed give the same mixture, however they are partitioned.  Rows
+    that repeat an id fall into one block.  An empty table gives an empty result.
+    """
+    rows = _sizes(docs, seed, id_col, text_col, source_col)
+    return _with_plan(rows, plan_mixture(rows, weigh, share, most, shards, seed)).select(
+        F.col("id").alias(id_col), "size", "source_size", "target",
+        (F.col("size") * F.size("draws")).alias("taken"), "draws")
+
+
+def write_order(docs: DataFrame, weigh: Callable[[int], float], share: float = 1.5,
+                most: float = 2.0, shards: int = 64, seed: int = 0, id_col: str = "doc_id",
+                text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of the mixture of `mix_sources`: ``docs`` repeated as drawn, shuffled in each shard.
 
-    ``mixed`` comes from `mix_sources` over the same ``docs``; ids must not repeat.
+    Every row is drawn for itself, also where rows repeat an id or have none.
     """
-    copies = mixed.select(F.col(id_col).alias("_id"), F.posexplode("draws").alias("_copy", "_shard"))
-    return (docs.join(copies, docs[id_col] == F.col("_id"))
-            .repartition("_shard")
-            .sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_id", "_copy"), "_id")
-            .select(*docs.columns))
+    plan = plan_mixture(_sizes(docs, seed, id_col, text_col, source_col), weigh, share, most, shards, seed)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"),
+                        *_place(id_col, source_col, seed))
+    return (_with_plan(whole, plan).select("doc", "id", F.posexplode("draws").alias("copy", "shard"))
+            .repartition("shard")
+            .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "id", "copy"), "id")
+            .select("doc.*"))
 
 
 def weight_three_one_two(i: int) -> float:

@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPACE = "▁"
 
 # Words a worker keeps encoded (some 200 bytes each), and text a worker returns at once.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 BATCH_BYTES = 4_000_000
 
 

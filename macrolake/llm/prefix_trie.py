@@ -76,6 +76,8 @@ def _halve(blocks: DataFrame, half: int) -> tuple[DataFrame, DataFrame]:
 
 def _subtree_sums(nodes: DataFrame, levels: int, values: list[str]) -> DataFrame:
     """``nodes`` with each of ``values`` summed over the node and all below it."""
+    if not levels:
+        return nodes
     sums = [F.sum(v).alias(v) for v in values]
     at = F.col("depth") - 1
 
@@ -101,8 +103,6 @@ def _subtree_sums(nodes: DataFrame, levels: int, values: list[str]) -> DataFrame
                 top_of(level).alias("conv_id"), (F.col("depth") - (1 << level)).alias("depth"), *values)
             here = here.union(handed).union(higher)
         handed = here.groupBy(*NODE).agg(*sums).checkpoint()
-    if handed is None:
-        return nodes
     return nodes.union(handed.select(*[
         F.col(c) if c in handed.columns else F.lit(None).cast(nodes.schema[c].dataType).alias(c)
         for c in nodes.columns])).groupBy(*NODE).agg(

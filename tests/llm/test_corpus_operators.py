@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from macrolake.llm import (
     chat_format, exact_dedup, language, mixing, near_dedup, nearest, pieces, sharding, token_store,
@@ -142,6 +143,19 @@ def test_mixture_meets_its_targets(spark, empty):
     assert mixing.mix_sources(empty, mixing.weight_three_one_two).count() == 0
 
 
+def test_repeated_rows_are_mixed_and_dropped_one_by_one(spark):
+    rows = [(1, "a b", "en", "s", None, "x"), (1, "a b", "en", "s", None, "x"), (1, "c d", "en", "s", None, "x"),
+            (None, "e", "en", None, None, "y"), (2, None, "en", "s", None, "x"), (3, "", "en", "s", None, "x")]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns({c: F.lit(0) for c in ("copy", "shard", "block", "source_size")})
+    kept = exact_dedup.drop_exact_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == [
+        ("1", "a b"), ("1", "c d"), ("2", None), ("None", "e")]
+    docs = docs.filter("text <> ''")
+    mixed = mixing.write_order(docs, mixing.weight_three_one_two, share=2.0)
+    assert sorted(map(str, mixed.collect())) == sorted(map(str, docs.union(docs).collect()))
+
+
 def test_shards_are_even_and_keep_copies_together(spark, docs, empty):
     rows = [(i, _text(i // 2, 30), "en", "s", None, "x") for i in range(600)]
     found = sharding.assign_shards(spark.createDataFrame(rows, SCHEMA), 5).collect()
@@ -179,7 +193,7 @@ def test_languages_of_mixed_and_odd_texts(spark, docs, empty):
     rng = random.Random(1)
     texts = [" ".join(rng.choice(w) for _ in range(40)) for w in (one, two) * 30]
     model = language.train_language_model(texts, ["en", "es"] * 30)
-    labels, scores = language.LanguageLabeller(model).label([*texts, "", "12 !!", "the that " * 9 + "ñoza " * 6])
+    labels, scores = language.LanguageLabeller(model).label([*texts, "", "12 !! ½ ² ①", "the that " * 9 + "ñoza " * 6])
     assert list(labels) == ["en", "es"] * 30 + ["und", "und", "en"]
     assert 0.6 < scores[-1] < 0.9
     assert {r.doc_id for r in language.identify_languages(docs, model).filter("lang_pred = 'und'").collect()} \
