@@ -16,7 +16,7 @@ from macrolake.llm.common import read, tokenizer_file
 from macrolake.llm.exact_dedup import drop_exact_copies
 from macrolake.llm.language import (
     UNDETERMINED, fit_languages, predicted_language, train_language_model)
-from macrolake.llm.mixing import mix_sources, weight_three_one_two, write_order
+from macrolake.llm.mixing import weight_three_one_two, write_order
 from macrolake.llm.near_dedup import near_duplicates
 from macrolake.llm.pieces import encode_documents
 from macrolake.session import checkpoint_root
@@ -53,7 +53,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that the sources' words meet their weights."""
-    return write_order(mix_sources(docs, weight_three_one_two), docs).select(*COLUMNS)
+    return write_order(docs, weight_three_one_two).select(*COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
