@@ -8,7 +8,9 @@ PANEL_CTE = PARSED_ROWS_CTE + """,
 cap_cells AS (
   SELECT split_part(file_path, '/', 2) AS entity, * FROM sheet_cells
   WHERE file_path LIKE 'capital/%' AND sheet_idx IN (1, 2) AND row_num >= 9 AND col_num IN (1, 5)),
-cap_latest AS (SELECT entity, max(file_path) AS file_path FROM cap_cells GROUP BY entity),
+cap_latest AS (
+  SELECT split_part(file_path, '/', 2) AS entity, max(file_path) AS file_path FROM sheet_cells
+  WHERE file_path LIKE 'capital/%' GROUP BY 1),
 cap_rows AS (
   SELECT c.entity, c.sheet_idx, c.row_num,
     max(CASE WHEN col_num = 1 THEN cell_text END) AS ytext,

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolake.operators.observables import (
-    ANCHOR_SERIES, OBSERVABLE_COLUMNS, observables_matrix, quarterly_wide)
+    ANCHOR_SERIES, MONTHLY_SERIES, OBSERVABLE_COLUMNS, QUARTERLY_SERIES, observables_matrix,
+    quarterly_wide)
 from macrolake.operators.quality import finite_coverage
 from macrolake.operators.statespace import kalman_smooth, kalman_smooth_local_level
 from macrolake.operators.timeseries import annual_knots, monotone_quarterly
@@ -23,6 +24,8 @@ from macrolake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+INPUT_SERIES = [*QUARTERLY_SERIES, *MONTHLY_SERIES, "population"]
+
 
 def population_path(rows: DataFrame, series: str = "population") -> DataFrame:
     """Annual population rows interpolated to ``(entity, quarter, population, is_knot)``."""
@@ -39,12 +42,19 @@ def build_observables(spark: SparkSession, root: str, use_internal_demand: bool
     ``start_year`` / ``end_year`` bound the sample (all data by default);
     ``dense`` puts every calendar quarter on the grid (see ``observables_matrix``).
     """
-    rows = latest_series_rows(spark, root)
-    return observables_matrix(
-        quarterly_wide(rows, ["entity"]), population_path(rows),
-        shares_q4(tidy_shares(spark, root)), ["entity"],
-        use_internal_demand=use_internal_demand, start_year=start_year, end_year=end_year,
-        dense=dense)
+    # Both the series and the population come from these rows: bodies are parsed once.
+    rows = latest_series_rows(spark, root).where(F.col("series").isin(INPUT_SERIES)).checkpoint()
+    return observables_of(rows, tidy_shares(spark, root), use_internal_demand=use_internal_demand,
+                          start_year=start_year, end_year=end_year, dense=dense)
+
+
+def observables_of(rows: DataFrame, shares: DataFrame, **options: object) -> DataFrame:
+    """The matrix from clean series ``rows`` of one pull per entity and the long ``shares`` table.
+
+    ``options`` are those of ``observables_matrix``.
+    """
+    return observables_matrix(quarterly_wide(rows, ["entity"]), population_path(rows), shares_q4(shares),
+                              ["entity"], **options)
 
 
 def observables_by_vintage(spark: SparkSession, root: str,
@@ -99,7 +109,11 @@ def observables_checks(spark: SparkSession, root: str) -> DataFrame:
     yields NULL for every per-capita column.  ``check_observables`` turns these
     into an error and warnings.
     """
-    rows = latest_series_rows(spark, root)
+    return grid_checks(latest_series_rows(spark, root))
+
+
+def grid_checks(rows: DataFrame) -> DataFrame:
+    """``n_grid`` quarters with an anchor series and ``n_population`` years, per entity of ``rows``."""
     return rows.groupBy("entity").agg(
         F.count_distinct(F.when(F.col("series").isin(ANCHOR_SERIES), F.col("date")))
         .alias("n_grid"),
@@ -127,7 +141,7 @@ def export_observables(observables: DataFrame, path: str) -> None:
     (observables.repartition("entity")
      .sortWithinPartitions("entity", "quarter")
      .select("entity", *OBSERVABLE_COLUMNS)
-     .write.mode("overwrite").partitionBy("entity")
+     .write.partitionBy("entity")
      .option("header", True).option("nullValue", "NaN")
      .csv(path))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolake.functions.numbers import lenient_number
+from macrolake.operators.temporal import quarterly_from_annual
 from macrolake.sources.tables import read_table
 
 HEADER_LINES = 8
@@ -81,6 +82,16 @@ def shares_q4_panel(spark: SparkSession, root: str) -> DataFrame:
     return shares_q4(tidy_shares(spark, root))
 
 
+def quarterly_share_estimates(spark: SparkSession, root: str, percentile: str = "p90p100") -> DataFrame:
+    """Quarterly top-decile shares whose yearly averages are the published annual ones.
+
+    The smoothest such path of each entity and variable, with standard errors (see
+    ``operators.temporal``).
+    """
+    top = tidy_shares(spark, root).where(F.col("percentile") == percentile)
+    return quarterly_from_annual(top, ["entity", "variable"], "share")
+
+
 def share_coverage(shares: DataFrame) -> DataFrame:
     """Row count and year range per variable and percentile, per entity."""
     return (shares.groupBy("entity", "variable", "percentile")

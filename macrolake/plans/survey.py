@@ -37,13 +37,13 @@ def survey_counts(spark: SparkSession, root: str) -> DataFrame:
     The sample size behind every pooled estimate of a wave; exact distinct
     counts, grouped by the (small) set of entity waves.
     """
-    return households(spark, root).groupBy(*GROUP).agg(
-        F.count_distinct("id").alias("n_households"), F.count_distinct("imp").alias("n_imputations"))
+    return sample_counts(households(spark, root))
 
 
-def write_households(df: DataFrame, path: str) -> None:
-    """Persist the household table partitioned by entity and wave."""
-    df.write.mode("overwrite").partitionBy("entity", "wave").parquet(path)
+def sample_counts(hh: DataFrame) -> DataFrame:
+    """Distinct households and imputations per entity and wave of a cleaned table."""
+    return hh.groupBy(*GROUP).agg(
+        F.count_distinct("id").alias("n_households"), F.count_distinct("imp").alias("n_imputations"))
 
 
 def survey_imputation_check(spark: SparkSession, root: str, n_imputations: int = 5) -> DataFrame:

@@ -48,8 +48,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
         root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="macrolake-ckpt-"))
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
@@ -58,7 +56,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         return fallback
     if not spark.sparkContext.getCheckpointDir():

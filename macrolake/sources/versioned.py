@@ -74,6 +74,17 @@ def replace_partitions(rows: DataFrame, folder: str, column: str, values: list,
         "partitions": kept | {str(v): version for v in values}})
 
 
+def replace_table(rows: DataFrame, folder: str, by: list[str] | None = None) -> None:
+    """Replace the whole table by ``rows``, in partitions of the columns ``by``."""
+    spark, version = rows.sparkSession, uuid.uuid4().hex
+    before = last_commit(spark, folder)
+    if by:
+        rows = rows.hint("rebalance", *by)
+    rows.write.partitionBy(*by or []).parquet(f"{folder}/data/version={version}")
+    _publish(spark, folder, before["number"] + 1 if before else 1, {
+        "whole": version, "schema": json.loads(rows.schema.json()), "partitions": {}})
+
+
 def read_versioned(spark: SparkSession, folder: str, values: list | None = None) -> DataFrame:
     """The table as of its newest commit, or its partitions ``values`` alone.
 
@@ -83,6 +94,9 @@ def read_versioned(spark: SparkSession, folder: str, values: list | None = None)
     if commit is None:
         raise FileNotFoundError(f"{folder} holds no table")
     schema, wanted = T.StructType.fromJson(commit["schema"]), None if values is None else set(map(str, values))
+    if "whole" in commit:
+        path = f"{folder}/data/version={commit['whole']}"
+        return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
     versions: dict[str, list[str]] = {}
     for value, version in commit["partitions"].items():
         if wanted is None or value in wanted:
