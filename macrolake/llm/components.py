@@ -2,20 +2,52 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def least_connected(pairs: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` points, the least index that ``pairs`` of indexes connect it to."""
+    a, b = pairs.T
+    label = np.arange(n)
+    while True:
+        before = label.copy()
+        np.minimum.at(label, b, before[a])
+        np.minimum.at(label, a, before[b])
+        label = label[label]
+        if (label == before).all():
+            return label
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that connect the same nodes within each batch, each to the least of them."""
+    for batch in batches:
+        ends = np.stack([c.to_numpy() for c in batch.columns], axis=1)
+        nodes, pairs = np.unique(ends, return_inverse=True)
+        least = nodes[least_connected(pairs.reshape(ends.shape), len(nodes))]
+        apart = nodes != least
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[apart]), pa.array(least[apart])], ["a", "b"])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for all nodes in ``edges``.
 
-    ``edges`` has columns ``a`` and ``b``, in any direction and with repeats.  Every round
+    ``edges`` has whole numbers ``a`` and ``b``, in any direction and with repeats.  Tasks
+    first connect what they can see of the graph, batch by batch.  Then every round
     takes the smallest label among a node's neighbours and then its label's own label, so
     long chains shrink by halves.  Labels are aggregated before they are shuffled and are
     written to the checkpoint folder after every round; the graph stays in Spark.
     """
-    both = (edges.select("a", "b").union(edges.select(F.col("b"), F.col("a")))
-            .filter("a <> b").distinct().checkpoint())
+    seen = edges.select("a", "b").filter("a <> b").mapInArrow(_stars, "a bigint, b bigint").checkpoint()
+    both = seen.union(seen.select("b", "a")).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select(
         "node", F.least("node", "least").alias("component")).checkpoint()
     while True:

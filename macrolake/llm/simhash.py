@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolake.llm.common import read, whole_text
-from macrolake.llm.components import connected_components
+from macrolake.llm.components import connected_components, least_connected
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -157,19 +157,6 @@ class VantageTree:
             stack.append((outer, at[~inside | leaving], (visits | inside)[~inside | leaving]))
 
 
-def _least_connected(pairs: np.ndarray, n: int) -> np.ndarray:
-    """For each of ``n`` points, the least index that ``pairs`` of indexes connect it to."""
-    a, b = pairs.T
-    label = np.arange(n)
-    while True:
-        before = label.copy()
-        np.minimum.at(label, b, before[a])
-        np.minimum.at(label, a, before[b])
-        label = label[label]
-        if (label == before).all():
-            return label
-
-
 def links_within(points: np.ndarray, visiting: np.ndarray, most: int) -> np.ndarray:
     """Index pairs that connect all points at most ``most`` bits apart.
 
@@ -184,7 +171,7 @@ def links_within(points: np.ndarray, visiting: np.ndarray, most: int) -> np.ndar
         pairs[:, 0] = block[pairs[:, 0]]
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
         if len(pairs):
-            to = _least_connected(pairs, len(points))
+            to = least_connected(pairs, len(points))
             apart = np.flatnonzero(to != np.arange(len(points)))
             found.append(np.stack([apart, to[apart]], axis=1))
     return np.concatenate(found)

@@ -10,6 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from macrolake.llm import simhash
+from macrolake.llm.components import least_connected
 
 SCHEMA = "doc_id long, text string, fingerprint string"
 
@@ -70,5 +71,5 @@ def test_every_link_is_found_across_shards(spark, monkeypatch, most):
     links = simhash.fingerprint_links(classes, most).toPandas().to_numpy()
     assert all((int(points[a]) ^ int(points[b])).bit_count() <= 64 for a, b in links)
     pairs = np.argwhere(np.bitwise_count(points[:, None] ^ points) <= most)
-    expected = simhash._least_connected(pairs, len(points))
-    assert (simhash._least_connected(links, len(points)) == expected).all()
+    expected = least_connected(pairs, len(points))
+    assert (least_connected(links, len(points)) == expected).all()
