@@ -37,6 +37,21 @@ class ShockModel:
     shock_sd: np.ndarray
     noise_sd: float = 0.01
 
+    @classmethod
+    def from_rows(cls, rows: pd.DataFrame, columns: list[str]) -> ShockModel:
+        """The model of ``columns`` by one run's rows of column, shock, horizon, response and variance.
+
+        Shocks without a variance don't count; absent responses are 0.
+        """
+        known = rows[rows["variance"].notna()]
+        variances = known.groupby("shock")["variance"].first().sort_index()
+        shocks = list(variances.index)
+        responses = np.zeros((len(columns), len(shocks), int(known["horizon"].max() if len(known) else 0) + 1))
+        known = known[known["column"].isin(columns)]
+        responses[[columns.index(c) for c in known["column"]], [shocks.index(s) for s in known["shock"]],
+                  known["horizon"].astype(int)] = known["response"]
+        return cls(columns, shocks, responses, np.sqrt(variances.to_numpy(float)))
+
     def paths(self, periods: int) -> np.ndarray:
         """Effect on (period, column) of a unit shock in (period, shock), as four axes."""
         lag = np.subtract.outer(np.arange(periods), np.arange(periods))
@@ -47,18 +62,37 @@ class ShockModel:
 
     def expected_shocks(self, observed: np.ndarray) -> np.ndarray:
         """The shocks (period, shock) to expect given ``observed`` (period, column), NaN if absent."""
+        effect, covariance, values = self._seen(observed)
+        standard = effect.T @ np.linalg.solve(covariance, values)
+        return standard.reshape(len(observed), -1) * self.shock_sd
+
+    def _seen(self, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Effects of standard shocks on the observed values, these values' covariance, and them."""
         seen = ~np.isnan(observed)
-        periods = len(observed)
-        effect = (self.paths(periods)[seen] * self.shock_sd).reshape(-1, periods * len(self.shocks))
-        spread = effect @ effect.T + self.noise_sd ** 2 * np.eye(len(effect))
-        standard = effect.T @ np.linalg.solve(spread, observed[seen])
-        return standard.reshape(periods, -1) * self.shock_sd
+        effect = (self.paths(len(observed))[seen] * self.shock_sd).reshape(
+            np.count_nonzero(seen), len(observed) * len(self.shocks))
+        return effect, effect @ effect.T + self.noise_sd ** 2 * np.eye(len(effect)), observed[seen]
+
+    def log_likelihood(self, observed: np.ndarray) -> float:
+        """Natural logarithm of the joint density of all observed values."""
+        _, covariance, values = self._seen(observed)
+        _, size = np.linalg.slogdet(2 * np.pi * covariance)
+        return float(-(size + values @ np.linalg.solve(covariance, values)) / 2)
 
     def contributions(self, observed: np.ndarray) -> np.ndarray:
         """What each shock adds to each column: (period, column, shock)."""
         return np.einsum("tcrs,rs->tcs", self.paths(len(observed)), self.expected_shocks(observed))
 
 
+def on_calendar(rows: pd.DataFrame, quarter_col: str, columns: list[str]) -> tuple[pd.PeriodIndex, np.ndarray]:
+    """All quarters from the first to the last of ``rows``, and the values there, NaN if absent."""
+    quarters = pd.PeriodIndex(pd.to_datetime(rows[quarter_col]), freq="Q")
+    calendar = pd.period_range(quarters.min(), quarters.max(), freq="Q")
+    observed = np.full((len(calendar), len(columns)), np.nan)
+    observed[calendar.get_indexer(quarters)] = rows[columns].to_numpy(float)
+    return calendar, observed
+
+
 def explain_panels(panel: DataFrame, key: str, quarter_col: str, model: ShockModel) -> DataFrame:
     """Each panel's columns split into the contributions of the model's shocks.
 
@@ -74,10 +108,7 @@ def explain_panels(panel: DataFrame, key: str, quarter_col: str, model: ShockMod
     columns, shocks = model.columns, model.shocks
 
     def explain(rows: pd.DataFrame) -> pd.DataFrame:
-        quarters = pd.PeriodIndex(pd.to_datetime(rows[quarter_col]), freq="Q")
-        calendar = pd.period_range(quarters.min(), quarters.max(), freq="Q")
-        observed = np.full((len(calendar), len(columns)), np.nan)
-        observed[calendar.get_indexer(quarters)] = rows[columns].to_numpy(float)
+        calendar, observed = on_calendar(rows, quarter_col, columns)
         parts = model.contributions(observed)
         each = len(columns) * len(shocks)
         return pd.DataFrame({

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) for the annual panel and calibration table."""
 
-from macrolake.plans.series_sql import PARSED_ROWS_CTE
+from macrolake.plans.series_sql import PARSED_ROWS_CTE, PARSED_SERIES_ROWS_SQL
 from macrolake.plans.shares_sql import TIDY_SHARES_CTE
-from macrolake.plans.survey_sql import PER_IMP_CTE
+from macrolake.plans.survey_sql import HOUSEHOLD_MOMENTS_SQL, PER_IMP_CTE
 
 PANEL_CTE = PARSED_ROWS_CTE + """,
 cap_cells AS (
@@ -94,3 +94,44 @@ YEARLY_FLOWS_SQL = f"""WITH {PANEL_CTE}
 SELECT entity, year, pib AS gdp_pib, coalesce(ddi, pib - coalesce(xbs, 0) + coalesce(ibs, 0)) AS gdp_ddi,
   cog AS gov_spending, nq AS n_quarters
 FROM flows"""
+
+CALIBRATION_REPORT_SQL = f"""WITH moments AS ({CALIBRATION_TABLE_SQL}),
+income AS (SELECT pow(0.931, 0.25) AS r),
+parameters(position, parameter, fixed, status, target_moment) AS (
+  SELECT 1, 'rho_h', r, 'fixed', NULL FROM income
+  UNION ALL SELECT 2, 'sigma_h', sqrt(0.0395 / (1 + pow(r, 2) + pow(r, 4) + pow(r, 6))), 'fixed', NULL FROM income
+  UNION ALL VALUES (3, 'iota', 0.063, 'fixed', NULL), (4, 'zeta', NULL, 'calibrated', 'T10W'),
+    (5, 'lambda', NULL, 'calibrated', 'B/K'), (6, 'R_bar', NULL, 'calibrated', 'Frac Borrowers'),
+    (7, 'q_II', NULL, 'missing', NULL), (8, 'beta', NULL, 'calibrated', 'K/Y'), (9, 'xi', 4, 'fixed', NULL),
+    (10, 'gamma', 2, 'fixed', NULL), (11, 'alpha', NULL, 'missing', NULL), (12, 'delta_0', NULL, 'computed', NULL),
+    (13, 'eta', 11, 'fixed', NULL), (14, 'zeta_w', 11, 'fixed', NULL), (15, 'tau_L', NULL, 'missing', 'G/Y'),
+    (16, 'tau_P', 0, 'fixed', NULL), (17, 'R_B', 1, 'fixed', NULL), (18, 'pi', 1, 'fixed', NULL)),
+filled AS (
+  SELECT e.entity, p.position, p.parameter, p.status, p.target_moment, t.value AS target_value,
+    CASE WHEN p.parameter = 'delta_0' THEN d.value ELSE CAST(p.fixed AS DOUBLE) END AS value
+  FROM (SELECT DISTINCT entity FROM moments) e CROSS JOIN parameters p
+  LEFT JOIN moments t ON t.entity = e.entity AND t.moment = p.target_moment
+  LEFT JOIN moments d ON d.entity = e.entity AND d.moment = 'delta')
+SELECT entity, position, parameter, value,
+  CASE WHEN status = 'calibrated' THEN '[calib]' WHEN value IS NULL THEN 'TBD'
+       WHEN parameter = 'delta_0' THEN printf('%.4f', round(value, 4))
+       ELSE printf('%.3f', round(value, 3)) END AS display,
+  status, target_moment, target_value
+FROM filled"""
+
+MOMENT_TABLE_SQL = f"""WITH of_households AS ({HOUSEHOLD_MOMENTS_SQL}), yearly AS ({ANNUAL_PANEL_SQL}),
+parsed_rows AS ({PARSED_SERIES_ROWS_SQL}),
+newest AS (SELECT entity, max(snapshot) AS snapshot FROM payloads GROUP BY entity),
+debt AS (
+  SELECT entity, year(date) AS wave, arg_max(value, date) / 100 AS value
+  FROM parsed_rows JOIN newest USING (entity, snapshot) WHERE series = 'd_to_gdp' GROUP BY entity, year(date)),
+waves AS (SELECT DISTINCT entity, wave FROM of_households),
+every AS (
+  SELECT entity, wave, moment, value FROM of_households
+  UNION ALL SELECT w.entity, w.wave, 'K/Y', capital_stock / nullif(gdp_ddi, 0)
+  FROM waves w LEFT JOIN yearly y ON y.entity = w.entity AND y.year = w.wave
+  UNION ALL SELECT w.entity, w.wave, 'G/Y', gov_spending / nullif(gdp_ddi, 0)
+  FROM waves w LEFT JOIN yearly y ON y.entity = w.entity AND y.year = w.wave
+  UNION ALL SELECT w.entity, w.wave, 'Debt/Y', d.value FROM waves w LEFT JOIN debt d USING (entity, wave))
+SELECT entity, wave, e.moment, value, target, value / nullif(target, 0) - 1 AS rel_gap
+FROM every e LEFT JOIN targets t ON t.moment = e.moment"""

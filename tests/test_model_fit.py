@@ -159,3 +159,29 @@ def test_volatility_of_one_run(spark, tmp_path):
              "run long, shock string, t int, innovation double")]:
         spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert [tuple(r) for r in M.model_volatility(spark, str(tmp_path)).collect()] == [(1, "pi", 10.0)]
+
+
+def test_likelihood_of_uncorrelated_values():
+    """Without shocks, values are independent noise."""
+    model = ShockModel(["a"], [], np.zeros((1, 0, 1)), np.zeros(0), 2.0)
+    observed = np.array([[1.0], [np.nan], [-3.0]])
+    expected = sum(-math.log(2 * math.sqrt(2 * math.pi)) - x * x / 8 for x in (1.0, 3.0))
+    assert model.log_likelihood(observed) == pytest.approx(expected)
+
+
+def test_likelihood_of_a_moving_average():
+    """Covariances written out for responses 1 and 0.5 to one shock of variance 4."""
+    model = ShockModel(["a"], ["s"], np.array([[[1.0, 0.5]]]), np.array([2.0]), 1.0)
+    covariance = np.array([[5.0, 2.0, 0.0], [2.0, 6.0, 2.0], [0.0, 2.0, 6.0]])
+    values = np.array([0.3, -1.0, 2.0])
+    expected = -0.5 * (values @ np.linalg.inv(covariance) @ values + math.log(np.linalg.det(2 * np.pi * covariance)))
+    assert model.log_likelihood(values[:, None]) == pytest.approx(expected)
+
+
+def test_runs_are_ranked(spark, odd):
+    found = sorted(M.rank_runs_by_likelihood(spark, odd).collect(), key=lambda r: r["rank"])
+    runs = [{r.run for r in spark.read.parquet(f"{odd}/{t}.parquet").select("run").collect()}
+            for t in ("responses", "shocks")]
+    assert {r.run for r in found} == runs[0] & runs[1]
+    assert [r["rank"] for r in found] == list(range(1, len(found) + 1)) and found[0].gap == 0
+    assert all(a.log_likelihood >= b.log_likelihood for a, b in zip(found, found[1:]))

@@ -16,6 +16,7 @@ CASES = [
     (S.survey_imputation_check, Q.SURVEY_IMPUTATION_CHECK_SQL),
     (S.survey_targets, Q.SURVEY_TARGETS_SQL),
     (S.survey_wave_changes, Q.SURVEY_WAVE_CHANGES_SQL),
+    (S.survey_target_errors, Q.SURVEY_TARGET_ERRORS_SQL),
     (S.survey_estimates_by_imputation, Q.SURVEY_ESTIMATES_BY_IMPUTATION_SQL),
     (S.lorenz_curve, Q.LORENZ_CURVE_SQL),
     (S.top_shares, Q.TOP_SHARES_SQL),
