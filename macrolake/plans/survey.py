@@ -138,11 +138,13 @@ def survey_target_errors(spark: SparkSession, root: str) -> DataFrame:
     nothing.
     """
     f, liquid = F.col("factor"), F.col("net_liquid_assets")
-    rows = households(spark, root).where(kept_by_rule("wealth") & (f > 0)).select(*GROUP_IMP, F.inline(F.array(
-        F.struct(F.lit("borrower_share").alias("target"), (f * F.col("borrower").cast("double")).alias("fa"),
-                 F.when(liquid.isNotNull(), f).alias("fb")),
-        F.struct(F.lit("liquidity"), f * F.coalesce(liquid, F.lit(0.0)),
-                 f * F.coalesce("net_illiquid_assets", F.lit(0.0)))))).where(F.col("fb").isNotNull())
+    targets = {"borrower_share": (F.col("borrower").cast("double"), F.when(liquid.isNotNull(), 1.0)),
+               "liquidity": (F.coalesce(liquid, F.lit(0.0)), F.coalesce("net_illiquid_assets", F.lit(0.0)))}
+    rows = (households(spark, root).where(kept_by_rule("wealth") & (f > 0))
+            .select(*GROUP_IMP, F.inline(F.array(*[
+                F.struct(F.lit(t).alias("target"), (f * a).alias("fa"), (f * b).alias("fb"))
+                for t, (a, b) in targets.items()])))
+            .where(F.col("fb").isNotNull()))
     keys = [*GROUP_IMP, "target"]
     ratios = rows.groupBy(*keys).agg(
         F.count("*").alias("n"), F.sum("fb").alias("base"),
