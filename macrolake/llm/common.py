@@ -50,22 +50,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+def release_memory() -> None:
+    """Give memory that a Python worker no longer uses back to the machine.
+
+    Workers outlive tasks and stages, and what they keep is missing elsewhere.
+    """
+    gc.collect()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # other C libraries lack it
+        if trim:
+            trim(0)
+
+
 def worker_cache(key: str, make: Callable[[], object]) -> object:
     """An object kept in a Python worker process until another one is asked for.
 
     Functions shipped by value get fresh globals in every task, so what should
-    outlive a task (a loaded vocabulary, words already encoded) is kept here.  Workers
-    also outlive stages: before a new object is made, what earlier stages left in memory
-    is given back to the machine.
+    outlive a task (a loaded vocabulary, words already encoded) is kept here.  What earlier
+    stages left in memory goes first.
     """
     store = sys.modules.setdefault("_macrolake_worker_cache",
                                    types.ModuleType("_macrolake_worker_cache"))
     if getattr(store, "key", None) != key:
         store.key = store.kept = None
-        gc.collect()
-        if sys.platform == "linux":
-            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # other C libraries lack it
-            if trim:
-                trim(0)
+        release_memory()
         store.key, store.kept = key, make()
     return store.kept

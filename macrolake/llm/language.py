@@ -18,7 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolake.llm.common import DOCUMENT_COLUMNS, HELD_OUT, fold, read, whole_text
+from macrolake.llm.common import (
+    DOCUMENT_COLUMNS, HELD_OUT, fold, read, release_memory, whole_text)
 from macrolake.llm.word_features import BUCKETS, WIDTH, word_features, word_scores
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,9 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 UNDETERMINED = "und"
 # Documents sampled for each language to train on, expected number.
 SAMPLE_PER_LANGUAGE = 100
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 # Documents decoded together.
-BATCH_ROWS = 1500
+BATCH_ROWS = 500
 
 
 def label_probabilities(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
@@ -209,6 +210,8 @@ def identify_languages(docs: DataFrame, model: dict, id_col: str = "doc_id",
                 part = rows.iloc[first:first + BATCH_ROWS]
                 languages, scores = labeller.label(part["text"].tolist())
                 yield pd.DataFrame({"id": part["id"], "lang_pred": languages, "score": scores})
+        del labeller
+        release_memory()
 
     rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -226,6 +229,8 @@ def predicted_language(spark: SparkSession, model: dict, text_col: str = "text")
             yield pd.Series([language for first in range(0, len(texts), BATCH_ROWS)
                              for language in labeller.label(texts[first:first + BATCH_ROWS].tolist())[0]],
                             dtype=object)
+        del labeller
+        release_memory()
 
     return F.pandas_udf(label, "string")(whole_text(text_col))
 
