@@ -203,7 +203,7 @@ def _wealth_rows(spark: SparkSession, root: str) -> DataFrame:
         F.col("net_wealth").isNotNull() & (F.col("factor") > 0))
 
 
-def wealth_points(spark: SparkSession, root: str, n_buckets: int = D.DEFAULT_BUCKETS) -> DataFrame:
+def wealth_points(spark: SparkSession, root: str, n_buckets: int | None = None) -> DataFrame:
     return D.lorenz_points(_wealth_rows(spark, root), GROUP_IMP, "net_wealth", "factor", n_buckets)
 
 

@@ -25,7 +25,7 @@ import zipfile
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,17 +48,31 @@ def read_text_lines(spark: SparkSession, base: str, pattern: str = "*.csv") -> D
     """Every line of every file under ``base`` whose name matches ``pattern``, numbered from 1.
 
     Output ``file_path`` (relative to ``base``), ``line_no``, ``line`` is the
-    layout of the ``share_lines`` table.  Each file is read whole (export files
-    are small) so lines keep their exact numbers; a final newline yields a
-    last, empty line as in the export files themselves.
+    layout of the ``share_lines`` table.  A final newline yields a last, empty
+    line as in the export files themselves; an empty file has no lines.
+
+    A long file is read by many tasks, each from its own part.  Lines are counted
+    within a part, and the parts' counts say how many lines come before it.
     """
-    raw = (spark.read.option("recursiveFileLookup", True)
-           .option("pathGlobFilter", pattern).text(base, wholetext=True)
-           .select(F.col("_metadata.file_path").alias("path"), "value"))
-    return raw.select(
-        _relative(F.col("path"), base).alias("file_path"),
-        F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line")
-    ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
+             .option("lineSep", "\n").text(base)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+                     F.col("_metadata.file_block_start").alias("part"),
+                     F.monotonically_increasing_id().alias("at"), "value"))
+    # A part's lines follow each other in one task, so their ids do too.
+    parts = lines.groupBy("path", "part", "size").agg(
+        F.min("at").alias("first"), F.count("*").alias("n"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"))
+    earlier = F.sum("n").over(Window.partitionBy("path").orderBy("part")) - F.col("n")
+    numbered = lines.join(parts.select("path", "part", "first", earlier.alias("earlier")), ["path", "part"]).select(
+        "path", (F.col("earlier") + F.col("at") - F.col("first") + 1).alias("line_no"),
+        F.regexp_replace("value", r"\r$", "").alias("line"))
+    # With a newline at its end, a file is as long as its lines and their newlines; a byte
+    # order mark of three bytes belongs to no line.
+    closed = parts.groupBy("path", "size").agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes")).where(
+        (F.col("bytes") - F.col("size")).isin(0, -3))
+    return numbered.union(closed.select("path", F.col("n") + 1, F.lit(""))).select(
+        _relative(F.col("path"), base).alias("file_path"), F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def read_clean_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

@@ -69,6 +69,22 @@ def test_survey_files_round_trip_with_missing_columns(spark, tmp_path):
     assert got["act_vp"].isna().all()
 
 
+def test_lines_of_a_long_file_are_numbered_across_its_parts(spark, tmp_path):
+    texts = {"long.csv": "".join(f"line {i} {'x' * (i % 90)}\r\n" for i in range(3000)), "open.csv": "a\n\nb",
+             "closed.csv": "a\n\n", "accents.csv": "\ufeff\u00e9\nb\n", "other.txt": "no"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = {(r.file_path, r.line_no): r.line for r in FS.read_text_lines(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = {(name, i): line for name, text in texts.items() if name.endswith("csv")
+                for i, line in enumerate(text.lstrip("\ufeff").replace("\r\n", "\n").split("\n"), 1)}
+    assert found == expected
+
+
 def test_clean_csv_write_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(2001, 1.5), (2002, None)], "year int, k double")
     target = str(tmp_path / "out")
