@@ -122,3 +122,38 @@ def explain_panels(panel: DataFrame, key: str, quarter_col: str, model: ShockMod
     if not columns or not shocks:
         return panel.sparkSession.createDataFrame([], schema)
     return panel.select(key, quarter_col, *columns).groupBy(key).applyInPandas(explain, schema)
+
+
+def forecast_panels(panel: DataFrame, keys: list[str], quarter_col: str, model: ShockModel,
+                    horizons: int = 8) -> DataFrame:
+    """What the model expects of each panel in the quarters after its last row.
+
+    Columns are forecast as departures from their own mean, from all values of the panel.
+    Returns ``keys``, ``quarter_col``, ``column_name``, ``horizon`` (in quarters, from 1),
+    ``forecast`` and ``mean``, which is the forecast of who knows no model.  Columns without
+    a value in the panel have no forecast.
+    """
+    schema = T.StructType([
+        *[panel.schema[k] for k in keys], panel.schema[quarter_col],
+        T.StructField("column_name", T.StringType()), T.StructField("horizon", T.IntegerType()),
+        T.StructField("forecast", T.DoubleType()), T.StructField("mean", T.DoubleType())])
+    columns = model.columns
+
+    def forecast(rows: pd.DataFrame) -> pd.DataFrame:
+        calendar, observed = on_calendar(rows, quarter_col, columns)
+        known = np.flatnonzero(~np.isnan(observed).all(axis=0))
+        mean = np.full(len(columns), np.nan)
+        mean[known] = np.nanmean(observed[:, known], axis=0)
+        ahead = np.vstack([observed - mean, np.full((horizons, len(columns)), np.nan)])
+        expected = (model.contributions(ahead).sum(axis=2)[-horizons:] + mean)[:, known]
+        quarters = pd.period_range(calendar[-1] + 1, periods=horizons, freq="Q")
+        return pd.DataFrame({
+            **{k: rows[k].iloc[0] for k in keys},
+            quarter_col: np.repeat(quarters.to_timestamp().date, len(known)),
+            "column_name": np.tile(np.array(columns, object)[known], horizons),
+            "horizon": np.repeat(np.arange(1, horizons + 1, dtype="int32"), len(known)),
+            "forecast": expected.ravel(), "mean": np.tile(mean[known], horizons)})
+
+    if not columns:
+        return panel.sparkSession.createDataFrame([], schema)
+    return panel.select(*keys, quarter_col, *columns).groupBy(*keys).applyInPandas(forecast, schema)

@@ -54,8 +54,8 @@ def _rpc(x: Column, deflator: Column, population: Column) -> Column:
 def observables_matrix(wide: DataFrame, population: DataFrame, shares_q4: DataFrame,
                        keys: list[str], anchors: list[str] = ANCHOR_SERIES,
                        use_internal_demand: bool = True, start_year: int | None = None,
-                       end_year: int | None = None, dense: bool = False) -> DataFrame:
-    """The twelve demeaned observables per (keys, quarter).
+                       end_year: int | None = None, dense: bool = False, demean: bool = True) -> DataFrame:
+    """The twelve demeaned observables per (keys, quarter); without ``demean``, as they are.
 
     ``wide`` comes from :func:`quarterly_wide`; ``population`` is
     ``(keys, quarter, population)``; ``shares_q4`` is ``(keys, quarter, w90share,
@@ -117,5 +117,7 @@ def observables_matrix(wide: DataFrame, population: DataFrame, shares_q4: DataFr
     if end_year is not None:
         in_sample = in_sample & (F.year("quarter") <= end_year)
     trimmed = levels.where(in_sample).drop("_grid_row")
+    if not demean:
+        return trimmed
     return trimmed.select(*keys, "quarter", *[
         (F.col(c) - F.avg(c).over(entity)).alias(c) for c in OBSERVABLE_COLUMNS])

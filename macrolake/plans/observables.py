@@ -58,7 +58,7 @@ def observables_of(rows: DataFrame, shares: DataFrame, **options: object) -> Dat
 
 
 def observables_by_vintage(spark: SparkSession, root: str,
-                           use_internal_demand: bool = True) -> DataFrame:
+                           use_internal_demand: bool = True, demean: bool = True) -> DataFrame:
     """The twelve demeaned observables per (entity, snapshot, quarter), for every pull.
 
     The same matrix as ``build_observables`` built from each pull instead of
@@ -74,7 +74,7 @@ def observables_by_vintage(spark: SparkSession, root: str,
     pulls = read_table(spark, root, "payloads", keys).distinct()
     shares = shares_q4(tidy_shares(spark, root)).join(pulls, "entity")
     return observables_matrix(quarterly_wide(rows, keys), population, shares, keys,
-                              use_internal_demand=use_internal_demand)
+                              use_internal_demand=use_internal_demand, demean=demean)
 
 
 def observables_revision_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macrolake.operators.balancing import balance_rows
 from macrolake.operators.common import latest_per_key, only_latest, sorted_join
 from macrolake.operators.distribution import exact_percentiles
 from macrolake.operators.quality import coverage, identity_residuals
@@ -269,6 +270,15 @@ def accounting_identity_check(spark: SparkSession, root: str) -> DataFrame:
         "entity", "snapshot", F.inline(F.array(*rows)))
 
 
+def balanced_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Each entity's newest accounts, adjusted as little as possible until every identity holds.
+
+    Series that the provider did not deliver for a date are filled where the identities and
+    the other series determine them (``is_filled``).  Dates are balanced one by one.
+    """
+    return balance_rows(latest_series_rows(spark, root), ["entity", "date"], ACCOUNTING_IDENTITIES)
+
+
 def identity_residual_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Dates whose output-identity residual changed between consecutive pulls of an entity.
 

@@ -9,10 +9,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from macrolake.operators.moving_average import ShockModel, explain_panels
+from macrolake.operators.moving_average import ShockModel, explain_panels, forecast_panels
 from macrolake.operators.observables import OBSERVABLE_COLUMNS
 from macrolake.plans import model_fit as M
-from macrolake.plans.observables import build_observables
+from macrolake.plans.observables import build_observables, observables_by_vintage
+from macrolake.plans.series import latest_entity_snapshot
 
 
 def _model(rng, columns=3, shocks=2, horizons=5) -> ShockModel:
@@ -185,3 +186,56 @@ def test_runs_are_ranked(spark, odd):
     assert {r.run for r in found} == runs[0] & runs[1]
     assert [r["rank"] for r in found] == list(range(1, len(found) + 1)) and found[0].gap == 0
     assert all(a.log_likelihood >= b.log_likelihood for a, b in zip(found, found[1:]))
+
+
+def test_forecasts_equal_least_squares(spark):
+    rng = np.random.default_rng(8)
+    model = _model(rng)
+    observed = rng.normal(size=(9, 3)) + 5
+    observed[3, 1] = np.nan
+    observed[:, 2] = np.nan
+    starts = [dt.date(2001 + t // 4, 1 + t % 4 * 3, 1) for t in range(9)]
+    rows = [("A", "1", q, *[None if math.isnan(v) else float(v) for v in values])
+            for q, values in zip(starts, observed)]
+    panel = spark.createDataFrame(rows, "entity string, pull string, quarter date, c0 double, c1 double, c2 double")
+    found = {(r.column_name, r.horizon): r
+             for r in forecast_panels(panel, ["entity", "pull"], "quarter", model, 6).collect()}
+    assert sorted(found) == [(c, h) for c in ("c0", "c1") for h in range(1, 7)]
+    mean = [np.nanmean(observed[:, c]) for c in (0, 1)]
+    ahead = np.vstack([observed - [*mean, 0], np.full((6, 3), np.nan)])
+    expected = _least_squares(model, ahead).sum(axis=2)
+    for (column, h), r in found.items():
+        c = int(column[1])
+        assert r.mean == pytest.approx(mean[c])
+        assert r.forecast == pytest.approx(expected[8 + h, c] + mean[c])
+        assert r.quarter == dt.date(2003 + h // 4, 1 + h % 4 * 3, 1)
+    # Beyond the longest response nothing is known but the mean.
+    assert found["c0", 5].forecast == pytest.approx(mean[0])
+
+
+def test_forecast_errors_by_pull(spark, odd):
+    found = {(r.entity, r.column_name, r.horizon): r for r in M.forecast_evaluation(spark, odd).collect()}
+    model = M.run_model(spark, odd)
+    pulls = defaultdict(dict)
+    for r in observables_by_vintage(spark, odd, demean=False).collect():
+        pulls[r.entity, r.snapshot][r.quarter.year * 4 + r.quarter.month // 3] = [
+            math.nan if r[c] is None else r[c] for c in model.columns]
+    newest = {r.entity: r.snapshot for r in latest_entity_snapshot(spark, odd).collect()}
+    errors = defaultdict(list)
+    for (entity, _), rows in pulls.items():
+        first, last = min(rows), max(rows)
+        data = np.array([rows.get(q, [math.nan] * len(model.columns)) for q in range(first, last + 9)])
+        data[last - first + 1:] = math.nan
+        mean = [np.mean(v[~np.isnan(v)]) if not np.isnan(v).all() else math.nan for v in data.T]
+        fitted = model.contributions(data - mean).sum(axis=2) + mean
+        for h in range(1, 9):
+            actual = pulls.get((entity, newest[entity]), {}).get(last + h)
+            for c, name in enumerate(model.columns):
+                if actual and not math.isnan(actual[c]) and not math.isnan(mean[c]):
+                    errors[entity, name, h].append((fitted[last - first + h, c] - actual[c], mean[c] - actual[c]))
+    assert set(found) == set(errors) and errors
+    for key, pairs in errors.items():
+        rmse, naive = np.sqrt(np.mean(np.square(pairs), axis=0))
+        r = found[key]
+        assert r.n_forecasts == len(pairs)
+        assert (r.rmse, r.naive_rmse, r.ratio) == pytest.approx((rmse, naive, rmse / naive))
