@@ -8,21 +8,16 @@ arrive from their producers, one Spark job over any number of files:
 - headered CSV files              -> typed rows, ``NA`` read as missing;
 - Stata survey files              -> typed survey rows (one task per file);
 - spreadsheet workbooks (.xlsx)   -> ``(file_path, sheet, sheet_idx, row_num,
-  col_num, cell_text)``, decoded from their XML parts with the standard library.
+  col_num, cell_text)``, one task per sheet (``sources.workbooks``).
 
-Binary formats are decoded inside ``mapInPandas`` tasks: each file is decoded
-whole inside one task, a task holds at most one input split's worth of files,
-and the driver never holds file contents.
+The driver never holds file contents.
 """
 
 from __future__ import annotations
 
 import io
 import sys
-import xml.etree.ElementTree as ET
-import zipfile
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macrolake.sources.tables import SCHEMAS
+from macrolake.sources.workbooks import decode_workbooks
 
 # The decoders run in Python workers; shipping this module's functions by value
 # means executors need only pandas and numpy, not this package on their path.
@@ -121,90 +117,16 @@ def _conform(frame: pd.DataFrame, schema: T.StructType, names: list[str]) -> pd.
 
 SHEET_CELLS = SCHEMAS["sheet_cells"]
 
-_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-
-
-def _column_number(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - ord("A") + 1)
-    return n
-
-
-def _split_ref(ref: str) -> tuple[int, int]:
-    """``"AB12"`` to (row 12, column 28)."""
-    i = 0
-    while i < len(ref) and ref[i].isalpha():
-        i += 1
-    return int(ref[i:]), _column_number(ref[:i].upper())
-
-
-def workbook_cells(content: bytes):
-    """``(sheet, sheet_idx, row_num, col_num, text)`` of every valued cell of an ``.xlsx``.
-
-    Reads the Office Open XML parts directly: the workbook's sheet list and
-    relationships, the shared-string table, and each sheet's cells (shared,
-    inline, numeric, boolean and error values as their text; formula cells by
-    their cached value).  Cells without a reference take the next column of
-    their row, rows without one the next row.
-    """
-    book = zipfile.ZipFile(io.BytesIO(content))
-    names = set(book.namelist())
-    shared = []
-    if "xl/sharedStrings.xml" in names:
-        for item in ET.fromstring(book.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si"):
-            shared.append("".join(t.text or "" for t in item.iter(f"{_MAIN}t")))
-    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels}
-    sheets = ET.fromstring(book.read("xl/workbook.xml")).find(f"{_MAIN}sheets")
-    for idx, sheet in enumerate(sheets, start=1):
-        target = targets[sheet.get(f"{_REL}id")]
-        part = target.lstrip("/") if target.startswith("/") else "xl/" + target
-        row_num = 0
-        for row in ET.fromstring(book.read(part)).iter(f"{_MAIN}row"):
-            row_num = int(row.get("r")) if row.get("r") else row_num + 1
-            col_num = 0
-            for cell in row.iter(f"{_MAIN}c"):
-                ref = cell.get("r")
-                col_num = _split_ref(ref)[1] if ref else col_num + 1
-                kind = cell.get("t")
-                if kind == "inlineStr":
-                    text = "".join(t.text or "" for t in cell.iter(f"{_MAIN}t"))
-                else:
-                    value = cell.find(f"{_MAIN}v")
-                    if value is None or value.text is None:
-                        continue
-                    text = shared[int(value.text)] if kind == "s" else value.text
-                yield sheet.get("name"), idx, row_num, col_num, text
-
-
 def read_workbook_cells(spark: SparkSession, base: str, pattern: str = "*.xlsx") -> DataFrame:
     """Every valued cell of every sheet of the matching workbooks under ``base``.
 
-    The layout of the ``sheet_cells`` table: ``file_path`` relative to
-    ``base``, sheet name and 1-based index, 1-based row and column, and the
-    cell's text as stored in the workbook.  Each workbook is decoded whole
-    inside a task by :func:`workbook_cells`.
+    The layout of the ``sheet_cells`` table: ``file_path`` relative to ``base``, sheet name
+    and 1-based index, 1-based row and column, and the cell's text as stored in the workbook.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", True).load(base)
              .select(_relative(F.col("path"), base).alias("file_path"), "content"))
-
-    def decode(batches):
-        for batch in batches:
-            for file_path, content in zip(batch["file_path"], batch["content"]):
-                cells = list(workbook_cells(content))
-                yield pd.DataFrame(
-                    {"file_path": [file_path] * len(cells),
-                     "sheet": [c[0] for c in cells],
-                     "sheet_idx": np.array([c[1] for c in cells], dtype="int32"),
-                     "row_num": np.array([c[2] for c in cells], dtype="int32"),
-                     "col_num": np.array([c[3] for c in cells], dtype="int32"),
-                     "cell_text": [c[4] for c in cells]},
-                    columns=SHEET_CELLS.fieldNames())
-
-    return files.mapInPandas(decode, SHEET_CELLS)
+    return decode_workbooks(files).to(SHEET_CELLS)
 
 
 def write_clean_csv(df: DataFrame, path: str) -> None:

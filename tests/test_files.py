@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zipfile
+import zlib
 
 import numpy as np
 import pandas as pd
 
 from macrolake.plans.shares import latest_files, parse_share_lines
 from macrolake.sources import files as FS
+from macrolake.sources.workbooks import sheet_cells
 
 
 def test_text_lines_keep_numbers_and_feed_the_share_parser(spark, tmp_path):
@@ -131,3 +134,29 @@ def test_workbook_cells_round_trip(spark, tmp_path):
                    ("vendor/book.xlsx", "Quarterly", 1, 1, 3, "x y"),
                    ("vendor/book.xlsx", "Quarterly", 1, 3, 1, "20041"),
                    ("vendor/book.xlsx", "Quarterly", 1, 3, 28, "n.a.")]
+
+
+def test_long_sheets_are_read_as_a_stream():
+    # Made-up rows: 60,000 of them, 9 MB of XML, in several chunks.
+    row = '<row><c t="s"><v>1</v></c><c><v>2.5</v></c><c r="D1" t="inlineStr"><is><t>a</t><rPh><t>b</t></rPh></is></c></row>'
+    pad = f"<!--{'x' * 40}-->"
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    xml = f'<worksheet xmlns="{main}"><sheetData>{(row + pad) * 60_000}</sheetData></worksheet>'.encode()
+    packed = zlib.compress(xml)
+    tracemalloc.start()
+    n = 0
+    for at, cell in enumerate(sheet_cells(packed)):
+        assert cell == (at // 3 + 1, *[(1, None, 1), (2, "2.5", None), (4, "a", None)][at % 3])
+        n += 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 180_000
+    # One chunk's elements, not the sheet's.
+    assert peak < 30e6
+
+
+def test_workbook_without_strings_or_cells(spark, tmp_path):
+    # A made-up workbook: a string that isn't there, an empty sheet.
+    _write_xlsx(tmp_path / "a.xlsx", {"One": ['<row><c t="s"><v>7</v></c><c t="s"><v>0</v></c></row>'], "Empty": []})
+    got = sorted((r.sheet, r.row_num, r.col_num, r.cell_text) for r in FS.read_workbook_cells(spark, str(tmp_path)).collect())
+    assert got == [("One", 1, 1, None), ("One", 1, 2, "CODE@DB")]
