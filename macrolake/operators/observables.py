@@ -17,10 +17,15 @@ matter how many entities or pulls there are.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrolake.functions.numbers import finite_or_null, safe_log
+from macrolake.operators.common import ensure_columns
+
+log = logging.getLogger(__name__)
 
 OBSERVABLE_COLUMNS = ["Ygrowth", "Igrowth", "Cgrowth", "N", "wgrowth", "RB", "pi", "sigma2",
                       "w90share", "I90share", "Tgrowth", "tauprog"]
@@ -68,10 +73,14 @@ def observables_matrix(wide: DataFrame, population: DataFrame, shares_q4: DataFr
     growth rate may span a gap.  With ``dense`` it holds every quarter from a
     key's first to its last anchor quarter instead, and a gap gives NULL
     growth on both sides.
+
+    ``wide`` may lack series: the observables made from them are NULL.  The income risk
+    ``sigma2`` and tax progressivity ``tauprog`` are taken as they are if it has them.
     """
     on_grid = F.lit(False)
     for a in anchors:
-        on_grid = on_grid | F.col(a).isNotNull()
+        if a in wide.columns:
+            on_grid = on_grid | F.col(a).isNotNull()
     observed = wide.where(on_grid)
     if dense:
         span = observed.groupBy(*keys).agg(F.min("quarter").alias("_lo"), F.max("quarter").alias("_hi"))
@@ -90,27 +99,27 @@ def observables_matrix(wide: DataFrame, population: DataFrame, shares_q4: DataFr
         return finite_or_null(level - F.lag(level).over(ordered))
 
     defl, pop = F.col("deflator"), F.col("population")
-    reconstructed = F.col("pib") - F.col("xbs") + F.col("ibs")
+    output = F.col("pib")
     if use_internal_demand:
-        output = F.when(F.count("ddi").over(entity) > 0, F.col("ddi")).otherwise(reconstructed)
-    else:
-        output = F.col("pib")
-    null = F.lit(None).cast("double")
-    levels = grid.select(
-        *keys, "quarter",
-        growth(_rpc(output, defl, pop)).alias("Ygrowth"),
-        growth(_rpc(F.col("fbkf") + F.col("vax"), defl, pop)).alias("Igrowth"),
-        growth(_rpc(F.col("cpr"), defl, pop)).alias("Cgrowth"),
-        safe_log("hours_worked").alias("N"),
-        growth(safe_log("wage_index")).alias("wgrowth"),
-        finite_or_null("interbank_rate_1d").alias("RB"),
-        growth(safe_log(defl / 100)).alias("pi"),
-        null.alias("sigma2"),
-        finite_or_null("w90share").alias("w90share"),
-        finite_or_null("I90share").alias("I90share"),
-        growth(_rpc(F.col("cog"), defl, pop)).alias("Tgrowth"),
-        null.alias("tauprog"),
-        F.row_number().over(ordered).alias("_grid_row"))
+        output = output - F.col("xbs") + F.col("ibs")
+        if "ddi" in wide.columns:
+            output = F.when(F.count("ddi").over(entity) > 0, F.col("ddi")).otherwise(output)
+    columns, problems = ensure_columns(grid, {
+        "Ygrowth": growth(_rpc(output, defl, pop)),
+        "Igrowth": growth(_rpc(F.col("fbkf") + F.col("vax"), defl, pop)),
+        "Cgrowth": growth(_rpc(F.col("cpr"), defl, pop)),
+        "N": safe_log("hours_worked"),
+        "wgrowth": growth(safe_log("wage_index")),
+        "RB": finite_or_null("interbank_rate_1d"),
+        "pi": growth(safe_log(defl / 100)),
+        "sigma2": finite_or_null("sigma2"),
+        "w90share": finite_or_null("w90share"),
+        "I90share": finite_or_null("I90share"),
+        "Tgrowth": growth(_rpc(F.col("cog"), defl, pop)),
+        "tauprog": finite_or_null("tauprog")})
+    for name, problem in problems.items():
+        log.info("observable %s has no source (%s) and is left empty", name, problem)
+    levels = grid.select(*keys, "quarter", *columns, F.row_number().over(ordered).alias("_grid_row"))
     in_sample = F.col("_grid_row") > 1
     if start_year is not None:
         in_sample = in_sample & (F.year("quarter") >= start_year)

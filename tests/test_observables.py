@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from macrolake.operators.common import ensure_columns
 from macrolake.operators.observables import OBSERVABLE_COLUMNS, observables_matrix
 from macrolake.operators.timeseries import monotone_quarterly
 from macrolake.plans.observables import (
@@ -310,3 +313,24 @@ def test_check_observables_stops_on_an_empty_grid(spark, tmp_path):
         check_observables(spark, both)
     checks = check_observables(spark, only_aa).collect()
     assert [(r.entity, r.n_grid, r.n_population) for r in checks] == [("AA", 1, 0)]
+
+
+def test_absent_series_cost_only_their_own_observables(spark):
+    # Two made-up quarters without investment, hours or internal demand, and with income risk.
+    rows = [("A", dt.date(2000, 1, 1), 10.0, 4.0, 100.0, 0.1), ("A", dt.date(2000, 4, 1), 20.0, 5.0, 100.0, 0.2),
+            ("A", dt.date(2000, 7, 1), 80.0, 5.0, 100.0, 0.4)]
+    wide = spark.createDataFrame(rows, "entity string, quarter date, pib double, cpr double, deflator double, sigma2 double")
+    people = wide.select("entity", "quarter", F.lit(1.0).alias("population"))
+    shares = spark.createDataFrame([], "entity string, quarter date, w90share double, I90share double")
+    found = observables_matrix(wide, people, shares, ["entity"], use_internal_demand=False, demean=False)
+    assert found.columns == ["entity", "quarter", *OBSERVABLE_COLUMNS]
+    last = found.orderBy("quarter").collect()[-1]
+    assert last.Ygrowth == pytest.approx(math.log(4)) and last.Cgrowth == 0 and last.sigma2 == 0.4
+    assert [last[c] for c in ("Igrowth", "N", "wgrowth", "RB", "Tgrowth", "tauprog")] == [None] * 6
+
+
+def test_ensure_columns_says_what_is_missing(spark):
+    table = spark.createDataFrame([(1, [2])], "a int, b array<int>")
+    columns, problems = ensure_columns(table, {"x": F.col("a") + 1, "y": F.col("c") * 2, "z": F.col("b") + 1})
+    assert table.select(*columns).first().asDict() == {"x": 2.0, "y": None, "z": None}
+    assert set(problems) == {"y", "z"} and "UNRESOLVED_COLUMN" in problems["y"]
