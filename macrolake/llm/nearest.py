@@ -3,8 +3,8 @@
 Queries and data are dealt into blocks, and every pair of blocks is one task.  It
 builds a cover tree over each and descends both together.  A pair of nodes is left out
 if even their closest possible members, by centres and covering radii, score less than
-the worst k-th score among the node's queries; where two leaves meet, all their pairs
-are scored at once.
+the worst k-th score among the node's queries.  A node's children are judged together, the
+most promising first, and the leaves among them are scored at once.
 """
 
 from __future__ import annotations
@@ -23,59 +23,80 @@ from macrolake.llm.common import read
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows of a block of queries or data, and of a tree's leaf.
-BLOCK, LEAF = 4096, 128
-# A node with more children than this at its scale is not split: its points are all
-# about as far from each other.
-MOST_CHILDREN = 32
+BLOCK, LEAF = 4096, 8
+# Centres tried, and children visited, at a time.
+GROUP = 64
 
 
 @dataclass
 class Node:
-    """Points within ``radius`` of ``centre``; the rows of a leaf, or the children."""
+    """Points within ``radius`` of ``centre``, and the nodes that they are split into."""
 
     rows: np.ndarray
     centre: np.ndarray
     radius: float
     children: list[Node] = field(default_factory=list)
 
+    def outline(self) -> tuple[np.ndarray, np.ndarray]:
+        """Centres and radii of the children."""
+        return np.stack([c.centre for c in self.children]), np.array([c.radius for c in self.children])
 
-def cover_tree(points: np.ndarray, rows: np.ndarray, centre: int) -> Node:
-    """A tree whose nodes' centres are points, each level apart by half its parent's scale."""
-    distance = np.sqrt(((points[rows] - points[centre]) ** 2).sum(axis=1))
-    node = Node(rows, points[centre], float(distance.max()))
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    squares = (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * (a @ b.T)
+    return np.sqrt(np.maximum(squares, 0))
+
+
+def cover_tree(points: np.ndarray, rows: np.ndarray) -> Node:
+    """A tree around the first of ``rows``; each node's children lie apart by more than their scale.
+
+    That is half the scale of the level above.  The first point that no centre so far
+    covers becomes the next centre.
+    """
+    centre = points[rows[0]]
+    if len(rows) == 1:
+        return Node(rows, centre, 0.0)
+    node = Node(rows, centre, float(_distances(points[rows], centre[None]).max()))
     if len(rows) <= LEAF or node.radius == 0:
         return node
-    scale = 2.0 ** np.floor(np.log2(node.radius))
-    if scale == node.radius:
-        scale /= 2
-    rest, near, pivot, parts = rows, distance <= scale, centre, []
-    while len(parts) < MOST_CHILDREN:
-        parts.append((rest[near], pivot))
-        rest = rest[~near]
-        if not len(rest):
-            node.children = [cover_tree(points, r, c) for r, c in parts]
-            break
-        pivot = rest[0]
-        near = ((points[rest] - points[pivot]) ** 2).sum(axis=1) <= scale ** 2
+    scale, rest = 2.0 ** (np.ceil(np.log2(node.radius)) - 1), rows
+    while len(rest):
+        near = _distances(points[rest], points[rest[:GROUP]]) <= scale
+        np.fill_diagonal(near, True)
+        centres: list[int] = []
+        for i in range(near.shape[1]):
+            if not near[i, centres].any():
+                centres.append(i)
+        near = near[:, centres]
+        owner = np.where(near.any(axis=1), near.argmax(axis=1), len(centres))
+        order = np.argsort(owner, kind="stable")
+        *parts, rest = np.split(rest[order], np.searchsorted(owner[order], np.arange(1, len(centres) + 1)))
+        node.children += [cover_tree(points, part) for part in parts]
     return node
 
 
 def highest(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray,
-            k: int) -> tuple[np.ndarray, np.ndarray]:
+            k: int) -> tuple[np.ndarray, np.ndarray, int]:
     """The ``k`` best scores and ids of ``data`` for each query, its own id left out.
 
-    Ties go to the smaller id.  Where there are fewer than ``k``, scores end in -inf.
+    Ties go to the smaller id.  Where there are fewer than ``k``, scores end in -inf.  Also
+    returns how many pairs were scored.
     """
     scores = np.full((len(queries), k), -np.inf)
     ids = np.full((len(queries), k), np.iinfo(np.int64).max)
     if not len(queries) or not len(data):
-        return scores, ids
+        return scores, ids, 0
+    compared = 0
 
-    def bound(q: Node, d: Node) -> float:
-        exact = q.centre @ d.centre + np.linalg.norm(q.centre) * d.radius
-        return exact + (np.linalg.norm(d.centre) + d.radius) * q.radius + 1e-6 * (1 + abs(exact))
+    def bounds(q: Node, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """No member of ``q`` scores more with a point within ``radii`` of ``centres``."""
+        most = centres @ q.centre + np.linalg.norm(q.centre) * radii
+        most += (np.linalg.norm(centres, axis=1) + radii) * q.radius
+        return most + 1e-9 * (1 + np.abs(most))
 
     def score(q: np.ndarray, d: np.ndarray) -> None:
+        nonlocal compared
+        compared += len(q) * len(d)
         found = queries[q] @ data[d].T
         found[query_ids[q][:, None] == data_ids[d]] = -np.inf
         # Whatever reaches the k-th score so far, of old and new together, stays.
@@ -96,19 +117,34 @@ def highest(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_i
         scores[q[row[best]], place[best]] = all_scores[order][best]
         ids[q[row[best]], place[best]] = all_ids[order][best]
 
-    pairs = [(cover_tree(queries, np.arange(len(queries)), 0),
-              cover_tree(data, np.arange(len(data)), 0))]
-    while pairs:
-        q, d = pairs.pop()
-        if bound(q, d) < scores[q.rows, -1].min():
-            continue
+    outlines: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def visit(q: Node, d: Node) -> None:
         if not q.children and not d.children:
             score(q.rows, d.rows)
-        elif q.children and (not d.children or q.radius >= d.radius):
-            pairs += [(c, d) for c in q.children]
-        else:  # the most promising last, so that it is taken first
-            pairs += sorted(((q, c) for c in d.children), key=lambda p: bound(*p))
-    return scores, ids
+        elif q.children and (not d.children or 2 * q.radius >= d.radius):
+            for child in q.children:
+                if bounds(child, d.centre[None], np.array([d.radius]))[0] >= scores[child.rows, -1].min():
+                    visit(child, d)
+        else:
+            if id(d) not in outlines:
+                outlines[id(d)] = d.outline()
+            most = bounds(q, *outlines[id(d)])
+            order = np.argsort(-most)
+            for first in range(0, len(order), GROUP):
+                worst = scores[q.rows, -1].min()
+                near = [d.children[i] for i in order[first:first + GROUP] if most[i] >= worst]
+                if not near:
+                    break
+                leaves = [c.rows for c in near if not c.children]
+                if leaves and not q.children:
+                    score(q.rows, np.concatenate(leaves))
+                for child in near:
+                    if child.children or q.children:
+                        visit(q, child)
+
+    visit(cover_tree(queries, np.arange(len(queries))), cover_tree(data, np.arange(len(data))))
+    return scores, ids, compared
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -149,7 +185,7 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, scale: float =
         held = block[~block["query"]]
         ids = asked["id"].to_numpy()
         both = _matrix(pd.concat([asked["vector"], held["vector"]]))
-        scores, found = highest(both[:len(asked)], ids, both[len(asked):], held["id"].to_numpy(), k)
+        scores, found, _ = highest(both[:len(asked)], ids, both[len(asked):], held["id"].to_numpy(), k)
         real = scores > -np.inf
         return pd.DataFrame({"query_id": np.repeat(ids, real.sum(axis=1)), "vec_id": found[real],
                              "score": scores[real].astype("int64")})

@@ -188,6 +188,24 @@ def test_nearest_equals_brute_force(spark):
     assert nearest.top_scores(df.limit(0), df["vec_id"] % 50 == 0).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["apart", "clusters", "copies"])
+def test_nearest_leaves_out_pairs_by_their_bounds(kind):
+    rng = np.random.default_rng(1)
+    data = rng.normal(size=(1500, 64))
+    if kind == "clusters":
+        data = data[rng.integers(0, 30, 1500)] + 0.05 * data
+    if kind == "copies":
+        data[200:900] = data[200]
+    data = np.floor(256 * data / np.linalg.norm(data, axis=1)[:, None])
+    ids, asked = np.arange(1500), np.arange(0, 1500, 10)
+    scores, found, compared = nearest.highest(data[asked], asked, data, ids, 5)
+    exact = data[asked] @ data.T
+    exact[np.arange(150), asked] = -np.inf
+    best = np.lexsort([np.broadcast_to(ids, exact.shape), -exact], axis=1)[:, :5]
+    assert (found == best).all() and (scores == np.take_along_axis(exact, best, 1)).all()
+    assert compared < 0.6 * exact.size
+
+
 def test_languages_of_mixed_and_odd_texts(spark, docs, empty):
     one, two = "the thing with that other".split(), "ñoza cioña llueve perrón ósca".split()
     rng = random.Random(1)
