@@ -2,7 +2,8 @@
 
 A table is a folder with two parts:
 
-- ``data/version=ID/COLUMN=VALUE``: the partitions that one run wrote, never changed later
+- ``data/version=ID/COLUMN=VALUE``: the partitions that one run wrote, never changed later;
+  small partitions can share files instead, which lie in ``data/version=ID``
 - ``commits/NUMBER.json``: which version holds each partition, and the table's schema
 
 A run writes its partitions first and the commit file last.  Readers follow the commit of
@@ -57,21 +58,26 @@ def _publish(spark: SparkSession, folder: str, number: int, commit: dict) -> Non
 
 
 def replace_partitions(rows: DataFrame, folder: str, column: str, values: list,
-                       start_anew: bool = False) -> None:
+                       start_anew: bool = False, own_files: bool = True) -> None:
     """Replace the partitions ``values`` of ``column`` by ``rows`` and leave others alone.
 
     A partition in ``values`` that ``rows`` has nothing for becomes empty.  ``rows`` must
     not hold other partitions.  With ``start_anew`` the table has only the new ones.
+    Without ``own_files`` partitions share files: writing and reading many small ones then
+    takes time by their rows, not by their number.
     """
     spark, version = rows.sparkSession, uuid.uuid4().hex
     before = last_commit(spark, folder)
     # Few files for each partition, several where one is large.
-    (rows.hint("rebalance", column).write.partitionBy(column)
+    (rows.hint("rebalance", column).write.partitionBy(*[column] * own_files)
      .parquet(f"{folder}/data/version={version}"))
-    kept = {} if before is None or start_anew else before["partitions"]
+    partitions = {} if before is None or start_anew else before["partitions"]
+    partitions |= {str(v): version for v in values}
+    written = (before or {}).get("written", {}) | {version: [len(set(map(str, values))), own_files]}
     _publish(spark, folder, before["number"] + 1 if before else 1, {
-        "column": column, "schema": json.loads(rows.schema.json()),
-        "partitions": kept | {str(v): version for v in values}})
+        "column": column, "schema": json.loads(rows.schema.json()), "partitions": partitions,
+        # Of each version in use: how many partitions it wrote, and whether to files of their own.
+        "written": {v: written[v] for v in set(partitions.values()) if v in written}})
 
 
 def replace_table(rows: DataFrame, folder: str, by: list[str] | None = None) -> None:
@@ -103,13 +109,24 @@ def read_versioned(spark: SparkSession, folder: str, values: list | None = None)
             versions.setdefault(version, []).append(value)
     if not versions:
         return spark.createDataFrame([], schema)
-    found = (spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.StringType())]))
-             .option("basePath", f"{folder}/data")
-             .parquet(*[f"{folder}/data/version={v}" for v in versions]))
-    partition = F.col(commit["column"]).cast("string")
-    # Both are partition columns: files of other versions are never opened.
-    current = [(F.col("version") == v) & partition.isin(held) for v, held in versions.items()]
-    return found.where(reduce(Column.__or__, current)).select(*schema.fieldNames())
+    partition, written = F.col(commit["column"]).cast("string"), commit.get("written", {})
+
+    def held_by(version: str) -> Column:
+        held = versions[version]
+        whole = len(held) == written.get(version, [None])[0]
+        return (F.col("version") == version) & (partition.isNotNull() if whole else partition.isin(held))
+
+    def found(among: list[str]) -> DataFrame:
+        # The version is a partition column, and so is one with files of its own: files of
+        # others are never opened.
+        return (spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.StringType())]))
+                .option("basePath", f"{folder}/data")
+                .parquet(*[f"{folder}/data/version={v}" for v in among])
+                .where(reduce(Column.__or__, map(held_by, among))).select(*schema.fieldNames()))
+
+    shared = [v for v in versions if not written.get(v, [None, True])[1]]
+    own = [v for v in versions if v not in shared]
+    return reduce(DataFrame.union, [found(among) for among in (own, shared) if among])
 
 
 def upsert(updates: DataFrame, folder: str, keys: list[str], resolve: dict[str, Column],

@@ -34,6 +34,19 @@ def test_partitions_are_replaced_also_by_nothing(spark, tmp_path):
     assert _table(folder, spark) == []
 
 
+def test_small_partitions_share_files(spark, tmp_path):
+    folder, names = str(tmp_path), [f"pull {i}" for i in range(40)]
+    replace_partitions(_rows(spark, [("old", 7), ("pull 3", 8)]), folder, "snapshot", ["old", "pull 3"])
+    replace_partitions(_rows(spark, [(n, 1) for n in names]), folder, "snapshot", names, own_files=False)
+    version = last_commit(spark, folder)["partitions"]["pull 3"]
+    assert len(list((tmp_path / "data" / f"version={version}").rglob("*.parquet"))) < 20
+    assert _table(folder, spark) == sorted([("old", 7), *[(n, 1) for n in names]])
+    replace_partitions(_rows(spark, [("pull 5", 2)]), folder, "snapshot", ["pull 4", "pull 5"], own_files=False)
+    assert _table(folder, spark) == sorted(
+        [("old", 7), ("pull 5", 2), *[(n, 1) for n in names if n not in ("pull 4", "pull 5")]])
+    assert [tuple(r) for r in read_versioned(spark, folder, ["pull 6"]).collect()] == [("pull 6", 1)]
+
+
 def test_write_replaces_only_its_own_pull(spark, tmp_path):
     target = str(tmp_path / "series")
     schema = "entity string, snapshot string, series string, value double"
