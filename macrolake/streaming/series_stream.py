@@ -3,9 +3,9 @@
 Landed payload files are read as a file stream.  Each micro-batch parses its
 payloads where they lie and keeps, per (entity, snapshot, series), the payload
 with the greatest (landed_at, payload_id) among the batch's own rows; the
-batch writes those rows, tagged with that version, to a folder named after the
-batch id.  Readers resolve the current table by taking, per key, the rows of
-the greatest version over all batches: an upsert applied on read, so a payload
+batch writes those payloads, a row with all observations for each, to a folder
+named after the batch id.  Readers resolve the current table by taking, per key, the
+row of the greatest version over all batches: an upsert applied on read, so a payload
 landing weeks late still replaces an older one, and the order in which files
 arrive does not change the result.  There is no watermark and no streaming
 state: what a key needs to be resolved lives in the written batches, so
@@ -50,14 +50,7 @@ def batch_winners(batch: DataFrame) -> DataFrame:
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A winner without kept observations still writes one marker row (NULL
-        # date), so it can replace an older payload's rows when read.
-        rows = (batch_winners(batch).select(*KEYS, "series_id", "landed_at", "payload_id",
-                                            F.explode_outer("obs").alias("o"))
-                .select(*KEYS, "series_id", "landed_at", "payload_id",
-                        F.col("o.date").alias("date"), F.col("o.value").alias("value"),
-                        F.lit("OK").alias("status")))
-        rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch_winners(batch).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
     return write
 
 
@@ -78,13 +71,10 @@ def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
     A payload without any kept observation still occupies its key (it wins
     over older payloads) but contributes no row.
     """
-    rows = spark.read.parquet(out_dir)
+    winners = spark.read.parquet(out_dir)
     version = F.struct("landed_at", "payload_id", "batch_id")
-    winners = rows.groupBy(*KEYS).agg(F.max(version).alias("v")).select(
-        *KEYS, "v.landed_at", "v.payload_id", "v.batch_id")
-    return (rows.join(winners, [*KEYS, "landed_at", "payload_id", "batch_id"], "left_semi")
-            .where(F.col("date").isNotNull())
-            .select(*OUTPUT_COLUMNS))
+    current = winners.groupBy(*KEYS).agg(F.max_by(F.struct("series_id", "obs"), version).alias("w"))
+    return P.explode_obs(current.select(*KEYS, "w.*")).select(*OUTPUT_COLUMNS)
 
 
 def compact(spark: SparkSession, out_dir: str, target: str) -> None:
@@ -112,7 +102,8 @@ def stream_series_ingest(spark: SparkSession, root: str, name: str | None = None
     """
     key = name or hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
     version = _file_version(spark, table_path(root, "payloads"))
-    base = f"{checkpoint_root(spark)}/series-ingest-{key}{version}"
+    # Folders named "series-ingest" hold tables of a row for each observation: left alone.
+    base = f"{checkpoint_root(spark)}/payload-ingest-{key}{version}"
     # As a pattern: a stream takes a plain path for a folder, and the table may be a file.
     query = start_ingest(payload_stream(spark, table_path(root, "payload[s]"), file_glob="*",
                                         max_files_per_trigger=max_files_per_trigger),

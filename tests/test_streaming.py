@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -55,6 +57,20 @@ def test_stream_schema_is_declared(spark):
     assert df.schema == SCHEMAS["payloads"]
 
 
+def test_batches_hold_one_row_for_each_payload(spark, tmp_path):
+    # Made-up response of a provider with many observations.
+    obs = [{"indexDateString": f"01-01-{year}", "value": "1.5", "statusCode": "OK"} for year in range(1900, 2000)]
+    at = dt.datetime(2024, 1, 1)
+    rows = [(i, "E", "20240101_000000", f"series {i}", "X", at, at, 200, json.dumps({"Series": {"Obs": obs}}))
+            for i in range(3)]
+    os.mkdir(tmp_path / "landing")
+    _land(pa.table(list(map(pa.array, zip(*rows))), SCHEMAS["payloads"].fieldNames()), tmp_path / "landing", "one")
+    out = str(tmp_path / "table")
+    start_ingest(payload_stream(spark, str(tmp_path / "landing")), out, str(tmp_path / "progress")).awaitTermination()
+    assert spark.read.parquet(out).count() == 3
+    assert read_current(spark, out).count() == 300
+
+
 def test_ingest_reads_a_folder_of_files_of_any_name_and_resumes(spark, sf01):
     full = pq.read_table(os.path.join(sf01, "payloads.parquet"))
     root = tempfile.mkdtemp(prefix="tables-")
