@@ -114,3 +114,9 @@ def test_ingest_forgets_a_gap_once_it_is_filled(spark, tmp_path):
     assert read_versioned(spark, f"{tmp_path}/tables/skipped").count() == 0
     assert [r.snapshot for r in again.collect()] == ["2"]
     assert read_versioned(spark, f"{tmp_path}/tables/series").count() == 2
+
+
+def test_identities_of_a_pull_are_checked_where_its_series_are_chosen(spark, tmp_path):
+    spark.createDataFrame([], SCHEMAS["payloads"]).write.parquet(str(tmp_path / "payloads.parquet"))
+    plan = S.accounting_identity_check(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
