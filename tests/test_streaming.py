@@ -63,8 +63,7 @@ def test_batches_hold_one_row_for_each_payload(spark, tmp_path):
     at = dt.datetime(2024, 1, 1)
     rows = [(i, "E", "20240101_000000", f"series {i}", "X", at, at, 200, json.dumps({"Series": {"Obs": obs}}))
             for i in range(3)]
-    os.mkdir(tmp_path / "landing")
-    _land(pa.table(list(map(pa.array, zip(*rows))), SCHEMAS["payloads"].fieldNames()), tmp_path / "landing", "one")
+    spark.createDataFrame(rows, SCHEMAS["payloads"]).write.parquet(str(tmp_path / "landing"))
     out = str(tmp_path / "table")
     start_ingest(payload_stream(spark, str(tmp_path / "landing")), out, str(tmp_path / "progress")).awaitTermination()
     assert spark.read.parquet(out).count() == 3
