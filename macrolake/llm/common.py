@@ -76,3 +76,8 @@ def worker_cache(key: str, make: Callable[[], object]) -> object:
         release_memory()
         store.key, store.kept = key, make()
     return store.kept
+
+
+def drop_worker_cache() -> None:
+    """Free what earlier stages left in a Python worker, for tasks that keep nothing there."""
+    worker_cache("", lambda: None)

@@ -45,6 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes the smallest label among a node's neighbours and then its label's own label, so
     long chains shrink by halves.  Labels are aggregated before they are shuffled and are
     written to the checkpoint folder after every round; the graph stays in Spark.
+
+    Edges that a Python function finds should be checkpointed before: else each task holds
+    two Python workers at once, and both stay in memory for later stages.
     """
     seen = edges.select("a", "b").filter("a <> b").mapInArrow(_stars, "a bigint, b bigint").checkpoint()
     both = seen.union(seen.select("b", "a")).distinct().checkpoint()

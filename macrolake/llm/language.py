@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolake.llm.common import (
-    DOCUMENT_COLUMNS, HELD_OUT, fold, read, release_memory, whole_text)
+    DOCUMENT_COLUMNS, HELD_OUT, drop_worker_cache, fold, read, release_memory, whole_text)
 from macrolake.llm.word_features import BUCKETS, WIDTH, word_features, word_scores
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -204,6 +204,7 @@ def identify_languages(docs: DataFrame, model: dict, id_col: str = "doc_id",
     shared = spark.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        drop_worker_cache()
         labeller = LanguageLabeller(shared.value)
         for rows in batches:
             for first in range(0, len(rows), BATCH_ROWS):
@@ -224,6 +225,7 @@ def predicted_language(spark: SparkSession, model: dict, text_col: str = "text")
     shared = spark.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        drop_worker_cache()
         labeller = LanguageLabeller(shared.value)
         for texts in batches:
             yield pd.Series([language for first in range(0, len(texts), BATCH_ROWS)

@@ -30,7 +30,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolake.llm.common import read, whole_text
+from macrolake.llm.common import drop_worker_cache, read, release_memory, whole_text
 from macrolake.llm.components import connected_components
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -94,10 +94,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    drop_worker_cache()
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             yield part, part.column(part.num_columns - 1).to_pylist()
+    release_memory()
 
 
 def document_signatures(texts: DataFrame, words: int) -> DataFrame:
@@ -283,7 +285,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     classes = (signed.filter("n_shingles > 0").groupBy("set_hash", "n_shingles", *places)
                .agg(F.min("id").alias("id")).checkpoint())
     families = candidate_families(classes, percent)
-    components = connected_components(confirmed_links(texts, families, words, percent))
+    components = connected_components(confirmed_links(texts, families, words, percent).checkpoint())
     classes = classes.join(components, classes["id"] == components["node"], "left").select(
         "set_hash", F.coalesce("component", "id").alias("component_id")).checkpoint()
     return signed.join(classes, "set_hash", "left").select(

@@ -228,7 +228,7 @@ def near_fingerprints(docs: DataFrame, words: int = 4, most: int = 4, id_col: st
     signed = document_fingerprints(docs, words, id_col, text_col).checkpoint()
     classes = (signed.filter("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id"))
                .select("id", "fingerprint").checkpoint())
-    components = connected_components(fingerprint_links(classes, most))
+    components = connected_components(fingerprint_links(classes, most).checkpoint())
     classes = classes.join(components, classes["id"] == components["node"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
     return signed.join(classes, "fingerprint", "left").select(
