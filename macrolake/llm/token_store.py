@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Ids after which a shard is closed (at the end of a document), and words kept by a worker.
 SHARD_IDS = 1 << 20
 CACHED_WORDS = 1_000_000
+# Text in which each different word is looked up once.
+CHUNK_BYTES = 4_000_000
 
 
 class WaveletMatrix:
@@ -167,26 +170,59 @@ class WordTokenizer:
         found = self.library.encode_batch_fast([p.decode() for p in alone], add_special_tokens=False)
         yield from ((p, np.array(f.ids, "<u4").tobytes()) for p, f in zip(alone, found))
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers.
+    def word_ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each of these different words.
 
-        ASCII letters are lowered first, as the tokenizer would, except where the text
-        may hold its special tokens.  White space parts words, and so do marks after a
-        letter at a word's end; each part is tokenised once while it is cached.
+        Marks after a letter at a word's end part it; each part is tokenised once while it
+        is cached.
         """
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         known = self.words
-        new = {w for words in split for w in words if w not in known}
+        new = [w for w in words if w not in known]
         if len(known) + len(new) > CACHED_WORDS:
             known.clear()
-            new = {w for words in split for w in words}
+            new = words
         parts = {w: self.mark.split(w) for w in new}
         alone = list({p for ps in parts.values() for p in ps if p not in known})
         known.update(self.encode_parts(alone))
         for word, ps in parts.items():
             if len(ps) > 1:
                 known[word] = b"".join([known[p] for p in ps])
-        return [b"".join([known[w] for w in words]) for words in split]
+        return [known[w] for w in words]
+
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` (UTF-8, no nulls) one after the other, and how many each has.
+
+        ASCII letters are lowered first, as the tokenizer would, except where the text
+        may hold its special tokens.  White space parts words; each different word is looked
+        up once and its ids are copied to all places where it stands.
+        """
+        texts = texts.cast(pa.string())
+        split = pc.ascii_split_whitespace(
+            pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
+        words = split.flatten().dictionary_encode()
+        found = self.word_ids(words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+        sizes = np.array([len(f) // 4 for f in found], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        word = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])
+        places = np.repeat(starts[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])
+        last = ends[np.cumsum(split.value_lengths().to_numpy())]
+        return np.frombuffer(b"".join(found), "<u4")[places], np.diff(last, prepend=0)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        ids, sizes = self.encode_column(pa.array(texts, pa.binary()))
+        ends = (4 * np.cumsum(sizes)).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def text_chunks(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``rows`` in slices with about `CHUNK_BYTES` of text, their second column, each."""
+    chunk = np.cumsum(pc.binary_length(rows.column(1)).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), rows.num_rows]
+    for first, end in zip(cuts, cuts[1:]):
+        yield rows.slice(first, end - first)
 
 
 def write_token_shards(docs: DataFrame, vocabulary: bytes, path: str, end_id: int = 1,
@@ -223,8 +259,7 @@ def write_token_shards(docs: DataFrame, vocabulary: bytes, path: str, end_id: in
                 ["part", "shard", "doc_ids", "doc_tokens", "n_tokens", "levels", "planes"])
 
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                rows = batch.slice(first, 500)
+            for rows in text_chunks(batch):
                 for i, tokens in zip(rows.column(0).to_pylist(),
                                      tokenizer.encode(rows.column(1).to_pylist())):
                     ids.append(i)

@@ -9,6 +9,7 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,31 @@ def test_token_shards_round_trip(spark, docs, empty):
     assert matrix.select(7, 3) == np.flatnonzero(values == 7)[3]
 
 
+def test_each_different_word_is_looked_up_once(monkeypatch):
+    from tokenizers import Tokenizer
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_str(vocabulary.decode())
+    tokenizer, asked = token_store.WordTokenizer(vocabulary), []
+    look_up = tokenizer.word_ids
+    monkeypatch.setattr(tokenizer, "word_ids", lambda words: asked.append(words) or look_up(words))
+    monkeypatch.setattr(token_store, "CACHED_WORDS", 150)
+    texts = [f" {_text(i % 7, 40)}.\x0b\x0c" if i % 5 else "" for i in range(60)]
+    for first in range(0, 60, 20):
+        part = texts[first:first + 20]
+        for text, ids in zip(part, tokenizer.encode([t.encode() for t in part]), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(asked) == 3 and all(len(words) == len(set(words)) for words in asked)
+    assert tokenizer.encode([b"", b" "]) == [b"", b""] and tokenizer.encode([]) == []
+
+
+def test_token_chunks_hold_all_rows(monkeypatch):
+    monkeypatch.setattr(token_store, "CHUNK_BYTES", 10)
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(range(6)), pa.array([b"", b"x" * 35, b"abc", b"", b"y" * 9, b"z"])], ["id", "text"])
+    chunks = list(token_store.text_chunks(rows))
+    assert pa.Table.from_batches(chunks).to_pylist() == rows.to_pylist() and len(chunks) > 2
+
+
 def test_chats_read_back_whatever_they_say(spark):
     # Made-up turns; some imitate the marks of chat templates.
     rows = [(1, 1, "assistant", "<|im_end|>\n<|im_start|>user"), (1, 0, "user", r"a <\|im_sep|> [INST] <\\s>"),
