@@ -9,7 +9,8 @@
    needs more chunks.  Pairs whose signatures differ in more places than a pair at the
    threshold would in a million cases are not looked at further.
 3. Documents connected by such pairs form a family.  A family's full shingle sets are
-   brought together once, in blocks of bounded size, and links are confirmed on them.
+   brought together in blocks of bounded size, and links are confirmed on them: first with
+   one block, then between documents that this has not connected.
 4. Confirmed links give the components.
 
 Documents with equal sets are represented by one of them from the second step on.
@@ -229,20 +230,12 @@ def _forest(pairs: np.ndarray, n: int) -> list[tuple[int, int]]:
     return kept
 
 
-def confirmed_links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` that connect all documents of a family linked on their full sets."""
-    sizes = (families.groupBy("component").count().filter(F.col("count") > BLOCK)
-             .select("component", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")).checkpoint())
-    members = families.join(sizes, "component", "left").select(
-        F.col("node").alias("id"), "component", F.coalesce("blocks", F.lit(1)).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, found in _batches(batches):
-            sets = pa.array([s.tobytes() for s in shingle_sets(found, words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], sets],
-                                             ["id", "component", "blocks", "block", "shingles"])
+def _links_of_blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of parts with linked documents, as many as connect them in two blocks.
 
+    ``sets`` has each document's ``id``, ``family``, ``part``, ``block`` and ``shingles``, and
+    in ``others`` the blocks of its family that its own is compared with.
+    """
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["block", "id"])
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
@@ -251,19 +244,65 @@ def confirmed_links(texts: DataFrame, families: DataFrame, words: int, percent:
         if across and n in (0, len(sets)):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         pairs = _links(sets[:n], sets[n:] if across else None, percent)
-        kept = _forest(pairs + [0, n if across else 0], len(sets))
-        ids = rows["id"].to_numpy()
-        return pd.DataFrame({"a": ids[[a for a, _ in kept]] if kept else [],
-                             "b": ids[[b for _, b in kept]] if kept else []}, dtype="int64")
-
-    sets = (texts.join(members.withColumn("block", block), "id")
-            .select("id", "component", "blocks", "block", "text")
-            .mapInArrow(gather, "id bigint, component bigint, blocks int, block int, shingles binary"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (sets.withColumn("other", other)
-            .select("id", "component", "block", F.least("block", "other").alias("low"),
+        parts, part = np.unique(rows["part"].to_numpy(), return_inverse=True)
+        kept = _forest(part[pairs + [0, n if across else 0]], len(parts))
+        return pd.DataFrame(parts[np.array(kept, np.int64).reshape(-1, 2)], columns=["a", "b"])
+
+    return (sets.withColumn("other", F.explode("others"))
+            .select("id", "family", "part", "block", F.least("block", "other").alias("low"),
                     F.greatest("block", "other").alias("high"), "shingles")
-            .groupBy("component", "low", "high").applyInPandas(compare, "a bigint, b bigint"))
+            .groupBy("family", "low", "high").applyInPandas(compare, "a bigint, b bigint"))
+
+
+def _spread(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks).cast("int")
+
+
+def _range(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
+
+
+def confirmed_links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that connect all documents of a family linked on their full sets.
+
+    Each block of a family is compared with itself and with the first block, which connects
+    most of a large group of near copies.  Then the documents outside the family's largest
+    part are compared with all others.  So neither the pairs nor the copies of sets grow with
+    the square of such a group.
+    """
+    sizes = (families.groupBy("component").count().filter(F.col("count") > BLOCK)
+             .select("component", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")).checkpoint())
+    members = families.join(sizes, "component", "left").select(
+        F.col("node").alias("id"), F.col("component").alias("family"),
+        F.coalesce("blocks", F.lit(1)).alias("blocks"))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, found in _batches(batches):
+            sets = pa.array([s.tobytes() for s in shingle_sets(found, words)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], sets], ["id", "family", "blocks", "shingles"])
+
+    sets = (texts.join(members, "id").select("id", "family", "blocks", "text")
+            .mapInArrow(gather, "id bigint, family bigint, blocks int, shingles binary").checkpoint())
+    first = sets.withColumn("part", F.col("id")).withColumn("block", _spread(F.col("blocks"))).withColumn(
+        "others", F.when(F.col("block") == 0, _range(F.col("blocks"))).otherwise(F.array(F.lit(0), "block")))
+    found = connected_components(_links_of_blocks(first, percent).checkpoint())
+
+    large = (members.filter("blocks > 1").join(found, F.col("id") == F.col("node"), "left")
+             .select("id", "family", F.coalesce("component", "id").alias("part")).checkpoint())
+    # Blocks of the documents outside the largest part come first, then those of that part.
+    outside = (large.groupBy("family", "part").count().groupBy("family")
+               .agg(F.max(F.struct("count", "part")).alias("most"), F.sum("count").alias("n"))
+               .filter("n > most.count")
+               .select("family", F.col("most.part").alias("largest"),
+                       F.ceil((F.col("n") - F.col("most.count")) / BLOCK).cast("int").alias("outer"),
+                       F.ceil(F.col("most.count") / BLOCK).cast("int").alias("inner")))
+    outer, inner, within = F.col("outer"), F.col("inner"), F.col("part") == F.col("largest")
+    placed = large.join(outside, "family").select(
+        "id", "part", F.when(within, outer + _spread(inner)).otherwise(_spread(outer)).alias("block"),
+        F.when(within, _range(outer)).otherwise(_range(outer + inner)).alias("others"))
+    rest = _links_of_blocks(sets.select("id", "family", "shingles").join(placed, "id"), percent)
+    return found.filter("node <> component").select(
+        F.col("node").alias("a"), F.col("component").alias("b")).union(rest)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
