duplicate_series_keys: spread only payloads that can hold a recurring date

Symptom: duplicate_series_keys spilled to disk, as each scan task sorted all observations it had parsed.
Evidence: A local run over 50,386 payloads (6 cores, 4 GB) spilled 1477 MB of memory and 195 MB on disk; 6.75 million rows were shuffled to find 378 recurring dates.
Fix: Payloads that list each date once and are alone for their series in a pull are left out before their observations become rows; the join that finds the others reads the key columns only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1075 -> 537 s, shuffle 3.60 -> 1.34 GB, spill 1.20 -> 0.00 GB, read 0.52 -> 0.53 GB, longest task 69 -> 38 s, peak JVM execution memory of a task 0 -> 36 MB; at 6 GB of input CPU 5727 -> 2537 s, shuffle 21.53 -> 8.02 GB, spill 7.21 -> 0.00 GB, read 3.09 -> 3.18 GB, longest task 134 -> 65 s, peak JVM execution memory of a task 0 -> 42 MB; with hot keys, at 1 GB of input CPU 1141 -> 604 s, shuffle 3.62 -> 1.34 GB, spill 1.20 -> 0.00 GB, read 0.52 -> 0.53 GB, longest task 74 -> 43 s, peak JVM execution memory of a task 0 -> 36 MB.

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrolake.operators.balancing import balance_rows
@@ -305,22 +306,29 @@ def identity_residual_revisions(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_series_keys(spark: SparkSession, root: str) -> DataFrame:
     """Series dates listed more than once in one entity snapshot (any payload, any position).
 
-    One aggregation on the series-date key; the distinct counts are small
-    per-key sets (a date occurs in few payloads), so they are collected as sets
-    instead of planned as separate distinct aggregates, which would replicate
-    every element row once per counted column.
+    A date can only recur if its payload lists it twice or its series landed more than once
+    in the pull.  Other payloads, most of them, are left out before their elements become
+    rows.  The distinct counts are small per-key sets (a date occurs in few payloads), so
+    they are collected as sets instead of planned as separate distinct aggregates, which
+    would replicate every element row once per counted column.
     """
-    usable = (load_payloads(spark, root)
-              .where(F.col("http_status") == 200)
-              .select("entity", "snapshot", "series", "payload_id",
-                      P.kept_elements(P.obs_array(F.col("body"))).alias("kept")))
-    # No filter may touch the parsed array: the optimizer would push it below the
-    # spread of the scan and parse every body again there.  ``inline_outer`` (for
-    # which no emptiness filter is inferred) and a filter on the generated date
-    # drop bodies without kept elements after the single parse.
-    elems = (usable.select("entity", "snapshot", "series", "payload_id", F.inline_outer("kept"))
+    landed = load_payloads(spark, root).where(F.col("http_status") == 200)
+    # No filter may touch the parsed array alone: the optimizer would push it below the
+    # join and parse every body again there.  ``inline_outer`` (for which no emptiness filter
+    # is inferred) and a filter on the generated date drop bodies without kept elements.
+    parsed = landed.select(*P.SERIES_KEYS, "payload_id",
+                           P.kept_elements(P.obs_array(F.col("body"))).alias("kept"))
+    dates = F.transform("kept", lambda e: e.getField("date"))
+    parsed = parsed.select("*", (F.size(F.array_distinct(dates)) < F.size("kept")).alias("recurs"))
+    # Reads the keys only, and is small unless most series land repeatedly.
+    repeated = (landed.groupBy(*[F.col(k).alias(f"_{k}") for k in P.SERIES_KEYS])
+                .agg(F.count(F.lit(1)).alias("n_landed")).where(F.col("n_landed") > 1))
+    same_series = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in P.SERIES_KEYS])
+    elems = (parsed.join(repeated, same_series, "left")
+             .where(F.col("recurs") | F.col("n_landed").isNotNull())
+             .select(*P.SERIES_KEYS, "payload_id", F.inline_outer("kept"))
              .where(F.col("date").isNotNull()))
-    out = elems.groupBy("entity", "snapshot", "series", "date").agg(
+    out = elems.groupBy(*P.SERIES_KEYS, "date").agg(
         F.size(F.collect_set(F.struct("payload_id", "neg_pos"))).cast("bigint").alias("n_rows"),
         F.size(F.collect_set("payload_id")).cast("bigint").alias("n_payloads"),
         F.size(F.collect_set("value")).cast("bigint").alias("n_values"),

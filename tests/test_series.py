@@ -120,3 +120,24 @@ def test_identities_of_a_pull_are_checked_where_its_series_are_chosen(spark, tmp
     spark.createDataFrame([], SCHEMAS["payloads"]).write.parquet(str(tmp_path / "payloads.parquet"))
     plan = S.accounting_identity_check(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_recurring_dates_of_odd_payloads_are_reported(spark, tmp_path):
+    """Only payloads that can hold a recurring date are spread into rows; null names and shared ids count."""
+    def body(*days):  # made-up observations
+        return '{"Series":{"Obs":[%s]}}' % ",".join(
+            GOOD.replace("01-01", f"{day:02d}-01").replace("1.5", str(value)) for day, value in days)
+
+    landed = dt.datetime(2024, 1, 1)
+    rows = [(1, "A", "alone", body((1, 1), (2, 2))), (2, "A", "twice", body((1, 1), (2, 2), (1, 3))),
+            (3, "A", None, body((1, 1), (2, 2))), (4, "A", None, body((2, 5))),
+            (5, "A", "copied", body((1, 1))), (5, "A", "copied", body((1, 1))),
+            (None, None, "x", body((1, 1))), (None, None, "x", body((2, 1), (1, 1))),
+            (6, "A", "empty", None), (7, "A", "empty", body())]
+    spark.createDataFrame([(i, entity, "p", series, "c", landed, landed, 200, text) for i, entity, series, text in rows],
+                          SCHEMAS["payloads"]).write.parquet(str(tmp_path / "payloads.parquet"))
+    found = S.duplicate_series_keys(spark, str(tmp_path))
+    assert {(r.entity, r.series, r.date.day): tuple(r)[4:] for r in found.collect()} == {
+        ("A", "twice", 1): (2, 1, 2, 1.0, 3.0), ("A", None, 2): (2, 2, 2, 2.0, 5.0), (None, "x", 1): (2, 0, 1, 1.0, 1.0)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("Join LeftOuter") < plan.index("from_json")
