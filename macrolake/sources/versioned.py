@@ -134,14 +134,22 @@ def upsert(updates: DataFrame, folder: str, keys: list[str], resolve: dict[str,
     """Merge ``updates`` into the keyed table in ``folder`` and return the whole table.
 
     ``resolve`` gives each column but the keys as an aggregate over all rows of a key, the
-    one held and new ones.  It must give a held row back unchanged when nothing new is
-    added; then a run can be repeated at no harm, and writes nothing.  Keys that are not
-    in ``updates`` stay.  ``buckets`` deals the table into another number of buckets.
+    one held and new ones, which the column ``is_new`` tells apart.  New rows are resolved
+    first, then their result with the held row.  It must give a held row back unchanged
+    when nothing new is added; then a run can be repeated at no harm, and writes nothing.
+    Keys that are not in ``updates`` stay.  ``buckets`` deals the table into another number
+    of buckets.
     """
     spark, columns = updates.sparkSession, [*keys, *resolve]
+
+    def merged(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.groupBy(*by, *keys).agg(*[c.alias(name) for name, c in resolve.items()])
+
+    # One row for each key: a new table takes them as they are.
+    news = merged(updates.withColumn("is_new", F.lit(True)))
     staged_path = f"{folder}/updates/{uuid.uuid4().hex}"
-    updates.select(*columns).write.parquet(staged_path)
-    staged = spark.read.schema(updates.select(*columns).schema).parquet(staged_path)
+    news.write.parquet(staged_path)
+    staged = spark.read.schema(news.schema).parquet(staged_path)
     before = last_commit(spark, folder)
     held = len(before["partitions"]) if before else None
     n = buckets or held or max(FEWEST_BUCKETS, -(-staged.count() // ROWS_PER_BUCKET))
@@ -149,15 +157,15 @@ def upsert(updates: DataFrame, folder: str, keys: list[str], resolve: dict[str,
     def dealt(rows: DataFrame) -> DataFrame:
         return rows.select(*columns, F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int").alias(BUCKET))
 
-    def merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(BUCKET, *keys).agg(*[c.alias(name) for name, c in resolve.items()])
+    def with_held(rows: DataFrame, held_rows: DataFrame) -> DataFrame:
+        return merged(rows.withColumn("is_new", F.lit(True)).union(
+            held_rows.withColumn("is_new", F.lit(False))), BUCKET)
 
     if n != held:
         rows = dealt(staged)
         if before:
-            rows = rows.union(dealt(read_versioned(spark, folder)))
-        replace_partitions(merged(rows).select(*columns, BUCKET), folder, BUCKET, list(range(n)),
-                           start_anew=True)
+            rows = with_held(rows, dealt(read_versioned(spark, folder)))
+        replace_partitions(rows.select(*columns, BUCKET), folder, BUCKET, list(range(n)), start_anew=True)
         return read_versioned(spark, folder).select(*columns)
 
     def touched(rows: DataFrame) -> list[int]:
@@ -166,10 +174,10 @@ def upsert(updates: DataFrame, folder: str, keys: list[str], resolve: dict[str,
     news = dealt(staged)
     current = read_versioned(spark, folder, touched(news)).select(*columns, BUCKET)
     values = F.struct(*resolve)
-    compared = merged(news.union(current)).join(
+    compared = with_held(news, current).join(
         current.select(*keys, values.alias("held")), keys, "left")
     changed = touched(compared.where(~values.eqNullSafe(F.col("held"))))
     if changed:
-        rows = news.union(current).where(F.col(BUCKET).isin(changed))
-        replace_partitions(merged(rows).select(*columns, BUCKET), folder, BUCKET, changed)
+        rows = with_held(news, current).where(F.col(BUCKET).isin(changed))
+        replace_partitions(rows.select(*columns, BUCKET), folder, BUCKET, changed)
     return read_versioned(spark, folder).select(*columns)

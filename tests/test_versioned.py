@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macrolake.plans.series import merge_pulls
+from macrolake.sources import versioned
 from macrolake.sources.versioned import last_commit, read_versioned, replace_partitions, upsert
 
 def _largest() -> dict:
@@ -105,3 +106,25 @@ def test_pulls_merge_in_any_order(spark, tmp_path):
     assert tables[0] == tables[1] == [("a", 1.5, "2", "1", 2), ("b", 2.5, "3", "1", 2), ("c", 3.0, "3", "3", 1)]
     corrected = merge_pulls(pull("3", {"c": 4.0}), folder)
     assert {r.date: r.value for r in corrected.collect()} == {"a": 1.5, "b": 2.5, "c": 4.0}
+
+
+def test_new_table_takes_resolved_rows_without_another_shuffle(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noted(rows, *args, write=replace_partitions, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *args, **kwargs)
+
+    monkeypatch.setattr(versioned, "replace_partitions", noted)
+    rows = spark.createDataFrame([(1, 5), (1, 7), (None, 2), (None, 3), (4, None)], "id long, value int")
+    table = upsert(rows, str(tmp_path), ["id"], _largest())
+    assert {r.id: r.value for r in table.collect()} == {1: 7, None: 3, 4: None}
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_rows_without_a_pull_count_for_nothing(spark, tmp_path):
+    rows = [("E", pull, "pib", "X", "a", value, "OK") for pull, value in [(None, 9.0), ("1", 1.0), ("2", 2.0)]]
+    merged = merge_pulls(spark.createDataFrame(
+        rows, "entity string, snapshot string, series string, series_id string, date string, value double, "
+        "status string"), str(tmp_path))
+    assert [(r.value, r.snapshot, r.first_snapshot, r.n_vintages) for r in merged.collect()] == [(2.0, "2", "1", 2)]
